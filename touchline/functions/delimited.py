@@ -4,8 +4,11 @@ Spark's CSV reader repairs what it can: it closes open quotes and reads ``1d`` o
 Deliveries have to be rejected for exactly those faults, so lines are split and typed with these instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from touchline.functions.values import is_finite
 
@@ -15,10 +18,19 @@ QUOTE = '"'
 NULL_MARKERS = ("", "NA", "NaN")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a pasted note is.
-_FIELD = r'((?:[^;"]++|"[^"]*+")*+);'
-_QUOTED_FIELD = r'\A(?:"[^"]*+")++\z'
-_WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_ANY_FIELD = r'(?:[^;"]++|"[^"]*+")*+'
+_QUOTED_FIELD = r'(?:"[^"]*+")++'
+# Numbers have ASCII digits, and may have a sign and surrounding spaces.
+_NUMBERS = {
+    LongType(): r" *+[+-]?+[0-9]++ *+",
+    DoubleType(): r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+",
+}
+# How nearly all fields are written. These match several times faster than the full patterns.
+_PLAIN = {LongType(): "[0-9]*+", DoubleType(): r"[0-9]++\.?+[0-9]*+", StringType(): '[^;"]*+'}
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -28,33 +40,52 @@ def without_carriage_return(line: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """The line without the mark that some editors put at the start of a file."""
-    return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(line.startswith("\N{BYTE ORDER MARK}"), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes; null if a quote is left open."""
     quotes_closed = F.regexp_count(line, F.lit(QUOTE)) % 2 == 0
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_ANY_FIELD}){SEPARATOR}"))
     return F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(quotes_closed, quoted_fields)
 
 
+def fits_types(line: Column, types: Sequence[DataType]) -> Column:
+    """Whether each field is written as its type requires, or is missing. One match checks the whole line."""
+
+    def pattern(data_type: DataType) -> str:
+        if data_type == StringType():
+            return _ANY_FIELD
+        bare = "|".join([_NUMBERS[data_type], *NULL_MARKERS])
+        return f'(?:{bare}|"(?:{bare})")'
+
+    plain, full = (SEPARATOR.join(map(field, types)) for field in (_PLAIN.get, pattern))
+    return _matches(line, plain) | _matches(line, full)
+
+
 def field_text(field: Column) -> Column:
     """A field without its quoting; null if it is one of ``NULL_MARKERS``."""
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
     markers = [*NULL_MARKERS, *(QUOTE + marker + QUOTE for marker in NULL_MARKERS)]
     return (
         F.when(field.isin(markers), F.lit(None))
-        .when(field.startswith(QUOTE) & field.rlike(_QUOTED_FIELD), inside)
+        .when(field.startswith(QUOTE) & _matches(field, _QUOTED_FIELD), inside)
         .otherwise(field)
     )
 
 
-def whole_number(text: Column) -> Column:
-    """The text as a 64-bit integer, or null. A sign and surrounding spaces are allowed."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+def number_text(field: Column) -> Column:
+    """A cheaper ``field_text`` for a numeric field of a line that ``fits_types``."""
+    bare = F.replace(field, F.lit(QUOTE))
+    return F.when(~bare.isin(*NULL_MARKERS), bare)
+
+
+def typed(text: Column, data_type: DataType) -> Column:
+    """Well-formed text as a value of the type; null if it is out of the type's range."""
+    value = text.try_cast(data_type)
+    return F.when(is_finite(value), value) if data_type == DoubleType() else value
 
 
-def decimal_number(text: Column) -> Column:
-    """The text as a finite double, or null. A sign, an exponent and surrounding spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+def is_number(text: Column, data_type: DataType) -> Column:
+    """Whether any text is a well-formed number within the range of the type."""
+    return _matches(text, _NUMBERS[data_type]) & typed(text, data_type).isNotNull()

@@ -36,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting runs hundreds of short Python tasks, which loopback TCP would stall.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

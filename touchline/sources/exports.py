@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from touchline.functions.delimited import (
-    decimal_number,
     field_text,
+    fits_types,
+    is_number,
+    number_text,
     split_fields,
-    whole_number,
+    typed,
     without_byte_order_mark,
     without_carriage_return,
 )
@@ -28,7 +30,6 @@ from touchline.schema import LINES, RATINGS, VERDICTS
 SKIPPED, ACCEPTED, BAD_FIELDS, BAD_NUMBER = "skipped", "accepted", "bad_fields", "bad_number"
 REJECTED = (BAD_FIELDS, BAD_NUMBER)
 
-_READERS = {LongType(): whole_number, DoubleType(): decimal_number, StringType(): lambda text: text}
 # Inferable types, each able to hold the values of those before it.
 _WIDENING = ("bigint", "double", "string")
 
@@ -45,24 +46,29 @@ class Export:
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Every line with its typed fields and its ``status``."""
-        columns = self.schema.fields
-        split = lines.withColumn("_line", without_carriage_return(F.col("line_text"))).withColumn(
-            "_fields", split_fields(F.col("_line"))
-        )
-        texts = split.withColumns(
-            {f"_text_{c.name}": field_text(F.get("_fields", i)) for i, c in enumerate(columns)}
-        )
-        typed = texts.withColumns({c.name: _READERS[c.dataType](F.col(f"_text_{c.name}")) for c in columns})
-        unreadable = [F.col(f"_text_{c.name}").isNotNull() & F.col(c.name).isNull() for c in columns]
+        line, types = F.col("_line"), [column.dataType for column in self.schema]
+        texts, values, faults = {}, {}, [~fits_types(line, types)]
+        for index, (name, data_type) in enumerate(zip(self.schema.names, types, strict=True)):
+            unquote = field_text if data_type == StringType() else number_text
+            texts[f"_text_{name}"] = unquote(F.get("_fields", index))
+            values[name] = typed(F.col(f"_text_{name}"), data_type)
+            faults.append(F.expr(f"_text_{name} IS NOT NULL AND {name} IS NULL"))
         status = (
-            F.when((F.col("line_no") == 1) | (F.col("_line") == ""), SKIPPED)
-            .when(~F.size("_fields").eqNullSafe(len(columns)), BAD_FIELDS)
-            .when(reduce(or_, unreadable), BAD_NUMBER)
+            F.when((F.col("line_no") == 1) | (line == ""), SKIPPED)
+            .when(~F.size("_fields").eqNullSafe(len(types)), BAD_FIELDS)
+            .when(reduce(or_, faults), BAD_NUMBER)
             .otherwise(ACCEPTED)
         )
         # A filter on a generated column stays above the parsing. Pushed below it, the filter would split the
         # line again for every mention of a field.
-        return typed.select(*LINES.names, *self.schema.names, F.explode(F.array(status)).alias("status"))
+        parsed = F.inline(F.array(F.struct(*self.schema.names, status.alias("status"))))
+        return (
+            lines.withColumn("_line", without_carriage_return(F.col("line_text")))
+            .withColumn("_fields", split_fields(line))
+            .withColumns(texts)
+            .withColumns(values)
+            .select(*LINES.names, parsed)
+        )
 
     def accepted(self, checked: DataFrame) -> DataFrame:
         """The typed rows among checked lines, each with the file and line that it came from."""
@@ -113,8 +119,8 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         .where(F.col("text").isNotNull())
     )
     widening = (
-        F.when(whole_number(F.col("text")).isNotNull(), _WIDENING.index("bigint"))
-        .when(decimal_number(F.col("text")).isNotNull(), _WIDENING.index("double"))
+        F.when(is_number(F.col("text"), LongType()), _WIDENING.index("bigint"))
+        .when(is_number(F.col("text"), DoubleType()), _WIDENING.index("double"))
         .otherwise(_WIDENING.index("string"))
     )
     column = ["file_name", "width", "index"]
