@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.values import is_finite
 from touchline.runtime import materialize
 
 # A pass over fewer rows than this costs a task less than starting the task does.
@@ -35,7 +36,7 @@ class TrainingSets:
     def per_fold(cls, examples: DataFrame) -> "TrainingSets":
         """One set for each ``fold`` that the examples occupy."""
         width = F.size("features")
-        unusable = F.count_if(~F.col("target").isin(0, 1).eqNullSafe(True) | F.col("features").isNull())
+        usable = F.col("target").isin(0, 1) & F.forall("features", is_finite)
         folds = (
             examples.groupBy("fold")
             .agg(
@@ -43,13 +44,13 @@ class TrainingSets:
                 F.sum("target").alias("positives"),
                 F.min(width).alias("narrowest"),
                 F.max(width).alias("widest"),
-                unusable.alias("unusable"),
+                F.count_if(usable).alias("usable"),
             )
             .collect()
         )
         widths = {width for row in folds for width in (row.narrowest, row.widest)}
-        if len(widths) > 1 or any(row.unusable for row in folds):
-            raise ValueError("Every example needs a target of 0 or 1 and features of one common length.")
+        if len(widths) > 1 or any(row.usable < row.size for row in folds):
+            raise ValueError("Every example needs a target of 0 or 1 and finite features of one common length.")
 
         sizes = {row.fold: row.size for row in folds}
         work = sum(sizes.values()) * len(sizes)

@@ -100,9 +100,12 @@ class Store:
             return self
         folder = f"{version:08d}-{uuid.uuid4().hex[:12]}-{kind}"
         in_parallel(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{folder}/{name}"), tables)
-        self._file_system().create(self._path(f"{self.root}/_commits/{folder}"), False).close()
+        self._publish(folder)
         return self
 
+    def _publish(self, folder: str) -> None:
+        self._file_system().create(self._path(f"{self.root}/_commits/{folder}"), False).close()
+
     def _folders(self) -> list[str]:
         markers = self._path(f"{self.root}/_commits")
         files = self._file_system()

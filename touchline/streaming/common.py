@@ -1,12 +1,14 @@
 """Helpers that the streaming jobs share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from touchline.sources.store import Store
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that continues from its checkpoint.
@@ -22,6 +24,35 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return query
 
 
+def replacing(aggregates: DataFrame, store: Store, name: str) -> DataStreamWriter:
+    """A writer that stores the whole result of a small streaming aggregation after every batch."""
+    write = _once(store, lambda batch, batch_id: store.commit({name: batch}, batch_id))
+    return aggregates.writeStream.outputMode("complete").foreachBatch(write)
+
+
+def upserting(
+    aggregates: DataFrame,
+    store: Store,
+    name: str,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+) -> DataStreamWriter:
+    """A writer that upserts the rows which each batch changes, after passing them through ``finish``."""
+    write = _once(store, lambda batch, batch_id: store.upsert(name, finish(batch), keys, batch_id))
+    return aggregates.writeStream.outputMode("update").foreachBatch(write)
+
+
+def _once(store: Store, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if store.holds(batch_id):
+            # A replayed batch is stored already, but Spark saves its state only by computing it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch_id)
+
+    return write_once
+
+
 def bundle_neighbours(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold nearby rows with equal ``keys`` into one: their number (``copies``) and an array per other column.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.values import is_missing
 from touchline.sources.store import Store
-from touchline.streaming.common import bundle_neighbours, start
+from touchline.streaming.common import bundle_neighbours, replacing, start
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,7 @@ class PositionCounts:
                 F.count("analysis_id").alias("analyses"),
             )
         )
-
-        def save(batch: DataFrame, batch_id: int) -> None:
-            self._store().commit({"counts": batch}, batch_id)
-
-        return start(counts.writeStream.outputMode("complete").foreachBatch(save), f"{self.folder}/checkpoint", every)
+        return start(replacing(counts, self._store(), "counts"), f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch."""

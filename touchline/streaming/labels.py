@@ -14,7 +14,7 @@ from touchline.operators.joins import join_null_safe
 from touchline.profiles import MEANS_KEY, attribute_totals, is_class_verdict, is_outfield_point, mean_value
 from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.store import Store
-from touchline.streaming.common import bundle_neighbours, start
+from touchline.streaming.common import bundle_neighbours, start, upserting
 
 # Adaptive execution does not reach stateful operators, so the bundles of each key are spread by hand over
 # this many state partitions. It cannot change once a stream has state.
@@ -87,11 +87,7 @@ class RunningMeans:
 
         paired = self.spark.readStream.schema(pairs.schema).parquet(f"{self.folder}/pairs")
         totals = attribute_totals(paired.select("player_id", "potential_label", "copies", _unbundled()))
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            self._store().upsert("means", batch.select(*MEANS_KEY, "value_count", mean_value()), MEANS_KEY, batch_id)
-
-        mean_writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+        mean_writer = upserting(totals.select(*MEANS_KEY, "value_count", mean_value()), self._store(), "means", MEANS_KEY)
         return [pairing, start(mean_writer, f"{self.folder}/checkpoints/means", every)]
 
     def read(self) -> DataFrame:

@@ -9,7 +9,7 @@ from touchline.jobs.scoring import Scorer
 from touchline.schema import PLAYER_KEY
 from touchline.sources.exports import RATING_EXPORT
 from touchline.sources.store import Store
-from touchline.streaming.common import start
+from touchline.streaming.common import start, upserting
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,9 @@ class RunningScores:
 
     def run(self, scorer: Scorer, rating_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Score a stream of raw rating lines. See ``common.start`` for ``every``."""
-
-        def upsert(players: DataFrame, batch_id: int) -> None:
-            self._store().upsert("scores", scorer.score(players), PLAYER_KEY, batch_id)
-
         players = scorer.features(RATING_EXPORT.read(rating_lines))
-        return start(players.writeStream.outputMode("update").foreachBatch(upsert), f"{self.folder}/checkpoint", every)
+        writer = upserting(players, self._store(), "scores", PLAYER_KEY, finish=scorer.score)
+        return start(writer, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The scores as of the last finished batch."""
