@@ -83,14 +83,16 @@ def odd_tables() -> dict[str, list[tuple]]:
         verdicts.append((600, 60, 902, player, "highlighted" if player % 3 == 0 else "average"))
     ratings += [(700, 70, 903, 80, 0, 80, 201, 34.0), (701, 70, 950, 81, 2, 81, 300, 67.0)]
     verdicts += [(700, 70, 903, 80, "average"), (800, 80, 960, 5, "highlighted")]
-    spellings = ["average", "highlighted", "below_average", None, "", "Average", "average ", "avérage", "\U0001f600", "\uffee"]
+    spellings = ["average", "highlighted", "below_average", None, "", "Average", "average ", "avérage"]
+    spellings += ["\U0001f600", "\uffee"]
     verdicts += [(*verdicts[i][:4], label) for i, label in enumerate([*spellings, "a long note " * 2_000])]
     verdicts[30:33] = [(*verdicts[30][:4], "below_average"), (*verdicts[31][:4], None)]
 
     new_ratings, new_verdicts = assessments(range(1_000, 1_060), seed=2, players=50)
     new_ratings += [*ratings[10:20], (None, None, None, 3, 4, None, 81, 12.0), (1, 1, 1, 3, 4, 1, 1040, 2.5)]
     new_verdicts += [(701, 70, 950, 81, "highlighted"), (*verdicts[0][:4], None), (None, None, None, 3, "average")]
-    broken_ratings = ["", "\r", RATING_HEADER, "1;2;3", "1;2;3;4;5;6;7;8,5", '1;2;3;4;5;6;7;"8', f"{2**63};2;3;4;5;6;7;8"]
+    broken_ratings = ["", "\r", RATING_HEADER, "1;2;3", "1;2;3;4;5;6;7;8,5", '1;2;3;4;5;6;7;"8']
+    broken_ratings.append(f"{2**63};2;3;4;5;6;7;8")
     odd_ratings = ['"1";" 2 ";+3;4;"5";NA;81;1e1', '1;2;3;4;5;"";"NaN";.5\r']
     odd_verdicts = ["x;2;3;4;average", "1;2;3;4;average;", '1;2;3;4;"a;""b"""', f'1;2;3;5;"{"note; " * 4_000}"']
     return {

@@ -85,7 +85,8 @@ def test_logistic_regression_reaches_the_penalised_optimum(spark, tilted):
 def test_the_kernel_separates_rings_that_a_line_cannot(spark):
     dice = np.random.default_rng(9)
     target, angle = dice.integers(0, 2, 600), dice.uniform(0, 2 * np.pi, 600)
-    rings = (1 + 2 * target + dice.normal(scale=0.2, size=600))[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
+    radius = 1 + 2 * target + dice.normal(scale=0.2, size=600)
+    rings = radius[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
     contenders = {
         "kernel": models.KernelSvm(),
         "line": models.SparkEstimator(LinearSVC(maxIter=10)),

@@ -39,7 +39,8 @@ def test_pair_counts_beyond_64_bits_do_not_overflow(spark):
 def test_folds_weigh_the_same_and_undefined_ones_are_left_out(spark):
     rows = [("m", "f1", 1.0), ("m", "f1", 0.0), ("m", "f1", 0.0), ("m", "f1", None), ("m", "roc_auc", None)]
     means = metrics.mean_over_folds(local_frame(spark, rows, "model string, metric string, value double"), "model")
-    assert_same_rows(means, [("m", "f1", 3, 1 / 3, "f1: 0.3333 (m)"), ("m", "roc_auc", 0, None, "roc_auc: undefined (m)")])
+    expected = [("m", "f1", 3, 1 / 3, "f1: 0.3333 (m)"), ("m", "roc_auc", 0, None, "roc_auc: undefined (m)")]
+    assert_same_rows(means, expected)
 
 
 def test_report_lines_round_halves_to_even_and_drop_trailing_zeros(spark):

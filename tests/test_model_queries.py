@@ -57,7 +57,8 @@ def wide_means(data_dir) -> pd.DataFrame:
 def trained(spark, medium_dir):
     """The results of the long-running queries with their full settings, computed side by side."""
     queries = [*ALLOWED_GAPS, explanation.importance_ranking]
-    return dict(zip(queries, in_parallel(spark, lambda query: query(spark, medium_dir).toPandas(), queries), strict=True))
+    results = in_parallel(spark, lambda query: query(spark, medium_dir).toPandas(), queries)
+    return dict(zip(queries, results, strict=True))
 
 
 @pytest.mark.parametrize("query", ALLOWED_GAPS, ids=lambda query: query.__name__)
@@ -100,7 +101,8 @@ def test_the_listed_stumps_have_the_listed_errors(spark, odd_dir):
     assert [stump.round_no for stump in stumps] == list(range(1, 51))
     weights = np.ones(len(examples))
     for stump in stumps:
-        wrong = np.where(features[stump.feature] > stump.threshold, stump.class_above, stump.class_below) != examples.target
+        voted = np.where(features[stump.feature] > stump.threshold, stump.class_above, stump.class_below)
+        wrong = voted != examples.target
         assert stump.error == pytest.approx(np.average(wrong, weights=weights))
         weights[wrong] *= np.exp(stump.vote)
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import add_file, assert_same_rows, odd_tables, run_sql, stop_before_commit, write_tables
 from touchline.plans import exploration, preparation, streams
 from touchline.sources.tables import stream_table
-from touchline.streaming.labels import RunningMeans
+from touchline.streaming.means import RunningMeans
 
 STATEMENTS = {
     streams.stream_export_intake: streams.DAILY_INTAKE_SQL,
@@ -77,8 +77,7 @@ def test_scores_rest_on_all_lines_so_far_and_on_the_model_of_the_first_run(spark
         scores = streams.stream_score_players(spark, data, str(folder))
         add_file(data, "verdicts", [(*verdict[:4], "highlighted") for verdict in tables["verdicts"]])
         forget_last_batch(folder)
-    in_steps, at_once = (
-        df.orderBy("player_id", "position_id").toPandas() for df in (scores, streams.stream_score_players(spark, odd_dir))
-    )
+    in_steps = scores.orderBy("player_id", "position_id").toPandas()
+    at_once = streams.stream_score_players(spark, odd_dir).orderBy("player_id", "position_id").toPandas()
     assert in_steps.drop(columns="score").equals(at_once.drop(columns="score"))
     assert list(in_steps.score) == pytest.approx(list(at_once.score), abs=1e-4)

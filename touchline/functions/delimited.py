@@ -25,8 +25,10 @@ _NUMBERS = {
     LongType(): r" *+[+-]?+[0-9]++ *+",
     DoubleType(): r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+",
 }
-# How nearly all fields are written. These match several times faster than the full patterns.
-_PLAIN = {LongType(): "[0-9]*+", DoubleType(): r"[0-9]++\.?+[0-9]*+", StringType(): '[^;"]*+'}
+# How nearly all fields are written. These cannot overflow, and match several times faster than the full patterns.
+_PLAIN = {LongType(): "[0-9]{0,18}+", DoubleType(): r"[0-9]{1,18}+(?:\.[0-9]*+)?+", StringType(): '[^;"]*+'}
+# Where the digits themselves, and not only their number, decide whether a number is in range.
+_LARGE_NUMBER = "[0-9]{19}|[eE][+-]?[0-9]"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -50,6 +52,16 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(quotes_closed, quoted_fields)
 
 
+def shape_of(line: Column) -> Column:
+    """A line whose fields have the same types as this one's, and which most other lines of a file share."""
+    return F.when(line.rlike(_LARGE_NUMBER), line).otherwise(F.translate(line, "123456789", "0" * 9))
+
+
+def is_plain(line: Column, types: Sequence[DataType]) -> Column:
+    """A quick test that most readable lines pass and no unreadable one does."""
+    return _matches(line, SEPARATOR.join(_PLAIN[data_type] for data_type in types))
+
+
 def fits_types(line: Column, types: Sequence[DataType]) -> Column:
     """Whether each field is written as its type requires, or is missing. One match checks the whole line."""
 
@@ -59,8 +71,7 @@ def fits_types(line: Column, types: Sequence[DataType]) -> Column:
         bare = "|".join([_NUMBERS[data_type], *NULL_MARKERS])
         return f'(?:{bare}|"(?:{bare})")'
 
-    plain, full = (SEPARATOR.join(map(field, types)) for field in (_PLAIN.get, pattern))
-    return _matches(line, plain) | _matches(line, full)
+    return is_plain(line, types) | _matches(line, SEPARATOR.join(map(pattern, types)))
 
 
 def field_text(field: Column) -> Column:

@@ -33,9 +33,8 @@ def load_export(lines: DataFrame, export: Export, folder: str) -> Store:
     fresh = undelivered_lines(lines, store, "files")
     if store.holds() and fresh.isEmpty():
         return store
-    checked = export.check(fresh)
     return store.commit(
-        {"accepted": export.accepted(checked), "quarantine": export.rejected(checked), "files": file_names(fresh)}
+        {"accepted": export.read(fresh), "quarantine": export.read_rejects(fresh), "files": file_names(fresh)}
     )
 
 

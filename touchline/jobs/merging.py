@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.jobs.loading import file_names, undelivered_lines
-from touchline.operators.joins import join_null_safe
+from touchline.operators.joins import join_null_safe, rows_matching
 from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, mean_value
-from touchline.runtime import broadcast_if_small, materialize
+from touchline.runtime import materialize
 from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.exports import ACCEPTED, RATING_EXPORT, VERDICT_EXPORT
 from touchline.sources.store import Store
@@ -48,8 +48,7 @@ class MeansTable:
         new_verdicts = materialize(VERDICT_EXPORT.read(verdict_lines).select(*VERDICTS.names))
         added = materialize(attribute_totals(self._new_points(new_ratings, new_verdicts)))
 
-        touched_players = broadcast_if_small(added.select("player_id").distinct())
-        stored = self.store.upserted("means", MEANS_KEY).join(touched_players, "player_id", "left_semi")
+        stored = rows_matching(self.store.upserted("means", MEANS_KEY), added, ["player_id"])
         before = stored.select(*MEANS_KEY, F.struct("value_count", "value_sum").alias("before"))
         changed = added.join(before, list(MEANS_KEY), "left").select(
             *MEANS_KEY,
@@ -78,8 +77,9 @@ class MeansTable:
         """The pairs in which the rating or the verdict is new. Old rows without a new partner are not shuffled."""
         old_ratings = self.ratings.unionByName(self.store.appended("ratings", RATINGS))
         old_verdicts = self.verdicts.unionByName(self.store.appended("verdicts", VERDICTS))
-        of_new_ratings = labelled_points(new_ratings, _partners(old_verdicts, new_ratings).unionByName(new_verdicts))
-        return of_new_ratings.unionByName(labelled_points(_partners(old_ratings, new_verdicts), new_verdicts))
+        their_verdicts = rows_matching(old_verdicts, new_ratings, VERDICT_KEY).unionByName(new_verdicts)
+        overdue = labelled_points(rows_matching(old_ratings, new_verdicts, VERDICT_KEY), new_verdicts)
+        return labelled_points(new_ratings, their_verdicts).unionByName(overdue)
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class VerdictTable:
             .select(*VERDICT_KEY, "last.*")
         )
         stored = (
-            _partners(self.store.upserted("verdicts", VERDICT_KEY), delivered)
+            rows_matching(self.store.upserted("verdicts", VERDICT_KEY), delivered, VERDICT_KEY)
             .groupBy(*VERDICT_KEY)
             .agg(F.max("arrival").alias("applied"), F.bool_or(F.col("outcome") != "inserted").alias("was_loaded"))
         )
@@ -127,8 +127,3 @@ class VerdictTable:
     def read(self) -> DataFrame:
         """The verdicts, each with its ``outcome`` relative to the loaded table: kept, replaced or inserted."""
         return self.store.upserted("verdicts", VERDICT_KEY).drop("arrival")
-
-
-def _partners(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The old rows that share their verdict key with a new row."""
-    return join_null_safe(old, broadcast_if_small(new.select(*VERDICT_KEY).distinct()), VERDICT_KEY, "left_semi")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import is_finite
-from touchline.runtime import materialize
 
 # A pass over fewer rows than this costs a task less than starting the task does.
-_MIN_TASK_ROWS = 25_000
+_MIN_TASK_ROWS = 15_000
 _MAX_TASK_ROWS = 2_000_000
 _NO_FOLD = -1
 
@@ -23,7 +22,8 @@ class TrainingSets:
     """Overlapping training sets over one table: each is all the rows but those of one ``held_out`` fold.
 
     Learners that make many passes over the rows serve all sets in each pass, so that ten-fold
-    cross-validation takes them as many Spark jobs as one fit.
+    cross-validation takes them as many Spark jobs as one fit. The examples are read more than once, so they
+    should come from a stored table or a checkpoint.
     """
 
     rows: DataFrame
@@ -53,9 +53,6 @@ class TrainingSets:
             raise ValueError("Every example needs a target of 0 or 1 and finite features of one common length.")
 
         sizes = {row.fold: row.size for row in folds}
-        work = sum(sizes.values()) * len(sizes)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, work // _MIN_TASK_ROWS), math.ceil(work / _MAX_TASK_ROWS))
         # Single precision keeps the hash clear of the last bits, which vary with the order of summing.
         identity = [name for name in examples.columns if name not in ("features", "fold")]
         row_hash = F.xxhash64(*identity, F.col("features").cast("array<float>"))
@@ -63,7 +60,7 @@ class TrainingSets:
             F.col("features").cast("array<double>"), F.col("target").cast("int"), "fold", row_hash.alias("row_hash")
         )
         return cls(
-            rows=materialize(rows.repartition(tasks)),
+            rows=rows,
             width=max(widths, default=0),
             fold_sizes=sizes,
             fold_positives={row.fold: int(row.positives) for row in folds},
@@ -83,6 +80,12 @@ class TrainingSets:
         """The number of rows with target 1 in one set."""
         return sum(self.fold_positives.values()) - self.fold_positives.get(held_out, 0)
 
+    def tasks(self, visits: int = 1) -> int:
+        """How many tasks to use for a pass that visits each row this many times."""
+        work = sum(self.fold_sizes.values()) * visits
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(2, min(cores, work // _MIN_TASK_ROWS), math.ceil(work / _MAX_TASK_ROWS))
+
     def has_both_classes(self, held_out: int) -> bool:
         """Whether there is anything to learn from one set."""
         return 0 < self.positives(held_out) < self.size(held_out)

@@ -177,7 +177,8 @@ class _Boosting(SetLearner):
         finished: list[Trees] = []
         pending: list[Trees] = []
 
-        with Blocks(sets.rows, partial(_pack, held_out=sets.held_out, edges=edges, priors=priors)) as blocks:
+        rows = sets.rows.repartition(sets.tasks(visits=len(sets.held_out)))
+        with Blocks(rows, partial(_pack, held_out=sets.held_out, edges=edges, priors=priors)) as blocks:
 
             def measure(trees: Trees, leaves: np.ndarray) -> np.ndarray:
                 work = partial(_histograms, stages=pending, trees=trees, leaves=leaves, bin_count=bin_count)

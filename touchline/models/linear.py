@@ -16,8 +16,9 @@ from touchline.models.base import Model, SetLearner, TrainingSets
 from touchline.runtime import DEFAULT_SEED, in_parallel
 
 
-def _labelled_vectors(rows: DataFrame, features: Column) -> DataFrame:
-    return rows.select(array_to_vector(features).alias("features"), F.col("target").cast("double").alias("label"))
+def _fit(estimator: Estimator, sets: TrainingSets, fold: int, features: Column | str = "features") -> Transformer:
+    rows = sets.without(fold).select("features", "target").repartition(sets.tasks())
+    return estimator.fit(rows.select(array_to_vector(features).alias("features"), F.col("target").alias("label")))
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Logistic(SetLearner):
                 maxIter=self.max_iterations,
                 tol=self.tolerance,
             )
-            fitted = solver.fit(_labelled_vectors(sets.without(fold), F.col("features")))
+            fitted = _fit(solver, sets, fold)
             return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
         return in_parallel(sets.rows.sparkSession, solve, sets.held_out)
@@ -113,7 +114,7 @@ class KernelSvm(SetLearner):
         solver = LinearSVC(
             regParam=1 / (self.c * sets.size(fold)), standardization=False, maxIter=self.max_iterations
         )
-        fitted = solver.fit(_labelled_vectors(rows, embed("features")))
+        fitted = _fit(solver, sets, fold, embed("features"))
         return KernelSvmModel(gamma, landmarks, inverse_root @ fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -141,6 +142,6 @@ class SparkEstimator(SetLearner):
 
     def learn(self, sets: TrainingSets) -> list[Model]:
         def solve(fold: int) -> SparkModel:
-            return SparkModel(self.estimator.copy().fit(_labelled_vectors(sets.without(fold), F.col("features"))))
+            return SparkModel(_fit(self.estimator.copy(), sets, fold))
 
         return in_parallel(sets.rows.sparkSession, solve, sets.held_out)

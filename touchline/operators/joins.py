@@ -20,6 +20,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def rows_matching(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``large`` whose keys occur in ``other``. If those keys are few, ``large`` is not shuffled."""
+    return join_null_safe(large, broadcast_if_small(other.select(*keys).distinct()), keys, "left_semi")
+
+
 def cogroup_in_chunks(
     many: DataFrame,
     few: DataFrame,

@@ -19,13 +19,13 @@ def approximate_quantiles(value: Column | str, shares: Sequence[float]) -> Colum
 
 
 def mean_and_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Each non-null group's ``mean`` and exact ``median``, found from the counts of its distinct values."""
+    """Each non-null group's ``mean_value`` and exact ``median_value``, found from the counts of its distinct values."""
     counts = materialize(df.where(F.col(value).isNotNull()).groupBy(group, value).count())
     sizes = counts.groupBy(group).agg(F.sum("count").alias("size"))
     running = running_totals(counts, [group], [value], {"so_far": "count"}).join(sizes, group)
     lower_middle = F.min(F.when(2 * F.col("so_far") >= F.col("size"), F.col(value)))
     upper_middle = F.min(F.when(2 * F.col("so_far") > F.col("size"), F.col(value)))
     return running.groupBy(group).agg(
-        (F.sum(F.col(value) * F.col("count")) / F.sum("count")).alias("mean"),
-        ((lower_middle + upper_middle) / 2).alias("median"),
+        (F.sum(F.col(value) * F.col("count")) / F.sum("count")).alias("mean_value"),
+        ((lower_middle + upper_middle) / 2).alias("median_value"),
     )

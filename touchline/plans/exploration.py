@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline import profiles
 from touchline.functions.values import differs_from, is_finite
-from touchline.jobs.exploration import LABELLED_COLUMNS, count_labels, count_positions, labelled_column_counts
+from touchline.jobs.exploration import count_labels, count_positions, labelled_column_counts
 from touchline.operators import profiling
 from touchline.operators.quantiles import approximate_quantiles, mean_and_median
 from touchline.plans import shared_sql as sql
-from touchline.schema import AVERAGE, BELOW_AVERAGE, GOALKEEPER, HIGHLIGHTED
+from touchline.schema import AVERAGE, BELOW_AVERAGE, GOALKEEPER, HIGHLIGHTED, LABELLED_RATINGS
 from touchline.sources.tables import read_loaded, read_table
 
 
@@ -53,7 +53,7 @@ present AS (SELECT * REPLACE (nullif(attribute_value, 'NaN'::DOUBLE) AS attribut
     f"""
 SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS missing,
        count(DISTINCT {name}) AS uniques FROM present"""
-    for name in LABELLED_COLUMNS
+    for name in LABELLED_RATINGS.names
 )
 
 
@@ -156,7 +156,7 @@ def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("target").alias("labelled"), F.avg("target").alias("highlighted_share"))
     )
     return (
-        workload.join(points.withColumnsRenamed({"mean": "mean_value", "median": "median_value"}), "evaluator_id", "left")
+        workload.join(points, "evaluator_id", "left")
         .join(decisions, "evaluator_id", "full")
         .fillna(0, ["rating_rows", "players", "matches", "labelled"])
     )

@@ -109,12 +109,14 @@ WITH {sql.PROFILES}, cuts AS (
     FROM means GROUP BY attribute_id, mean_value
     WINDOW whole AS (PARTITION BY attribute_id), rising AS (PARTITION BY attribute_id ORDER BY mean_value)
 ), gains AS (
-    SELECT *, positives / total AS p, positives_below / below AS l, (positives - positives_below) / (total - below) AS r,
+    SELECT *, positives / total AS p, positives_below / below AS l,
+           (positives - positives_below) / (total - below) AS r,
            2 * p * (1 - p) - (below * 2 * l * (1 - l) + (total - below) * 2 * r * (1 - r)) / total AS gini_decrease
     FROM cuts WHERE threshold IS NOT NULL
     QUALIFY gini_decrease >= max(gini_decrease) OVER (PARTITION BY attribute_id) - 1e-12
 )
-SELECT attribute_id, threshold, gini_decrease, below::BIGINT AS profiles_below, (total - below)::BIGINT AS profiles_above
+SELECT attribute_id, threshold, gini_decrease, below::BIGINT AS profiles_below,
+       (total - below)::BIGINT AS profiles_above
 FROM gains QUALIFY row_number() OVER (PARTITION BY attribute_id ORDER BY threshold) = 1
 """
 

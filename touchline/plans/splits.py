@@ -66,6 +66,7 @@ FOLD_SCALING_SQL = f"""
 WITH {sql.FOLDS}
 SELECT held_out.fold, attribute_id, count(*) AS profiles, avg(mean_value) AS centre,
        CASE WHEN min(mean_value) = max(mean_value) THEN 1 ELSE stddev_pop(mean_value) END AS scale
-FROM means JOIN folds USING ({sql.PROFILE}) JOIN (SELECT DISTINCT fold FROM folds) held_out ON held_out.fold <> folds.fold
+FROM means JOIN folds USING ({sql.PROFILE})
+JOIN (SELECT DISTINCT fold FROM folds) held_out ON held_out.fold <> folds.fold
 GROUP BY ALL
 """

@@ -13,7 +13,8 @@ from touchline.sources.exports import RATING_EXPORT, VERDICT_EXPORT
 from touchline.sources.tables import read_loaded, stream_table
 from touchline.streaming.counts import PositionCounts
 from touchline.streaming.intake import ExportIntake
-from touchline.streaming.labels import LabelledRatings, RunningMeans
+from touchline.streaming.labels import LabelledRatings
+from touchline.streaming.means import RunningMeans
 from touchline.streaming.scores import RunningScores
 
 

@@ -19,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SEED = 17
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

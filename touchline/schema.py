@@ -33,9 +33,8 @@ def _table(**columns: DataType) -> StructType:
 
 RATINGS = _table(**dict.fromkeys(RATING_IDS, LongType()), attribute_value=DoubleType())
 VERDICTS = _table(**dict.fromkeys(VERDICT_KEY, LongType()), potential_label=StringType())
-LINES = _table(
-    file_name=StringType(), line_no=LongType(), delivered_at=TimestampType(), line_text=StringType()
-)
+LABELLED_RATINGS = StructType([*RATINGS, VERDICTS["potential_label"]])
+LINES = _table(file_name=StringType(), line_no=LongType(), delivered_at=TimestampType(), line_text=StringType())
 POSITION_CODES = _table(position_id=LongType(), position_name=StringType())
 ATTRIBUTE_CODES = _table(attribute_id=LongType(), attribute_name=StringType(), keeper_only=BooleanType())
 

@@ -12,27 +12,22 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from touchline.functions.delimited import (
     field_text,
     fits_types,
-    is_number,
+    is_plain,
     number_text,
     split_fields,
     typed,
-    without_byte_order_mark,
     without_carriage_return,
 )
-from touchline.runtime import broadcast_if_small
 from touchline.schema import LINES, RATINGS, VERDICTS
 
 SKIPPED, ACCEPTED, BAD_FIELDS, BAD_NUMBER = "skipped", "accepted", "bad_fields", "bad_number"
 REJECTED = (BAD_FIELDS, BAD_NUMBER)
 
-# Inferable types, each able to hold the values of those before it.
-_WIDENING = ("bigint", "double", "string")
-
 
 @dataclass(frozen=True)
 class Export:
@@ -44,9 +39,14 @@ class Export:
     table: str
     schema: StructType
 
+    @property
+    def types(self) -> list[DataType]:
+        """The type of each field of a line."""
+        return [column.dataType for column in self.schema]
+
     def check(self, lines: DataFrame) -> DataFrame:
         """Every line with its typed fields and its ``status``."""
-        line, types = F.col("_line"), [column.dataType for column in self.schema]
+        line, types = F.col("_line"), self.types
         texts, values, faults = {}, {}, [~fits_types(line, types)]
         for index, (name, data_type) in enumerate(zip(self.schema.names, types, strict=True)):
             unquote = field_text if data_type == StringType() else number_text
@@ -88,6 +88,10 @@ class Export:
         """Check raw lines and keep the typed rows."""
         return self.accepted(self.check(lines))
 
+    def read_rejects(self, lines: DataFrame) -> DataFrame:
+        """Check raw lines and keep the unreadable ones. Only the few that are not plain need to be parsed."""
+        return self.rejected(self.check(lines.where(~is_plain(without_carriage_return(lines.line_text), self.types))))
+
 
 RATING_EXPORT = Export("rating_lines", RATINGS)
 VERDICT_EXPORT = Export("verdict_lines", VERDICTS)
@@ -95,45 +99,4 @@ VERDICT_EXPORT = Export("verdict_lines", VERDICTS)
 
 def rejected_lines(rating_lines: DataFrame, verdict_lines: DataFrame) -> DataFrame:
     """The unreadable lines of both exports."""
-    ratings = RATING_EXPORT.rejected(RATING_EXPORT.check(rating_lines))
-    return ratings.unionByName(VERDICT_EXPORT.rejected(VERDICT_EXPORT.check(verdict_lines)))
-
-
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """Name and type the columns of each file from its header and all its well-formed lines.
-
-    A column gets the narrowest of bigint, double and string that holds every value; one without values is
-    double. Lines that repeat the header or differ from it in width take no part.
-    """
-    text = lines.select("file_name", "line_no", without_carriage_return(F.col("line_text")).alias("line"))
-    as_header = F.transform(split_fields(without_byte_order_mark(F.col("line"))), field_text)
-    headers = text.where(F.col("line_no") == 1).select("file_name", as_header.alias("header"))
-
-    cells = (
-        text.where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .join(broadcast_if_small(headers), "file_name")
-        .where(as_header != F.col("header"))
-        .select("file_name", split_fields(F.col("line")).alias("fields"))
-        .select("file_name", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("index", "field"))
-        .withColumn("text", field_text(F.col("field")))
-        .where(F.col("text").isNotNull())
-    )
-    widening = (
-        F.when(is_number(F.col("text"), LongType()), _WIDENING.index("bigint"))
-        .when(is_number(F.col("text"), DoubleType()), _WIDENING.index("double"))
-        .otherwise(_WIDENING.index("string"))
-    )
-    column = ["file_name", "width", "index"]
-    found = cells.groupBy(*column).agg(F.max(widening).alias("widening"), F.count("*").alias("filled"))
-    data_type = F.get(F.lit(list(_WIDENING)), F.coalesce("widening", F.lit(_WIDENING.index("double"))))
-    return (
-        headers.select("file_name", F.size("header").alias("width"), F.posexplode("header").alias("index", "name"))
-        .join(found, column, "left")
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("ordinal"),
-            F.col("name").alias("column_name"),
-            data_type.alias("data_type"),
-            F.zeroifnull("filled").alias("filled"),
-        )
-    )
+    return RATING_EXPORT.read_rejects(rating_lines).unionByName(VERDICT_EXPORT.read_rejects(verdict_lines))

@@ -10,7 +10,7 @@ so a stopped job leaves the previous state readable, and nothing is ever overwri
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,10 +35,13 @@ class Store:
     root: str
     compact_after: int = 32
 
+    def versions(self) -> set[int]:
+        """The numbers of the finished versions."""
+        return set(map(_version_of, self._folders()))
+
     def last_version(self) -> int | None:
         """The number of the newest finished version; None if there is none."""
-        folders = self._folders()
-        return int(folders[-1].split("-")[0]) if folders else None
+        return max(self.versions(), default=None)
 
     def holds(self, version: int = 0) -> bool:
         """Whether that version is finished; by default, whether anything is."""
@@ -72,9 +75,12 @@ class Store:
         self._require_version()
         return self.spark.read.parquet(f"{self.root}/{self._folders()[-1]}/{name}")
 
-    def appended(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table that versions add rows to. Given its ``schema``, it may be read before any has."""
-        paths = [f"{self.root}/{folder}/{name}" for folder in self._folders()]
+    def appended(
+        self, name: str, schema: StructType | str | None = None, versions: Collection[int] | None = None
+    ) -> DataFrame:
+        """A table that versions add rows to, or what some ``versions`` added. With a ``schema`` it may be empty."""
+        folders = [folder for folder in self._folders() if versions is None or _version_of(folder) in versions]
+        paths = [f"{self.root}/{folder}/{name}" for folder in folders]
         if schema is None:
             self._require_version()
             return self.spark.read.parquet(*paths)
@@ -129,5 +135,9 @@ class Store:
         return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[0])
+
+
 def _replace(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline.sources.store import Store
 
@@ -53,26 +53,21 @@ def _once(store: Store, write: Callable[[DataFrame, int], object]) -> Callable[[
     return write_once
 
 
-def bundle_neighbours(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold nearby rows with equal ``keys`` into one: their number (``copies``) and an array per other column.
+def fold_batches(df: DataFrame, fold: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Shrink each Arrow batch of rows with ``fold``, whose columns are taken in the order of ``schema``.
 
-    Streaming joins and deduplication have no partial step before their shuffle, and they keep one state entry
-    per row. Bundling within each Arrow batch supplies that step. It needs no state, and a bundle is never larger
-    than a batch, however hot its key.
+    Streaming joins and deduplication have no partial step before their shuffle, and adaptive execution does not
+    split their hot keys. This supplies the partial step: a key leaves it with one row per batch, however hot.
     """
-    others = [field for field in df.schema if field.name not in keys]
-    aggregates = [([], "count_all"), *((field.name, "list") for field in others)]
-    schema = StructType(
-        [
-            *(df.schema[key] for key in keys),
-            StructField("copies", LongType()),
-            *(StructField(field.name, ArrayType(field.dataType)) for field in others),
-        ]
-    )
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = StructType.fromDDL(schema).names
+
+    def fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grouped = pa.table(batch).group_by(list(keys), use_threads=False).aggregate(aggregates)
-            yield from grouped.rename_columns(schema.names).to_batches()
+            yield from fold(pa.table(batch)).rename_columns(names).to_batches()
+
+    return df.mapInArrow(fold_all, schema)
+
 
-    return df.mapInArrow(bundle, schema)
+def count_copies(rows: pa.Table) -> pa.Table:
+    """A fold to the distinct rows, with the number of copies of each as one more column."""
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.values import is_missing
 from touchline.sources.store import Store
-from touchline.streaming.common import bundle_neighbours, replacing, start
+from touchline.streaming.common import count_copies, fold_batches, replacing, start
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,9 @@ class PositionCounts:
         placed = ratings.where(F.col("position_id").isNotNull())
         rows = placed.select("position_id", is_missing(placed, "attribute_value").alias("is_missing"))
         # A stream cannot count distinct values, but it can count each assessment's first appearance.
-        assessment = ["position_id", "analysis_id"]
-        first_seen = bundle_neighbours(placed.select(*assessment).dropna(), assessment).drop("copies").dropDuplicates()
+        ids = placed.select("position_id", "analysis_id").dropna()
+        folded = fold_batches(ids, count_copies, "position_id bigint, analysis_id bigint, copies bigint")
+        first_seen = folded.drop("copies").dropDuplicates()
         counts = (
             rows.unionByName(first_seen, allowMissingColumns=True)
             .groupBy("position_id")

@@ -1,98 +1,68 @@
 """Pairing ratings with verdicts when both are streams and either may come first.
 
-No row is ever too late, so the join has no watermark and keeps every row in its state. Ratings enter it in
-bundles of about one assessment, which makes that state some thirty times fewer entries.
+No row is ever too late, so every rating has to be kept for verdicts still to come. A streaming join would keep
+them all in its state, with each hot key in one partition. Here they are kept as Parquet, and each batch is an
+ordinary join that Spark can broadcast or split. An index of keys tells which earlier batches hold ratings for a
+new verdict, so only those are read again.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.joins import join_null_safe
-from touchline.profiles import MEANS_KEY, attribute_totals, is_class_verdict, is_outfield_point, mean_value
-from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
+from touchline.operators.joins import join_null_safe, rows_matching
+from touchline.runtime import broadcast_if_small, materialize
+from touchline.schema import LABELLED_RATINGS, RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.store import Store
-from touchline.streaming.common import bundle_neighbours, start, upserting
+from touchline.streaming.common import start
 
-# Adaptive execution does not reach stateful operators, so the bundles of each key are spread by hand over
-# this many state partitions. It cannot change once a stream has state.
-_SALTS = 8
-_POINT_COLUMNS = [name for name in RATINGS.names if name not in VERDICT_KEY]
-
-
-def _rating_bundles(ratings: DataFrame) -> DataFrame:
-    return bundle_neighbours(ratings.select(*RATINGS.names), VERDICT_KEY).drop("copies")
-
-
-def _pair(bundles: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each bundle of ratings with each matching label and the ``copies`` of that verdict."""
-    salted = bundles.withColumn("salt", F.pmod(F.hash(*_POINT_COLUMNS), F.lit(_SALTS)))
-    counted = bundle_neighbours(verdicts.select(*VERDICTS.names), VERDICTS.names)
-    repeated = counted.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return join_null_safe(salted, repeated, [*VERDICT_KEY, "salt"]).drop("salt")
-
-
-def _unbundled() -> Column:
-    return F.inline(F.arrays_zip(*_POINT_COLUMNS))
+_INDEX = ", ".join(f"{name} bigint" for name in (*VERDICT_KEY, "batch_id"))
 
 
 @dataclass(frozen=True)
 class LabelledRatings:
-    """A table that gets every rating when it arrives, and again with each verdict once the pair is complete.
-
-    Both kinds of row go through one file sink, so a reader always sees them as of the same batch.
-    """
+    """Appends each pair of rating and verdict to the table ``labelled`` in the batch that completes it."""
 
     spark: SparkSession
     folder: str
 
     def run(self, ratings: DataFrame, verdicts: DataFrame, every: str | None = None) -> StreamingQuery:
         """Pair the two streams. See ``common.start`` for ``every``."""
-        pairs = (
-            _pair(_rating_bundles(ratings), verdicts)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*VERDICT_KEY, _unbundled(), "potential_label", F.lit("paired").alias("stage"))
+        both = ratings.withColumn("is_rating", F.lit(True)).unionByName(
+            verdicts.withColumn("is_rating", F.lit(False)), allowMissingColumns=True
         )
-        rows = pairs.unionByName(ratings.withColumn("stage", F.lit("arrived")), allowMissingColumns=True)
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
-        return start(writer, f"{self.folder}/checkpoint", every)
+        return start(both.writeStream.foreachBatch(self._pair), f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """All pairs so far, and once with a null label each rating that still waits for a verdict."""
-        schema = f"{RATINGS.toDDL()}, potential_label string, stage string"
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
-        paired, arrived = (rows.where(F.col("stage") == stage).drop("stage") for stage in ("paired", "arrived"))
-        waiting = join_null_safe(arrived, paired.select(*VERDICT_KEY).distinct(), VERDICT_KEY, "left_anti")
-        return paired.unionByName(waiting)
-
-
-@dataclass(frozen=True)
-class RunningMeans:
-    """Each profile's mean per attribute; the means that a batch changes are upserted into a stored table.
-
-    A streaming join can only append, while running means need updates, so there are two queries with a table of
-    pairs between them.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def run(self, ratings: DataFrame, verdicts: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Pair the two streams and average the pairs. See ``common.start`` for ``every``."""
-        pairs = _pair(_rating_bundles(ratings.where(is_outfield_point())), verdicts.where(is_class_verdict()))
-        pair_writer = pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-        pairing = start(pair_writer, f"{self.folder}/checkpoints/pairs", every)
-
-        paired = self.spark.readStream.schema(pairs.schema).parquet(f"{self.folder}/pairs")
-        totals = attribute_totals(paired.select("player_id", "potential_label", "copies", _unbundled()))
-        mean_writer = upserting(totals.select(*MEANS_KEY, "value_count", mean_value()), self._store(), "means", MEANS_KEY)
-        return [pairing, start(mean_writer, f"{self.folder}/checkpoints/means", every)]
-
-    def read(self) -> DataFrame:
-        """The means as of the last finished batch."""
-        return self._store().upserted("means", MEANS_KEY)
+        store = self._store()
+        versions = store.versions()
+        decided = store.appended("verdicts", VERDICTS, versions).select(*VERDICT_KEY).distinct()
+        waiting = join_null_safe(store.appended("ratings", RATINGS, versions), decided, VERDICT_KEY, "left_anti")
+        return store.appended("labelled", LABELLED_RATINGS, versions).unionByName(waiting, allowMissingColumns=True)
+
+    def _pair(self, batch: DataFrame, batch_id: int) -> None:
+        store = self._store()
+        if store.holds(batch_id):
+            return
+        ratings = batch.where(F.col("is_rating")).select(*RATINGS.names)
+        verdicts = materialize(batch.where(~F.col("is_rating")).select(*VERDICTS.names))
+        index = materialize(ratings.select(*VERDICT_KEY, F.lit(batch_id).cast("bigint").alias("batch_id")).distinct())
+
+        their_verdicts = rows_matching(store.appended("verdicts", VERDICTS).unionByName(verdicts), index, VERDICT_KEY)
+        labelled = join_null_safe(ratings, broadcast_if_small(their_verdicts), VERDICT_KEY)
+        if store.holds():
+            labelled = labelled.unionByName(self._overdue_pairs(verdicts))
+        store.commit({"ratings": ratings, "verdicts": verdicts, "index": index, "labelled": labelled}, batch_id)
+
+    def _overdue_pairs(self, verdicts: DataFrame) -> DataFrame:
+        """New verdicts paired with the ratings of earlier batches."""
+        store, verdicts = self._store(), broadcast_if_small(verdicts)
+        entries = join_null_safe(store.appended("index", _INDEX), verdicts, VERDICT_KEY, "left_semi")
+        batches = {row.batch_id for row in entries.select("batch_id").distinct().collect()}
+        return join_null_safe(store.appended("ratings", RATINGS, batches), verdicts, VERDICT_KEY)
 
     def _store(self) -> Store:
-        return Store(self.spark, f"{self.folder}/means")
+        return Store(self.spark, f"{self.folder}/tables")
