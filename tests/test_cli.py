@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import VERDICT_HEADER, assert_same_rows, run_sql
 from touchline.cli import main, named_queries
 from touchline.plans.deliveries import ACCEPTED_VERDICTS_SQL
 from touchline.sources.store import Store
@@ -21,6 +21,15 @@ def test_a_query_writes_its_tables_and_its_result_where_it_is_told(spark, odd_di
     assert Store(spark, kept).appended("quarantine").count() == 2
 
 
+def test_text_files_are_loaded_once(spark, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for day in ("monday", "tuesday"):
+        (inbox / f"{day}.csv").write_text(f"{VERDICT_HEADER}\n1;2;3;4;average\n1;2;3;5;average\n1;2\n")
+        main(["load", "verdicts", "--files", str(inbox), "--folder", str(tmp_path / "verdicts")])
+    assert capsys.readouterr().out.splitlines()[-3:] == ["files: 2", "accepted: 4", "quarantine: 2"]
+
+
 @pytest.mark.parametrize("arguments", [["no_such_query"], ["group_mean", "--folder", "somewhere"]])
 def test_mistaken_arguments_are_reported(arguments):
     with pytest.raises(SystemExit, match="2"):

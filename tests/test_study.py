@@ -46,5 +46,5 @@ def test_a_study_with_one_class_stops_with_a_clear_message(spark, tmp_path, caps
     ratings, verdicts = assessments(range(20), seed=3)
     inputs = deliver(tmp_path, ratings, [(*verdict[:4], "average") for verdict in verdicts])
     with pytest.raises(SystemExit, match="1"):
-        main(["study", "--ratings", inputs[0], "--verdicts", inputs[1], "--output", str(tmp_path / "study")])
+        main(["study", "--ratings", inputs[0], "--verdicts", inputs[1], "--folder", str(tmp_path / "study")])
     assert "There is no highlighted profile in the training" in capsys.readouterr().err

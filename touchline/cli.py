@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or conduct a whole study."""
+"""The command line: load deliveries, run a named query, or conduct a whole study."""
 
 import argparse
 import importlib
@@ -7,13 +7,18 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline import plans
+from touchline.jobs.loading import load_export
 from touchline.jobs.study import StudyError, conduct_study
 from touchline.runtime import DEFAULT_SEED, build_session
+from touchline.sources.exports import RATING_EXPORT, VERDICT_EXPORT
+from touchline.sources.files import read_lines
 
 _SHOWN_ROWS = 50
+_EXPORTS = {"ratings": RATING_EXPORT, "verdicts": VERDICT_EXPORT}
+_LOCATION = "delivered text files, or a .parquet table of their lines"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -27,23 +32,76 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
+def _list(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    query = named_queries().get(options.name)
+    if query is None:
+        parser.error(f"there is no query named {options.name}; see 'touchline list'")
+    extras = {"folder": options.folder} if options.folder else {}
+    if extras and "folder" not in inspect.signature(query).parameters:
+        parser.error(f"{options.name} keeps no tables, so it takes no --folder")
+    result = query(_session(options), options.data, **extras)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=40)
+
+
+def _load(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    store = load_export(read_lines(_session(options), options.files), _EXPORTS[options.export], options.folder)
+    for table in ("files", "accepted", "quarantine"):
+        print(f"{table}: {store.appended(table).count()}")
+
+
+def _study(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    try:
+        counts = conduct_study(_session(options), options.ratings, options.verdicts, options.folder, options.seed)
+    except StudyError as error:
+        parser.exit(1, f"The study stopped. {error}\n")
+    counts.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Scouting analytics on Apache Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets, or local[*]")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the named queries")
+    parser.add_argument("--master", help="Spark master, such as local[*]; leave it out under spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run a named query")
-    query.add_argument("name", help="see 'touchline list'")
+    query.add_argument("name")
     query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--folder", help="where a query that keeps tables keeps them, so that a rerun finds them")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    query.set_defaults(run=_query)
+
+    load = commands.add_parser("load", help="append newly delivered files to a typed table")
+    load.add_argument("export", choices=_EXPORTS)
+    load.add_argument("--files", required=True, help=_LOCATION)
+    load.add_argument("--folder", required=True, help="folder of the typed table and its quarantine")
+    load.set_defaults(run=_load)
 
     study = commands.add_parser("study", help="run or continue the whole study")
-    study.add_argument("--ratings", required=True, help="delivered rating files, or a .parquet table of their lines")
-    study.add_argument("--verdicts", required=True, help="delivered verdict files, or a .parquet table of their lines")
-    study.add_argument("--output", required=True, help="folder for the study's tables")
+    study.add_argument("--ratings", required=True, help=_LOCATION)
+    study.add_argument("--verdicts", required=True, help=_LOCATION)
+    study.add_argument("--folder", required=True, help="folder for the study's tables")
     study.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    study.set_defaults(run=_study)
     return parser
 
 
@@ -53,22 +111,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-
-    if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    elif options.command == "query":
-        query = named_queries().get(options.name) or parser.error(f"there is no query named {options.name}")
-        if options.folder and "folder" not in inspect.signature(query).parameters:
-            parser.error(f"{options.name} keeps no tables, so it takes no --folder")
-        result = query(build_session(options.master), options.data, *filter(None, [options.folder]))
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(_SHOWN_ROWS, truncate=40)
-    else:
-        spark = build_session(options.master)
-        try:
-            conduct_study(spark, options.ratings, options.verdicts, options.output, options.seed).show(truncate=False)
-        except StudyError as error:
-            parser.exit(1, f"The study stopped. {error}\n")
+    options.run(options, parser)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.jobs.loading import file_names, undelivered_lines
 from touchline.operators.joins import join_null_safe, rows_matching
 from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, mean_value
-from touchline.runtime import materialize
+from touchline.runtime import materialize, materialize_columns
 from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.exports import ACCEPTED, RATING_EXPORT, VERDICT_EXPORT
 from touchline.sources.store import Store
@@ -44,7 +44,7 @@ class MeansTable:
         verdict_lines = undelivered_lines(verdict_lines, self.store, "verdict_files")
         if rating_lines.isEmpty() and verdict_lines.isEmpty():
             return self
-        new_ratings = materialize(RATING_EXPORT.read(rating_lines).select(*RATINGS.names))
+        new_ratings = materialize_columns(RATING_EXPORT.read(rating_lines).select(*RATINGS.names))
         new_verdicts = materialize(VERDICT_EXPORT.read(verdict_lines).select(*VERDICTS.names))
         added = materialize(attribute_totals(self._new_points(new_ratings, new_verdicts)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.values import is_finite
 
 # A pass over fewer rows than this costs a task less than starting the task does.
-_MIN_TASK_ROWS = 15_000
+_MIN_TASK_ROWS = 40_000
 _MAX_TASK_ROWS = 2_000_000
 _NO_FOLD = -1
 

@@ -17,7 +17,7 @@ from touchline.runtime import DEFAULT_SEED, in_parallel
 
 
 def _fit(estimator: Estimator, sets: TrainingSets, fold: int, features: Column | str = "features") -> Transformer:
-    rows = sets.without(fold).select("features", "target").repartition(sets.tasks())
+    rows = sets.without(fold).select("features", "target").coalesce(sets.tasks())
     return estimator.fit(rows.select(array_to_vector(features).alias("features"), F.col("target").alias("label")))
 
 

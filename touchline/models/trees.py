@@ -1,5 +1,6 @@
 """Binary trees over binned features, as flat arrays that travel to tasks cheaply."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -29,18 +30,17 @@ class Trees:
         feature, cut, left = np.zeros(count, np.int32), np.zeros(count, np.int16), np.full(count, LEAF, np.int32)
         return cls(root.astype(np.int32), feature, cut, left, np.zeros(count), np.zeros(count))
 
-    def extend(self, nodes: "Trees") -> None:
-        """Append nodes."""
-        for field in fields(self):
-            setattr(self, field.name, np.concatenate([getattr(self, field.name), getattr(nodes, field.name)]))
+    @classmethod
+    def concatenate(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The nodes of all parts in one set of new arrays. Their ``left`` is taken as it is."""
+        return cls(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(cls)))
 
-    def split(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray) -> np.ndarray:
-        """Give each of ``nodes`` two new leaves, and return those as rows of (left, right)."""
-        children = len(self.left) + np.arange(2 * len(nodes)).reshape(-1, 2)
+    def split(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray) -> None:
+        """Give each of ``nodes`` two new leaves, which are appended in the order of their parents."""
         self.feature[nodes], self.cut[nodes], self.gain[nodes] = feature, cut, gain
-        self.left[nodes] = children[:, 0]
-        self.extend(Trees.of_leaves(np.repeat(self.root[nodes], 2)))
-        return children
+        self.left[nodes] = len(self.left) + 2 * np.arange(len(nodes))
+        grown = Trees.concatenate([self, Trees.of_leaves(np.repeat(self.root[nodes], 2))])
+        vars(self).update(vars(grown))
 
     def only(self, root: int) -> "Trees":
         """One of the trees by itself."""

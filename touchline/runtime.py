@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,19 +34,25 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting runs hundreds of short Python tasks, which loopback TCP would stall.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # A study generates far more than the default 100 classes, and would compile the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Boosting runs hundreds of short Python tasks, which loopback TCP stalls when they have little input. Socket
+    # files avoid that, but need a short path that a cluster's containers may not offer.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SESSION_DEFAULTS``; ``settings`` take precedence."""
-    conf = SparkConf().setAppName("touchline").setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
+    """Start a session with the defaults above; ``settings`` take precedence."""
+    builder = SparkSession.builder.appName("touchline").config(map=SESSION_DEFAULTS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +83,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: better for a long table whose readers each want a few columns."""
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. More than ``limit`` rows is an error, never a cut."""
     rows = df.take(limit + 1)
