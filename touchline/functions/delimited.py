@@ -27,8 +27,9 @@ _NUMBERS = {
 }
 # How nearly all fields are written. These cannot overflow, and match several times faster than the full patterns.
 _PLAIN = {LongType(): "[0-9]{0,18}+", DoubleType(): r"[0-9]{1,18}+(?:\.[0-9]*+)?+", StringType(): '[^;"]*+'}
-# Where the digits themselves, and not only their number, decide whether a number is in range.
-_LARGE_NUMBER = "[0-9]{19}|[eE][+-]?[0-9]"
+# Without an exponent, a run of digits this short keeps a number in range whatever the digits are.
+_SHORT_DIGITS = "(?<![0-9])[0-9]{1,18}+(?![0-9])"
+_EXPONENT = "[eE][+-]?[0-9]"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -54,7 +55,7 @@ def split_fields(line: Column) -> Column:
 
 def shape_of(line: Column) -> Column:
     """A line whose fields have the same types as this one's, and which most other lines of a file share."""
-    return F.when(line.rlike(_LARGE_NUMBER), line).otherwise(F.translate(line, "123456789", "0" * 9))
+    return F.when(line.rlike(_EXPONENT), line).otherwise(F.regexp_replace(line, _SHORT_DIGITS, "0"))
 
 
 def is_plain(line: Column, types: Sequence[DataType]) -> Column:
