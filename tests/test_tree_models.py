@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import examples_frame, pairwise_auc, scores_by_id
 from touchline import models
+from touchline.models.binning import to_bins
 
 
 @pytest.fixture(scope="module")
@@ -177,3 +178,9 @@ def test_a_forest_is_the_same_wherever_it_is_grown_or_applied(spark, graded):
     np.testing.assert_allclose(spread_out.gain_shares(), usual.gain_shares())
     assert pairwise_auc(graded[1][::3], scores[::3]) > 0.88
     assert usual.gain_shares().argmax() == 0 and usual.gain_shares()[-1] == 0
+
+
+def test_no_task_grows_a_tree_from_most_of_its_rows(spark, graded):
+    model = models.DecisionTree().fit(examples_frame(spark, *graded))
+    grove = model.grove_of[model.crown.descend(to_bins(graded[0], model.edges))]
+    assert np.bincount(grove[grove >= 0]).max() < len(grove) / 3

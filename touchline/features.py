@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.encoding import assemble
+from touchline.operators.encoding import as_features
+from touchline.operators.pivot import means_by_code
 from touchline.operators.sampling import exact_split, stratified_folds
 from touchline.operators.scaling import Scaler
 from touchline.profiles import attribute_columns, player_totals, wide_profiles, with_target
@@ -28,7 +29,8 @@ def fitted_attributes(scaler: Scaler) -> list[int]:
 
 def feature_vectors(wide: DataFrame, keep: Sequence[str], scaler: Scaler) -> DataFrame:
     """The ``keep`` columns of a wide table of means, and its ``features`` under a fitted scaling."""
-    return assemble(scaler.transform(wide), keep, ["position_id", *scaler.columns])
+    vector = F.concat(F.array(F.col("position_id").cast("double")), scaler.scores())
+    return wide.select(*keep, as_features(vector, ["position_id", *scaler.columns]))
 
 
 def labelled_examples(ratings: DataFrame, verdicts: DataFrame) -> Examples:
@@ -43,10 +45,10 @@ def new_player_features(ratings: DataFrame, scaler: Scaler) -> DataFrame:
 
     ``value_count`` counts the ratings of fitted attributes, and ``rated`` the fitted attributes that have any.
     """
-    totals = player_totals(ratings, fitted_attributes(scaler))
-    means = {name: F.expr(f"try_divide(sums[{slot}], counts[{slot}])") for slot, name in enumerate(scaler.columns)}
-    wide = totals.withColumns({**means, "rated": F.size(F.array_remove("counts", 0))})
-    return feature_vectors(wide, [*PLAYER_KEY, "value_count", "rated"], scaler)
+    attributes = fitted_attributes(scaler)
+    totals = player_totals(ratings, attributes).withColumn("rated", F.size(F.array_remove("counts", 0)))
+    keep = [*PLAYER_KEY, "value_count", "rated"]
+    return feature_vectors(means_by_code(totals, keep, attributes), keep, scaler)
 
 
 def with_folds(profiles: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tests on single values, and safe references to columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -10,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def doubles(names: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(map(quoted, names))})").cast("array<double>")
+
+
 def is_finite(value: Column | str) -> Column:
     """True unless the number is NaN or infinite; null for null."""
     return F.abs(value) < float("inf")

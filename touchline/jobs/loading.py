@@ -27,7 +27,8 @@ def file_names(lines: DataFrame) -> DataFrame:
 def load_export(lines: DataFrame, export: Export, folder: str) -> Store:
     """Append the files that are not loaded yet to the tables ``accepted`` and ``quarantine``.
 
-    The names of loaded files are committed together with their rows, so a rerun adds no second copy.
+    A file is delivered whole and once. The names of loaded files are committed together with their rows, so a
+    rerun adds no second copy.
     """
     store = Store(lines.sparkSession, folder)
     fresh = undelivered_lines(lines, store, "files")

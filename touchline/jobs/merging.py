@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.jobs.loading import file_names, undelivered_lines
 from touchline.operators.joins import join_null_safe, rows_matching
-from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, mean_value
+from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, mean_value, total_points
 from touchline.runtime import materialize, materialize_columns
 from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.exports import ACCEPTED, RATING_EXPORT, VERDICT_EXPORT
@@ -33,7 +33,7 @@ class MeansTable:
     def create(self) -> "MeansTable":
         """Write the means of the loaded data, unless the table exists."""
         if not self.store.holds():
-            totals = attribute_totals(labelled_points(self.ratings, self.verdicts))
+            totals = attribute_totals(self.ratings, self.verdicts)
             loaded = totals.withColumns({"outcome": F.lit("unchanged"), "version": F.lit(0)})
             self.store.upsert("means", loaded, MEANS_KEY)
         return self
@@ -46,7 +46,7 @@ class MeansTable:
             return self
         new_ratings = materialize_columns(RATING_EXPORT.read(rating_lines).select(*RATINGS.names))
         new_verdicts = materialize(VERDICT_EXPORT.read(verdict_lines).select(*VERDICTS.names))
-        added = materialize(attribute_totals(self._new_points(new_ratings, new_verdicts)))
+        added = materialize(total_points(self._new_points(new_ratings, new_verdicts)))
 
         stored = rows_matching(self.store.upserted("means", MEANS_KEY), added, ["player_id"])
         before = stored.select(*MEANS_KEY, F.struct("value_count", "value_sum").alias("before"))

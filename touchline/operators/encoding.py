@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import quoted
 from touchline.operators.ordering import number_rows
 from touchline.runtime import broadcast_if_small
 
@@ -25,12 +24,11 @@ def encode_labels(df: DataFrame, column: str, dictionary: DataFrame) -> DataFram
     return df.join(broadcast_if_small(dictionary), column, "left").select(*df.columns, "label_code")
 
 
-def assemble(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``features``, an array of ``columns`` that carries their names as metadata."""
-    vector = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
-    return df.select(*keep, vector.alias("features", metadata={"feature_names": list(columns)}))
+def as_features(vector: Column, names: Sequence[str]) -> Column:
+    """An array as the column ``features``, which carries the names of its elements as metadata."""
+    return vector.alias("features", metadata={"feature_names": list(names)})
 
 
 def feature_names(df: DataFrame) -> list[str]:
-    """The names that ``assemble`` recorded, in vector order. They survive writing to Parquet."""
+    """The names that ``as_features`` recorded, in vector order. They survive writing to Parquet."""
     return list(df.schema["features"].metadata["feature_names"])

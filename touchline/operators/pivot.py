@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import is_missing, quoted
-from touchline.runtime import collect_bounded
+from touchline.functions.values import doubles, is_missing, quoted
 
 # Codes become columns, and Spark's own pivot stops at the same number.
 MAX_COLUMNS = 10_000
 
 
+def few_codes(df: DataFrame, column: str, limit: int) -> list | None:
+    """The distinct non-missing values of a column in their natural order; None if there are more than ``limit``."""
+    rows = df.where(~is_missing(df, column)).select(column).distinct().take(limit + 1)
+    return sorted(row[0] for row in rows) if len(rows) <= limit else None
+
+
 def distinct_codes(df: DataFrame, column: str) -> list:
     """The values that a column would be pivoted on, in their natural order."""
-    codes = df.where(~is_missing(df, column)).select(column).distinct()
-    return sorted(row[0] for row in collect_bounded(codes, MAX_COLUMNS, f"distinct values of {column}"))
+    codes = few_codes(df, column, MAX_COLUMNS)
+    if codes is None:
+        raise ValueError(f"{column} has more than {MAX_COLUMNS:,} distinct values, too many to become columns.")
+    return codes
 
 
 def pivot_mean(
@@ -36,31 +43,35 @@ def totals_by_code(column: str, value: str, codes: Sequence[int]) -> list[Column
     Unlike a pivot, which shuffles one row per group and code, these fold a group into one row before the
     shuffle. They can be added up again later, and they work on streams.
     """
-    sums = ", ".join(f"sum(if({column} = {code}L, {value}, 0D))" for code in codes)
-    counts = ", ".join(f"count_if({column} = {code}L)" for code in codes)
+    sums = [f"sum(if({column} = {code}L, {value}, 0D))" for code in codes]
+    return _totals(sums, [f"count_if({column} = {code}L)" for code in codes])
+
+
+def added_totals(codes: Sequence[int], weight: str = "1") -> list[Column]:
+    """Aggregates that add up rows of ``totals_by_code`` slot by slot, each row ``weight`` times."""
+    sums = [f"sum(sums[{slot}] * {weight})" for slot in range(len(codes))]
+    return _totals(sums, [f"sum(counts[{slot}] * {weight})" for slot in range(len(codes))])
+
+
+def _totals(sums: Sequence[str], counts: Sequence[str]) -> list[Column]:
     return [
-        F.expr(f"array({sums})").cast("array<double>").alias("sums"),
-        F.expr(f"array({counts})").cast("array<bigint>").alias("counts"),
+        F.expr(f"array({', '.join(sums)})").cast("array<double>").alias("sums"),
+        F.expr(f"array({', '.join(counts)})").cast("array<bigint>").alias("counts"),
     ]
 
 
-def means_from_totals(df: DataFrame, keys: Sequence[str], codes: Sequence[int], weight: str = "1") -> DataFrame:
-    """Add up rows of ``totals_by_code``, each ``weight`` times, into one column of means per code."""
-    if not codes:
-        return df.select(*keys).distinct()
-    means = (
-        F.expr(f"try_divide(sum(sums[{slot}] * {weight}), sum(counts[{slot}] * {weight})) AS `{code}`")
-        for slot, code in enumerate(codes)
-    )
-    return df.groupBy(*keys).agg(*means)
+def means_by_code(totals: DataFrame, keep: Sequence[str], codes: Sequence[int]) -> DataFrame:
+    """From rows of totals, the ``keep`` columns and a column of means named by each code; null without values."""
+    # One operation on the arrays, since a division per code would generate a method too long for the JIT compiler.
+    means = totals.select(*keep, F.zip_with("sums", "counts", F.try_divide).alias("_means"))
+    return means.select(*keep, *(F.expr(f"get(_means, {slot}) AS `{code}`") for slot, code in enumerate(codes)))
 
 
 def stack(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Wide to long: one row per non-null cell of the numeric ``columns``, with its column's name."""
-    cells = F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<double>")
     names = F.lit(list(columns)).cast("array<string>")
     return (
-        df.select(*keys, F.posexplode(cells).alias("_slot", value))
+        df.select(*keys, F.posexplode(doubles(columns)).alias("_slot", value))
         .where(F.col(value).isNotNull())
         .select(*keys, F.get(names, F.col("_slot")).alias(name), value)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.ordering import running_totals
-from touchline.runtime import materialize
+from touchline.runtime import broadcast_if_small, materialize
 
 # The sketch misplaces a quantile by at most one part in this many of the rows.
 _SKETCH_ACCURACY = 10_000
@@ -21,7 +21,7 @@ def approximate_quantiles(value: Column | str, shares: Sequence[float]) -> Colum
 def mean_and_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Each non-null group's ``mean_value`` and exact ``median_value``, found from the counts of its distinct values."""
     counts = materialize(df.where(F.col(value).isNotNull()).groupBy(group, value).count())
-    sizes = counts.groupBy(group).agg(F.sum("count").alias("size"))
+    sizes = broadcast_if_small(counts.groupBy(group).agg(F.sum("count").alias("size")))
     running = running_totals(counts, [group], [value], {"so_far": "count"}).join(sizes, group)
     lower_middle = F.min(F.when(2 * F.col("so_far") >= F.col("size"), F.col(value)))
     upper_middle = F.min(F.when(2 * F.col("so_far") > F.col("size"), F.col(value)))

@@ -82,7 +82,7 @@ def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int
                 fold_until[end] = fold
         dealt += row.size
     branches = " ".join(f"WHEN _number < {end}L THEN {fold}" for end, fold in sorted(fold_until.items()))
-    return numbered.withColumn("fold", F.expr(f"CASE {branches} END" if branches else "0")).drop("_number")
+    return numbered.withColumn("fold", F.expr(f"CASE {branches} ELSE 0 END" if branches else "0")).drop("_number")
 
 
 def occupied_folds(df: DataFrame) -> list[int]:

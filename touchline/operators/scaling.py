@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.values import quoted
+from touchline.functions.values import doubles
 from touchline.operators.pivot import MAX_COLUMNS, stack
 from touchline.runtime import collect_bounded, local_frame
 
@@ -108,21 +108,24 @@ class Scaler:
         rows = [(i, name, *pair) for i, (name, pair) in enumerate(self.scaling.items(), start=1)]
         return local_frame(spark, rows, "ordinal int, column_name string, centre double, scale double")
 
+    def scores(self) -> Column:
+        """The standard scores of the fitted columns, as one array."""
+        pairs = ", ".join(f"(double('{centre!r}'), double('{scale!r}'))" for centre, scale in self.scaling.values())
+        scaling = F.expr(f"array({pairs})").cast("array<struct<centre: double, scale: double>>")
+        return F.zip_with(doubles(self.columns), scaling, lambda value, own: _z_score(value, own.centre, own.scale))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each fitted column with its standard score."""
-        scores = {
-            name: _z_score(quoted(name), f"double('{centre!r}')", f"double('{scale!r}')")
-            for name, (centre, scale) in self.scaling.items()
-        }
-        return df.withColumns(scores)
+        scores = {name: F.expr(f"get(_scores, {index})") for index, name in enumerate(self.columns)}
+        return df.withColumn("_scores", self.scores()).withColumns(scores).drop("_scores")
 
     def transform_cells(self, cells: DataFrame, value: str) -> DataFrame:
         """Add ``z_score`` to a long table that names each value's column in ``column_name``."""
         scaling = F.broadcast(self.to_frame(cells.sparkSession))
-        z_score = _z_score(quoted(value), "centre", "scale")
+        z_score = _z_score(F.col(value), F.col("centre"), F.col("scale"))
         return cells.join(scaling, "column_name").select(*cells.columns, z_score.alias("z_score"))
 
 
-def _z_score(value: str, centre: str, scale: str) -> Column:
+def _z_score(value: Column, centre: Column, scale: Column) -> Column:
     """A missing value scores 0, like an average one, and so does one that is the centre but for rounding."""
-    return F.expr(f"if(abs({value} - {centre}) > {_ROUNDING}D * abs({centre}), ({value} - {centre}) / {scale}, 0D)")
+    return F.when(F.abs(value - centre) > _ROUNDING * F.abs(centre), (value - centre) / scale).otherwise(0.0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.features import labelled_examples, new_player_features
-from touchline.functions.values import differs_from
+from touchline.functions.values import differs_from, doubles
 from touchline.operators.encoding import encode_labels, fit_label_codes
 from touchline.operators.ordering import first_rows, number_rows
 from touchline.operators.pivot import filled_counts, stack
@@ -70,7 +70,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the first five rows of the wide table in key order."""
     wide = materialize(wide_profiles(*read_loaded(spark, data_dir)))
     _, filled = filled_counts(wide, attribute_columns(wide))
-    return first_rows(wide.select(*PROFILE_KEY, F.array(*filled).cast("array<double>").alias("means")), PROFILE_KEY, 5)
+    return first_rows(wide.select(*PROFILE_KEY, doubles(list(filled)).alias("means")), PROFILE_KEY, 5)
 
 
 HEAD_ROWS_SQL = f"""

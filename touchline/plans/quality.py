@@ -1,6 +1,6 @@
 """Queries that show where the data is faulty, and what preparing it loses or multiplies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import differs_from
@@ -9,7 +9,7 @@ from touchline.operators.joins import join_null_safe
 from touchline.operators.pivot import distinct_codes
 from touchline.plans import shared_sql as sql
 from touchline.profiles import is_class_verdict, is_outfield_point, profile_keys, wide_profiles, with_target
-from touchline.runtime import scratch_folder
+from touchline.runtime import local_frame, materialize, scratch_folder
 from touchline.schema import BELOW_AVERAGE, GOALKEEPER, PROFILE_KEY, VERDICT_KEY
 from touchline.sources.tables import read_loaded, read_table
 
@@ -70,43 +70,44 @@ FROM ratings WHERE problems <> ''
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, players, assessments and attributes that are left after each step of preparation.
 
-    One pass serves all stages: each rating learns how many rows it yields at each stage, and an id is left at
-    a stage if its ratings yield any there.
+    One pass serves all stages. The ratings of an assessment that fare alike are folded into one row, which
+    holds their attributes as the bits of a 64-bit word, and learns how many copies of it each stage has.
     """
     ratings, verdicts = read_loaded(spark, data_dir)
+    folded = ratings.groupBy(
+        *VERDICT_KEY,
+        "analysis_id",
+        differs_from("position_id", GOALKEEPER).alias("is_outfield"),
+        is_outfield_point().alias("is_usable"),
+        F.shiftright("attribute_id", 6).alias("word"),
+    ).agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, int(attribute_id & 63)))").alias("bits"))
     per_key = verdicts.groupBy(*VERDICT_KEY).agg(
         F.count("*").alias("verdicts"),
         F.count_if(differs_from("potential_label", BELOW_AVERAGE)).alias("kept_verdicts"),
         F.count_if(is_class_verdict()).alias("class_verdicts"),
     )
-    outfield = differs_from("position_id", GOALKEEPER)
-    yields = {
+    copies = {
         "loaded": F.lit(1),
         "joined": F.coalesce("verdicts", F.lit(1)),
-        "outfield": F.when(outfield, F.coalesce("verdicts", F.lit(1))),
-        "not_below_average": F.when(outfield, F.coalesce("kept_verdicts", F.lit(1))),
-        "usable": F.when(is_outfield_point(), F.col("class_verdicts")),
+        "outfield": F.when(F.col("is_outfield"), F.coalesce("verdicts", F.lit(1))),
+        "not_below_average": F.when(F.col("is_outfield"), F.coalesce("kept_verdicts", F.lit(1))),
+        "usable": F.when(F.col("is_usable"), F.col("class_verdicts")),
     }
-    ids = {"players": "player_id", "analyses": "analysis_id", "attribute_count": "attribute_id"}
-    per_id = (
-        join_null_safe(ratings, per_key, VERDICT_KEY, "left")
-        .select(*ids.values(), *(rows.alias(stage) for stage, rows in yields.items()))
-        .unpivot(list(yields), list(ids.values()), "kind", "id")
-        .groupBy("kind", "id")
-        .agg(*(F.sum(stage).alias(stage) for stage in yields))
+    left = (
+        materialize(join_null_safe(folded, per_key, VERDICT_KEY, "left"))
+        .select("*", F.posexplode(F.array(*copies.values())).alias("index", "copies"))
+        .where(F.col("copies") > 0)
     )
-
-    def counts(number: int, stage: str) -> Column:
-        left = F.col("id").isNotNull() & (F.col(stage) > 0)
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(number).alias("stage_no"),
-            F.zeroifnull(F.sum(F.when(F.col("kind") == "player_id", F.col(stage)))).alias("row_count"),
-            *(F.count_if(left & (F.col("kind") == kind)).alias(name) for name, kind in ids.items()),
-        )
-
-    stages = F.array(*(counts(number, stage) for number, stage in enumerate(yields, start=1)))
-    return per_id.agg(stages.alias("stages")).select(F.inline("stages"))
+    counts = left.groupBy("index").agg(
+        F.sum(F.col("rows") * F.col("copies")).alias("row_count"),
+        F.count_distinct("player_id").alias("players"),
+        F.count_distinct("analysis_id").alias("analyses"),
+    )
+    words = left.groupBy("index", "word").agg(F.bit_count(F.bit_or("bits")).alias("attributes"))
+    attributes = words.groupBy("index").agg(F.sum("attributes").alias("attribute_count"))
+    stages = [(index, stage, index + 1) for index, stage in enumerate(copies)]
+    named = local_frame(spark, stages, "index int, stage string, stage_no int")
+    return named.join(counts, "index", "left").join(attributes, "index", "left").drop("index").fillna(0)
 
 
 FILTER_FUNNEL_SQL = f"""

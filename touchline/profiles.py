@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import is_finite
 from touchline.operators.joins import join_null_safe
-from touchline.operators.pivot import distinct_codes, means_from_totals, pivot_mean, stack, totals_by_code
+from touchline.operators.pivot import (
+    added_totals,
+    distinct_codes,
+    few_codes,
+    means_by_code,
+    pivot_mean,
+    stack,
+    totals_by_code,
+)
 from touchline.schema import CLASS_LABELS, GOALKEEPER, HIGHLIGHTED, PLAYER_KEY, PROFILE_KEY, VERDICT_KEY
 
 MEANS_KEY = (*PROFILE_KEY, "attribute_id")
 # Folding costs two aggregates per attribute on every rating. Beyond this many they no longer fit Spark's
-# generated code, and a pivot of the long means is cheaper.
+# generated code, and joining the ratings row by row is cheaper.
 _MAX_FOLDED_ATTRIBUTES = 47
 
 
@@ -67,14 +75,34 @@ def labelled_points(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return attach_counted_labels(ratings.where(is_outfield_point()), verdicts.where(is_class_verdict()))
 
 
-def attribute_totals(points: DataFrame) -> DataFrame:
-    """``value_count`` and ``value_sum`` of labelled points per profile and attribute, in a batch or a stream."""
+def total_points(points: DataFrame) -> DataFrame:
+    """``value_count`` and ``value_sum`` of ``labelled_points`` per profile and attribute."""
     return points.groupBy(*MEANS_KEY).agg(
         F.sum("copies").alias("value_count"),
         F.sum(F.col("attribute_value") * F.col("copies")).alias("value_sum"),
     )
 
 
+def _folded_assessments(ratings: DataFrame, attributes: Sequence[int]) -> DataFrame:
+    totals = totals_by_code("attribute_id", "attribute_value", attributes)
+    return ratings.where(is_outfield_point()).groupBy(*VERDICT_KEY, "position_id").agg(*totals)
+
+
+def _folded_profiles(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int]) -> DataFrame:
+    labelled = attach_counted_labels(_folded_assessments(ratings, attributes), verdicts.where(is_class_verdict()))
+    return labelled.groupBy(*PROFILE_KEY).agg(*added_totals(attributes, weight="copies"))
+
+
+def attribute_totals(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``value_count`` and ``value_sum`` for each attribute that a profile has."""
+    attributes = few_codes(ratings.where(is_outfield_point()), "attribute_id", _MAX_FOLDED_ATTRIBUTES)
+    if not attributes:
+        return total_points(labelled_points(ratings, verdicts))
+    slots = F.arrays_zip(F.lit(attributes).cast("array<bigint>"), "counts", "sums")
+    cells = F.inline(slots).alias("attribute_id", "value_count", "value_sum")
+    return _folded_profiles(ratings, verdicts, attributes).select(*PROFILE_KEY, cells).where(F.col("value_count") > 0)
+
+
 def mean_value() -> Column:
     """The mean of a row of ``attribute_totals``."""
     return (F.col("value_sum") / F.col("value_count")).alias("mean_value")
@@ -82,7 +110,7 @@ def mean_value() -> Column:
 
 def attribute_means(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Profiles in long form: ``value_count`` and ``mean_value`` for each attribute that a profile has."""
-    return attribute_totals(labelled_points(ratings, verdicts)).select(*MEANS_KEY, "value_count", mean_value())
+    return attribute_totals(ratings, verdicts).select(*MEANS_KEY, "value_count", mean_value())
 
 
 def overall_points(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -102,24 +130,18 @@ def profile_keys(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return overall_points(ratings, verdicts).select(*PROFILE_KEY)
 
 
-def _folded_assessments(points: DataFrame, attributes: Sequence[int]) -> DataFrame:
-    totals = totals_by_code("attribute_id", "attribute_value", attributes)
-    return points.groupBy(*VERDICT_KEY, "position_id").agg(*totals)
-
-
 def wide_profiles(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int] | None = None) -> DataFrame:
     """One row per profile and one column of means per attribute, named by its id; null where it has none.
 
     By default there is a column for every attribute that an outfield player has points for, ids ascending.
     Such a column is wholly null if none of those ratings has a verdict.
     """
-    points = ratings.where(is_outfield_point())
     if attributes is None:
-        attributes = distinct_codes(points, "attribute_id")
-    if len(attributes) > _MAX_FOLDED_ATTRIBUTES:
-        return pivot_mean(attribute_means(ratings, verdicts), PROFILE_KEY, "attribute_id", "mean_value", attributes)
-    labelled = attach_counted_labels(_folded_assessments(points, attributes), verdicts.where(is_class_verdict()))
-    return means_from_totals(labelled, PROFILE_KEY, attributes, weight="copies")
+        attributes = distinct_codes(ratings.where(is_outfield_point()), "attribute_id")
+    if len(attributes) <= _MAX_FOLDED_ATTRIBUTES:
+        return means_by_code(_folded_profiles(ratings, verdicts, attributes), PROFILE_KEY, attributes)
+    means = total_points(labelled_points(ratings, verdicts)).select(*MEANS_KEY, mean_value())
+    return pivot_mean(means, PROFILE_KEY, "attribute_id", "mean_value", attributes)
 
 
 def attribute_columns(wide: DataFrame) -> list[str]:
@@ -144,7 +166,7 @@ def player_totals(ratings: DataFrame, attributes: Sequence[int]) -> DataFrame:
 
 def unlabelled_players(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int]) -> DataFrame:
     """A wide table per player and position, from the ratings that no scout has put a label to yet."""
-    assessments = _folded_assessments(ratings.where(is_outfield_point()), attributes)
+    assessments = _folded_assessments(ratings, attributes)
     decided = verdicts.where(F.col("potential_label").isNotNull()).select(*VERDICT_KEY).distinct()
     undecided = join_null_safe(assessments, decided, VERDICT_KEY, "left_anti")
-    return means_from_totals(undecided, PLAYER_KEY, attributes)
+    return means_by_code(undecided.groupBy(*PLAYER_KEY).agg(*added_totals(attributes)), PLAYER_KEY, attributes)

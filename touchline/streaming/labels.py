@@ -3,7 +3,7 @@
 No row is ever too late, so every rating has to be kept for verdicts still to come. A streaming join would keep
 them all in its state, with each hot key in one partition. Here they are kept as Parquet, and each batch is an
 ordinary join that Spark can broadcast or split. An index of keys tells which earlier batches hold ratings for a
-new verdict, so only those are read again.
+new verdict, so only those are read again; what every batch does scan is that index and the verdicts.
 """
 
 from dataclasses import dataclass
