@@ -15,6 +15,9 @@ from touchline.functions.arrays import squared_distances, to_matrix, to_vectors
 from touchline.models.base import Model, SetLearner, TrainingSets
 from touchline.runtime import DEFAULT_SEED, in_parallel
 
+# Every Spark ML fit caches its own copy of the training rows.
+_FITS_AT_ONCE = 3
+
 
 def _fit(estimator: Estimator, sets: TrainingSets, fold: int, features: Column | str = "features") -> Transformer:
     rows = sets.without(fold).select("features", "target").coalesce(sets.tasks())
@@ -53,7 +56,7 @@ class Logistic(SetLearner):
             fitted = _fit(solver, sets, fold)
             return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
-        return in_parallel(sets.rows.sparkSession, solve, sets.held_out)
+        return in_parallel(sets.rows.sparkSession, solve, sets.held_out, _FITS_AT_ONCE)
 
 
 def _gaussian_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -94,11 +97,11 @@ class KernelSvm(SetLearner):
     score_range: ClassVar[tuple[float, float]] = (-1.0, 1.0)
 
     def learn(self, sets: TrainingSets) -> list[Model]:
-        return in_parallel(sets.rows.sparkSession, lambda fold: self._solve(sets, fold), sets.held_out)
+        return in_parallel(sets.rows.sparkSession, lambda fold: self._solve(sets, fold), sets.held_out, _FITS_AT_ONCE)
 
     def _solve(self, sets: TrainingSets, fold: int) -> KernelSvmModel:
         rows = sets.without(fold)
-        variance = rows.select(F.explode("features").alias("cell")).agg(F.var_pop("cell")).first()[0]
+        variance = rows.select(F.explode_outer("features").alias("cell")).agg(F.var_pop("cell")).first()[0]
         gamma = 1 / (sets.width * variance) if variance else 1.0
         drawn = rows.orderBy(F.xxhash64("row_hash", F.lit(self.seed))).select("features").take(self.landmarks)
         landmarks = np.array([row.features for row in drawn])
@@ -144,4 +147,4 @@ class SparkEstimator(SetLearner):
         def solve(fold: int) -> SparkModel:
             return SparkModel(_fit(self.estimator.copy(), sets, fold))
 
-        return in_parallel(sets.rows.sparkSession, solve, sets.held_out)
+        return in_parallel(sets.rows.sparkSession, solve, sets.held_out, _FITS_AT_ONCE)

@@ -134,7 +134,7 @@ def pivot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = distinct_codes(codes.where(~F.col("keeper_only")), "attribute_id")
     gaps = F.expr(f"array({', '.join(f'if(`{code}` IS NULL, {code}L, NULL)' for code in expected)})")
     return (
-        wide_profiles(*read_loaded(spark, data_dir), expected)
+        materialize(wide_profiles(*read_loaded(spark, data_dir), expected))
         .select(*PROFILE_KEY, F.array_compact(gaps.cast("array<bigint>")).alias("missing_ids"))
         .select(*PROFILE_KEY, F.size("missing_ids").alias("missing_count"), "missing_ids")
         .where(F.col("missing_count") > 0)
