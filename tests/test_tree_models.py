@@ -1,5 +1,6 @@
 """The distributed tree learners give the same models as plain implementations that try every split."""
 
+import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tests.support import examples_frame, pairwise_auc, scores_by_id
 from touchline import models
 from touchline.models.binning import to_bins
+from touchline.models.blocks import Blocks
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +89,21 @@ def test_boosting_equals_the_plain_algorithm(spark, graded, booster):
     assert shares.sum() == pytest.approx(1) and shares.argmax() == 0 and shares[-1] == 0
 
 
+def test_boosting_gives_the_same_model_when_its_cached_rows_are_lost(spark, graded, monkeypatch):
+    booster, examples = models.GradientBoosting(trees=40, max_depth=1), examples_frame(spark, *graded)
+    summarize, passes = Blocks.summarize, itertools.count(1)
+
+    def lose_cache_now_and_then(blocks, measure, add):
+        if next(passes) in (5, 20, 38):
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+                cached.unpersist(True)
+        return summarize(blocks, measure, add)
+
+    monkeypatch.setattr(Blocks, "summarize", lose_cache_now_and_then)
+    scores = scores_by_id(booster.fit(examples).transform(examples))
+    np.testing.assert_allclose(scores, boost_plainly(booster, *graded)[0], atol=1e-9)
+
+
 def impurity(weights, target):
     share = weights @ target / weights.sum()
     return weights.sum() * 2 * share * (1 - share)

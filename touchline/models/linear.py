@@ -32,8 +32,9 @@ class LogisticModel(Model):
     weights: list[float]
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        terms = "".join(f" + {weight!r}D * features[{i}]" for i, weight in enumerate(self.weights))
-        return rows.withColumn("score", F.expr(f"1 / (1 + exp(-({self.intercept!r}D{terms})))"))
+        terms = F.zip_with("features", F.lit(self.weights), lambda feature, weight: feature * weight)
+        margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return rows.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
 @dataclass(frozen=True)
