@@ -10,16 +10,18 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SEED = 17
-BROADCAST_BYTES = 64 * 2**20
+# The hash table that a broadcast join builds takes several times the size of its rows.
+BROADCAST_BYTES = 16 * 2**20
+_WORD = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -99,10 +101,27 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize and measure one side of a join: broadcast it if it fits, else leave it to be shuffled."""
-    df = materialize(df)
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df.hint("merge")
+    """Materialize one side of a join, measuring it on the way: broadcast it if it fits, else have it shuffled."""
+    measured = Observation()
+    row_bytes = sum((_bytes_of(df[index], field.dataType) for index, field in enumerate(df.schema)), F.lit(_WORD))
+    df = materialize(df.observe(measured, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(df) if (measured.get.get("bytes") or 0) <= max_bytes else df.hint("merge")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much of a row in memory a value takes."""
+    if isinstance(kind, StringType | BinaryType):
+        beyond = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        beyond = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        beyond = F.aggregate(value, F.lit(_WORD), lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        beyond = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    else:
+        return F.lit(_WORD)
+    return F.coalesce(beyond, F.lit(0)) + _WORD
 
 
 def group_for_work(df: DataFrame, *keys: str) -> GroupedData:
