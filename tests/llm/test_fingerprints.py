@@ -24,11 +24,11 @@ def tuples_by_definition(sketch, text):
     for at in range(len(words)):
         kmer = spark_hash(*(word.encode() for word in words[at : at + sketch.kmer_size]))
         rank = spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer]), struct.pack("<i", sketch.seed))
-        numbered.append((at, kmer, rank))
+        numbered.append((at, rank))
         seen[kmer] += 1
     starts = (turn * 2**64 // sketch.tuples - 2**63 for turn in range(sketch.tuples))
-    smallest = (sorted(numbered, key=lambda entry: (entry[2] - start) % 2**64)[: sketch.tuple_size] for start in starts)
-    return [[kmer for _, kmer, _ in sorted(chosen)] for chosen in smallest]
+    smallest = (sorted(numbered, key=lambda entry: (entry[1] - start) % 2**64)[: sketch.tuple_size] for start in starts)
+    return [[rank for _, rank in sorted(chosen)] for chosen in smallest]
 
 
 def likeness(spark, sketch, original, others):

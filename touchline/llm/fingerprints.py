@@ -39,9 +39,7 @@ class OrderMinHash:
     def signature(self, text: Column | str) -> Column:
         """The signature of a whole text, as an array of integers."""
         symbols = F.regexp_extract_all(text_or_empty(text), F.lit(_SYMBOL), 0)
-        return let(
-            let(symbols, self._kmers), lambda kmers: let(self._ring(kmers), lambda ring: self._tuples(kmers, ring))
-        )
+        return let(self._ring(let(symbols, self._kmers)), self._tuples)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
         """From 0 to 1: the share of equal tuples, taken to the root that puts it on the scale of single k-mers."""
@@ -69,11 +67,13 @@ class OrderMinHash:
 
         return F.sort_array(let(F.sort_array(kmers), numbered))
 
-    def _tuples(self, kmers: Column, ring: Column) -> Column:
+    def _tuples(self, ring: Column) -> Column:
+        def position_first(entry: Column) -> Column:
+            return F.struct(entry.bitwiseAND(_POSITION).alias("position"), entry.bitwiseAND(_HASH).alias("kmer"))
+
         def hash_tuple(first: Column) -> Column:
-            smallest = (F.get(ring, F.try_mod(first + step, F.size(ring))) for step in range(self.tuple_size))
-            positions = F.sort_array(F.array(*(entry.bitwiseAND(_POSITION).cast("int") for entry in smallest)))
-            return F.hash(F.transform(positions, lambda at: F.get(kmers, at).bitwiseAND(_HASH)))
+            smallest = F.array(*(F.get(ring, F.try_mod(first + step, F.size(ring))) for step in range(self.tuple_size)))
+            return F.hash(F.sort_array(F.transform(smallest, position_first))["kmer"])
 
         starts = ", ".join(f"{turn * 2**64 // self.tuples - 2**63}L" for turn in range(self.tuples))
         return F.transform(F.transform(F.expr(f"array({starts})"), lambda start: count_below(ring, start)), hash_tuple)
