@@ -58,6 +58,13 @@ def run_starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
 
 
+def running_within(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Running sums along the last axis, which begin anew at each of ``starts``. The first start is 0."""
+    running = amounts.cumsum(axis=-1)
+    before = running[..., starts] - amounts[..., starts]
+    return running - np.repeat(before, np.diff(starts, append=amounts.shape[-1]), axis=-1)
+
+
 def mix_hash(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """Unsigned 64-bit hashes of pairs of integers: randomness that a retried task reproduces."""
     # The increment, multipliers and shifts of the SplitMix64 generator.

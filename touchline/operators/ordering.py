@@ -5,12 +5,16 @@ work inside each range, and add what the ranges before it amount to. Only one ro
 group may hold any share of the table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import running_within
 from touchline.operators.joins import join_null_safe
 from touchline.runtime import local_frame, materialize
 
@@ -38,21 +42,32 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
 def running_totals(df: DataFrame, groups: Sequence[str], order: Order, totals: Mapping[str, str]) -> DataFrame:
     """Add running sums within each group, in ``order`` and including the current row.
 
-    ``totals`` maps each new column to the non-null column that it sums.
+    ``totals`` maps each new column to the column of non-null integers that it sums.
     """
-    ranges = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    so_far = (
-        Window.partitionBy("_range", *groups)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = ranges.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
+    in_order = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranges = materialize(in_order.withColumn("_range", F.spark_partition_id()))
+    amounts = ranges.withColumns({name: F.col(source).cast("bigint") for name, source in totals.items()})
+    within = amounts.mapInArrow(partial(_sum_along, groups=["_range", *groups], names=list(totals)), amounts.schema)
     carried = F.broadcast(_carried_into_ranges(ranges, groups, totals))
     return join_null_safe(within, carried, ["_range", *groups], "left").select(
         *df.columns, *((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals)
     )
 
 
+def _sum_along(batches: Iterator[pa.RecordBatch], groups: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Running sums over rows that are in order already. A window would shuffle and sort them once more."""
+    last_row: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*last_row, batch])
+        codes = np.array([rows[name].dictionary_encode("encode").indices for name in groups])
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        for name in names:
+            at, sums = rows.schema.get_field_index(name), running_within(rows[name].to_numpy(), starts)
+            rows = rows.set_column(at, rows.schema.field(at), pa.array(sums))
+        yield rows[len(last_row) :]
+        last_row = [rows[-1:]]
+
+
 def _carried_into_ranges(ranges: DataFrame, groups: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """At most one row per range: the group that the previous range ended in, with its sums up to there."""
     sums = ranges.groupBy("_range", *groups).agg(
