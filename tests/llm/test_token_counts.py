@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, by_key, documents, physical_plan, table_rows
 from touchline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
 from touchline.llm.tables import tokenizer_file
-from touchline.llm.token_counts import MergeTable, with_token_counts
+from touchline.llm.token_counts import TokenCounter, with_token_counts
 
 FILE = tokenizer_file(COUNTING_TOKENIZER)
-TABLE, LIBRARY = MergeTable.from_file(FILE), Tokenizer.from_file(str(FILE))
+COUNTER, LIBRARY = TokenCounter.from_file(FILE), Tokenizer.from_file(str(FILE))
 PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "a", "aa", "the", "'s", "'", "é", "1", "00", ".", "漢", "<|endoftext|>"]
 
 
@@ -22,7 +22,7 @@ def library_counts(texts):
 
 
 def own_counts(texts):
-    return TABLE.count(pa.array(texts, pa.string())).tolist()
+    return COUNTER.count(pa.array(texts, pa.string())).tolist()
 
 
 @settings(max_examples=150, deadline=None)
@@ -50,7 +50,7 @@ def test_very_long_pre_tokens_are_counted_whole():
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        MergeTable.from_file(tokenizer_file(PACKING_TOKENIZER))
+        TokenCounter.from_file(tokenizer_file(PACKING_TOKENIZER))
 
 
 def test_odd_rows_and_clashing_columns(spark):

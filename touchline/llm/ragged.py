@@ -32,6 +32,14 @@ def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slic
     return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of non-null texts as one array, without a copy, and the length of each."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Cut non-null texts at ASCII white space."""
     split = pc.ascii_split_whitespace(texts)

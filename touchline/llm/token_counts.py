@@ -1,8 +1,7 @@
-"""Token counts for byte-level BPE, by merging many pre-tokens at once.
+"""Token counts for byte-level BPE, by rank-synchronous merging of arrays.
 
-The distinct pre-tokens of a batch of texts are held as one flat array of symbols with a length for each. In every
-round, each pre-token merges all occurrences of its own lowest-ranked pair, and those with nothing left to merge
-leave the array. What survives of a pre-token is its tokens.
+A batch of texts is cut into words, its distinct words into pre-tokens, and ``merges`` applies the lowest-ranked pair
+of all distinct pre-tokens at once, round after round. The symbols that survive are counted back up to the texts.
 """
 
 import json
@@ -18,64 +17,34 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from touchline.llm.expressions import text_or_empty
-from touchline.llm.ragged import bounded_slices, run_sums, text_slices
+from touchline.llm.merges import MergeTable
+from touchline.llm.ragged import bytes_of, run_sums, text_slices
 
 # The standard pre-tokens of byte-level BPE: contractions, words, numbers, punctuation and white space.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Below this character, all Unicode versions in use agree on what is a letter, a number or white space.
 _SETTLED_BELOW = chr(0x530)
-_NO_MERGE = np.iinfo(np.int32).max
-_SLICE_BYTES, _MERGE_BYTES = 12 * 2**20, 2**19
-
-
-def _byte_characters() -> list[str]:
-    """The character that spells each byte in a vocabulary: itself if it is visible, else the next from U+0100."""
-    stand_ins = map(chr, range(256, 512))
-    return [char if char.isprintable() and char != " " else next(stand_ins) for char in map(chr, range(256))]
-
-
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 of some texts as one array, and the length of each."""
-    joined = b"".join(texts.cast(pa.large_binary()).to_pylist())
-    return np.frombuffer(joined, np.uint8), pc.binary_length(texts).to_numpy().astype(np.int64)
+_SLICE_BYTES = 12 * 2**20
 
 
 @dataclass(frozen=True)
-class MergeTable:
-    """A tokenizer's merges as arrays. ``pairs`` is sorted; ``bridged`` tells which two bytes any merge joins."""
-
-    byte_ids: np.ndarray
-    pairs: np.ndarray
-    pair_ranks: np.ndarray
-    merged_ids: np.ndarray
-    bridged: np.ndarray
+class TokenCounter:
+    """A tokenizer's merges, and its special strings, longest first."""
+
+    merges: MergeTable
     specials: tuple[str, ...]
 
     @classmethod
-    def from_file(cls, path: str | Path) -> "MergeTable":
+    def from_file(cls, path: str | Path) -> "TokenCounter":
         """Read a ``tokenizers`` JSON file. Anything but plain byte-level BPE is refused."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
         extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-        extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
         extras += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
         extras += [" " in token["content"] for token in added]
-        if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
+        if not MergeTable.supports(model) or splitter.get("type") != "ByteLevel" or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-
-        ids, byte_of = model["vocab"], {char: byte for byte, char in enumerate(_byte_characters())}
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        bridged = np.zeros((256, 256), bool)
-        bridged[[byte_of[left[-1]] for left, _ in merges], [byte_of[right[0]] for _, right in merges]] = True
-        return cls(
-            byte_ids=np.array([ids[char] for char in byte_of], np.int64),
-            pairs=np.sort(pairs),
-            pair_ranks=np.argsort(pairs).astype(np.int32),
-            merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
-            bridged=bridged,
-            specials=tuple(sorted((token["content"] for token in added), key=len, reverse=True)),
-        )
+        return cls(MergeTable.of(model), tuple(sorted((token["content"] for token in added), key=len, reverse=True)))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each non-null text."""
@@ -97,57 +66,9 @@ class MergeTable:
                 pre_tokens += _pre_tokens(stretch)
             ends.append(len(pre_tokens))
             specials.append(len(stretches) - 1)
-        distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
-        per_pre_token = self._count_pre_tokens(distinct.dictionary)[distinct.indices.to_numpy()]
+        per_pre_token = self.merges.encode(pre_tokens).value_lengths().to_numpy()
         return run_sums(per_pre_token, np.diff(np.array([0, *ends]))) + np.array(specials, np.int64)
 
-    def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
-        """Cutting where no merge can join two bytes keeps a very long pre-token from needing very many rounds."""
-        data, lengths = _bytes_of(pre_tokens)
-        begins = np.zeros(len(data), bool)
-        begins[1:] = ~self.bridged[data[:-1], data[1:]]
-        begins[np.cumsum(lengths) - lengths] = True
-        bounds = np.append(np.flatnonzero(begins), len(data))
-        sizes = np.diff(bounds)
-        survivors = np.zeros(len(sizes), np.int64)
-        for part in bounded_slices(sizes, _MERGE_BYTES):
-            survivors[part] = self._merge(self.byte_ids[data[bounds[part.start] : bounds[part.stop]]], sizes[part])
-        return run_sums(survivors, run_sums(begins, lengths))
-
-    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols survive in each of the consecutive sequences."""
-        survivors, active = lengths.copy(), np.arange(len(lengths))
-        ranks = self._rank(symbols, np.roll(symbols, -1))
-        while len(active):
-            ends = np.cumsum(lengths)
-            ranks[ends - 1] = _NO_MERGE
-            lowest = np.minimum.reduceat(ranks, ends - lengths)
-            merging = lowest != _NO_MERGE
-            stays = np.repeat(merging, lengths)
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
-
-            symbols[at] = self.merged_ids[ranks[at]]
-            stays[at + 1] = False
-            stale = np.zeros(len(symbols), bool)
-            stale[at] = stale[at - 1] = True
-            lengths = (lengths - np.diff(np.searchsorted(at, ends), prepend=0))[merging]
-            active, symbols, ranks = active[merging], symbols[stays], ranks[stays]
-            survivors[active] = lengths
-            renewed = np.flatnonzero(stale[stays][:-1])
-            ranks[renewed] = self._rank(symbols[renewed], symbols[renewed + 1])
-        return survivors
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
-        found = np.searchsorted(self.pairs, wanted).clip(max=len(self.pairs) - 1)
-        return np.where(self.pairs[found] == wanted, self.pair_ranks[found], _NO_MERGE)
-
-
-def _without_overlaps(at: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive places, as in "aaaa", every second one from the left."""
-    run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-    return at[(at - run_start) % 2 == 0]
-
 
 def _pre_tokens(text: str) -> list[str]:
     if text.isascii() or max(text) < _SETTLED_BELOW:
@@ -160,7 +81,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     A cut needs a character before it that cannot be white space: visible ASCII, or U+00C0 to U+07FF.
     """
-    data, lengths = _bytes_of(texts)
+    data, lengths = bytes_of(texts)
     begins = np.zeros(len(data), bool)
     visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
     begins[2:] = (data[2:] == 0x20) & visible
@@ -177,10 +98,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str | Path, text: str = "text"
 
     Nothing is added, padded or truncated, and a special token's string inside a text counts as that one token.
     """
-    table = MergeTable.from_file(tokenizer)
+    counter = TokenCounter.from_file(tokenizer)
 
     @F.arrow_udf("bigint")
     def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array(table.count(texts))
+        return pa.array(counter.count(texts))
 
     return docs.withColumn("n_tokens", token_count(text_or_empty(text)))
