@@ -211,6 +211,26 @@ def logistic_scores(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-weights[0] - points @ weights[1:]))
 
 
+def grow_plainly(points: np.ndarray, target: np.ndarray, path: str = "T", min_leaf: int = 1):
+    """The nodes of the full Gini tree, root first, as path, rows, positives, feature and threshold."""
+    rows, positives, options = len(target), int(target.sum()), []
+    for feature, values in enumerate(points.T if 0 < positives < rows else ()):
+        distinct = np.unique(values)
+        for lower, upper in zip(distinct[:-1], distinct[1:], strict=True):
+            sides = target[values <= lower], target[values > lower]
+            if min(map(len, sides)) >= min_leaf:
+                remaining = sum(2 * side.sum() * (1 - side.mean()) for side in sides) / rows
+                options.append((remaining, feature, float(lower / 2 + upper / 2), values <= lower))
+    if not options:
+        yield path, rows, positives, None, None
+        return
+    least = min(option[0] for option in options)
+    _, feature, threshold, below = next(option for option in options if option[0] <= least + 1e-12)
+    yield path, rows, positives, feature, threshold
+    yield from grow_plainly(points[below], target[below], path + "L", min_leaf)
+    yield from grow_plainly(points[~below], target[~below], path + "R", min_leaf)
+
+
 def quick_classifiers() -> dict[str, models.Classifier]:
     """The standard classifiers with small ensembles, for tests of what happens around them."""
     return models.standard_classifiers() | {

@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import examples_frame, pairwise_auc, scores_by_id
+from tests.support import assert_same_rows, examples_frame, grow_plainly, pairwise_auc, scores_by_id
 from touchline import models
-from touchline.models.binning import to_bins
+from touchline.models.base import TrainingSets
+from touchline.models.binning import learn_together
 from touchline.models.blocks import Blocks
 
 
@@ -114,7 +115,7 @@ def test_adaboost_finds_the_exactly_best_stump_inside_coarse_bins(spark):
     points = np.column_stack([dice.normal(size=(400, 2)), np.exp(6 * dice.normal(size=400)), dice.integers(0, 3, 400)])
     target = (points[:, 0] - points[:, 1] ** 2 + np.log(points[:, 2]) / 6 + dice.normal(size=400) > 0).astype(int)
     examples = examples_frame(spark, points, target)
-    model = models.AdaBoost(stumps=12, first_bins=4).fit(examples)
+    model = models.AdaBoost(stumps=12, max_bins=4).fit(examples)
 
     weights, votes = np.ones(400), np.zeros(400)
     for stump in model.stumps:
@@ -186,11 +187,12 @@ def test_a_forest_is_the_same_wherever_it_is_grown_or_applied(spark, graded):
     examples = examples_frame(spark, *graded)
     train = examples.where("fold > 0")
     usual = models.RandomForest(trees=12).fit(train)
-    spread_out = models.RandomForest(trees=12, task_cells=30).fit(train.repartition(5))
-    assert len(spread_out.crown.left) > 2 * len(usual.crown.left)
+    spread_out = models.RandomForest(trees=12, task_cells=75).fit(train.repartition(5))
+    assert spread_out.nodes.where("in_crown").count() > 2 * usual.nodes.where("in_crown").count()
 
     scores = scores_by_id(usual.transform(examples))
-    by_join = replace(spread_out, max_broadcast_nodes=0)
+    # The largest trees are applied by a join, and the others one by one.
+    by_join = replace(spread_out, max_broadcast_nodes=int(np.sort(spread_out.tree_sizes)[-2]) - 1)
     np.testing.assert_allclose(scores_by_id(by_join.transform(examples)), scores)
     np.testing.assert_allclose(spread_out.gain_shares(), usual.gain_shares())
     assert pairwise_auc(graded[1][::3], scores[::3]) > 0.88
@@ -199,5 +201,63 @@ def test_a_forest_is_the_same_wherever_it_is_grown_or_applied(spark, graded):
 
 def test_no_task_grows_a_tree_from_most_of_its_rows(spark, graded):
     model = models.DecisionTree().fit(examples_frame(spark, *graded))
-    grove = model.grove_of[model.crown.descend(to_bins(graded[0], model.edges))]
-    assert np.bincount(grove[grove >= 0]).max() < len(grove) / 3
+    groves = model.nodes.where("in_crown AND grove >= 0").groupBy("grove").sum("rows").collect()
+    assert max(rows for _, rows in groves) < len(graded[0]) / 3
+
+
+@pytest.fixture(scope="module")
+def continuous():
+    """No value repeats. One feature spans many magnitudes, and one varies only in its last digits."""
+    dice = np.random.default_rng(12)
+    plain = dice.normal(size=(400, 3))
+    target = (plain @ [1, 0.8, -0.8] + dice.normal(size=400) > 0.5).astype(int)
+    return np.column_stack([plain[:, 0], np.exp(9 * plain[:, 1]), 1e6 + 1e-4 * plain[:, 2]]), target
+
+
+@pytest.mark.parametrize("min_leaf", [1, 20])
+def test_every_node_of_a_tree_has_the_exactly_best_threshold(spark, continuous, min_leaf):
+    model = models.DecisionTree(min_leaf=min_leaf).fit(examples_frame(spark, *continuous))
+    found = model.named_nodes().select("path", "rows", "positives", "feature", "cut")
+    assert_same_rows(found, grow_plainly(*continuous, min_leaf=min_leaf))
+
+
+def test_every_node_of_a_forest_has_the_best_threshold_of_its_feature(spark, continuous):
+    points, target = continuous
+    examples = examples_frame(spark, points, target)
+    model = models.RandomForest(trees=2, bootstrap=False, group_nodes=1).fit(examples)
+    np.testing.assert_array_equal(scores_by_id(model.transform(examples)), target)
+    reach = {(tree, "T"): np.ones(len(points), bool) for tree in range(2)}
+    for node in model.named_nodes().where("cut IS NOT NULL").orderBy("depth").collect():
+        rows, values = reach[node.tree, node.path], points[:, [node.feature]]
+        assert node.cut == pytest.approx(next(grow_plainly(values[rows], target[rows]))[-1], rel=1e-15)
+        reach[node.tree, node.path + "L"] = rows & (values[:, 0] <= node.cut)
+        reach[node.tree, node.path + "R"] = rows & (values[:, 0] > node.cut)
+
+
+def test_a_tree_separates_thousands_of_values_of_one_noisy_feature(spark):
+    dice = np.random.default_rng(1)
+    points = dice.uniform(1, 100, size=(3000, 1))
+    target = (points[:, 0] + dice.normal(scale=15, size=3000) > 70).astype(int)
+    examples = examples_frame(spark, points, target)
+    np.testing.assert_array_equal(scores_by_id(models.DecisionTree().fit(examples).transform(examples)), target)
+
+
+def test_gradient_boosting_finds_exact_cuts_inside_coarse_bins(spark, continuous):
+    booster, examples = models.GradientBoosting(trees=3, max_bins=4), examples_frame(spark, *continuous)
+    scores = scores_by_id(booster.fit(examples).transform(examples))
+    np.testing.assert_allclose(scores, boost_plainly(booster, *continuous)[0], atol=1e-9)
+
+
+def test_boosters_together_need_only_the_passes_of_the_slowest(spark, graded, monkeypatch):
+    examples, summarize, passes = examples_frame(spark, *graded), Blocks.summarize, itertools.count()
+    monkeypatch.setattr(Blocks, "summarize", lambda *arguments: (next(passes), summarize(*arguments))[1])
+    boosters = [models.DepthwiseBoosting(trees=6, max_depth=2), models.SymmetricBoosting(trees=3, max_depth=3)]
+    for booster, (model,) in zip(boosters, learn_together(boosters, TrainingSets.whole(examples)), strict=True):
+        np.testing.assert_allclose(scores_by_id(model.transform(examples)), boost_plainly(booster, *graded)[0], atol=1e-9)
+    assert next(passes) == 6 * 2 + 1
+
+
+def test_each_set_stops_boosting_when_its_watched_loss_stops_falling(spark, graded):
+    booster = models.SymmetricBoosting(max_depth=2, learning_rate=1.0, patience=3)
+    for model in booster.learn(TrainingSets.per_fold(examples_frame(spark, *graded))):
+        assert len(model.stages) == len(model.losses) == model.used + 3 == model.losses[:, 1].argmin() + 4

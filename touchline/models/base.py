@@ -86,9 +86,9 @@ class TrainingSets:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(2, min(cores, work // _MIN_TASK_ROWS), math.ceil(work / _MAX_TASK_ROWS))
 
-    def has_both_classes(self, held_out: int) -> bool:
-        """Whether there is anything to learn from one set."""
-        return 0 < self.positives(held_out) < self.size(held_out)
+    def learnable(self) -> "TrainingSets":
+        """Only the sets that have both classes."""
+        return replace(self, held_out=tuple(f for f in self.held_out if 0 < self.positives(f) < self.size(f)))
 
     def without(self, held_out: int) -> DataFrame:
         """The rows of one set."""
@@ -149,10 +149,13 @@ class SetLearner(Classifier):
 
     def fit_sets(self, sets: TrainingSets) -> dict[int, Model]:
         """The model of each set by its held-out fold."""
-        learnable = tuple(filter(sets.has_both_classes, sets.held_out))
-        learned = self.learn(replace(sets, held_out=learnable)) if learnable else []
-        models = dict(zip(learnable, learned, strict=True))
-        for fold in set(sets.held_out) - set(learnable):
+        learnable = sets.learnable()
+        return self.with_constants(sets, self.learn(learnable) if learnable.held_out else [])
+
+    def with_constants(self, sets: TrainingSets, learned: list[Model]) -> dict[int, Model]:
+        """The models of the learnable sets, and a constant one for each of the others, by held-out fold."""
+        models = dict(zip(sets.learnable().held_out, learned, strict=True))
+        for fold in set(sets.held_out) - set(models):
             score = self.score_range[sets.positives(fold) > 0] if sets.size(fold) else None
             models[fold] = ConstantModel(score, threshold=sum(self.score_range) / 2)
         return models
@@ -161,6 +164,11 @@ class SetLearner(Classifier):
         return self.fit_sets(TrainingSets.whole(examples))[_NO_FOLD]
 
     def score_held_out(self, examples: DataFrame, sets: TrainingSets) -> DataFrame:
-        models = self.fit_sets(sets) or {_NO_FOLD: ConstantModel(None)}
-        scored = (model.transform(examples.where(F.col("fold") == fold)) for fold, model in models.items())
-        return reduce(DataFrame.unionByName, scored)
+        return score_folds(examples, self.fit_sets(sets))
+
+
+def score_folds(examples: DataFrame, models: dict[int, Model]) -> DataFrame:
+    """Score each ``fold`` of the examples with its own model."""
+    models = models or {_NO_FOLD: ConstantModel(None)}
+    scored = (model.transform(examples.where(F.col("fold") == fold)) for fold, model in models.items())
+    return reduce(DataFrame.unionByName, scored)

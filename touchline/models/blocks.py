@@ -2,65 +2,130 @@
 
 This is the one place that uses an RDD. A pass is then a single stage over data that is already in its working
 form, with no query to plan and no rows to convert, and its results are added up in a tree.
+
+The rows are cached once, whatever the number of training sets and learners, and are never written again. What a
+learner changes, such as margins or weights, is its state, which lies in a second cache beside them. A learner is a
+generator that yields a ``Request`` for each pass and is sent the result, so several learners can share their passes.
 """
 
 import pickle
-from collections.abc import Callable, Iterator
-from typing import Generic, TypeVar
+from collections.abc import Callable, Generator, Iterator, Sequence
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 
 from touchline.runtime import shared_folder
 
-Block = TypeVar("Block")
-Summary = TypeVar("Summary")
-
+# Storing the states costs a rewrite of their cache, and not storing them has every later pass repeat the steps.
+_STEPS_PER_UPDATE = 4
 # A lost executor repeats at most this many updates.
-_UPDATES_PER_CHECKPOINT = 10
+_UPDATES_PER_CHECKPOINT = 8
 # No process adds up more than about this many results.
 _FAN_IN = 32
 
+Step = Callable[[Any, Any], Any]
+
+
+class Request(NamedTuple):
+    """First the state becomes ``step(block, state)``, if there is a step. Then ``measure(block, state)`` is added up.
+
+    A state begins as None. The size of a measurement must not depend on the number of rows.
+    """
 
-class Blocks(Generic[Block]):
+    measure: Callable[[Any, Any], Any]
+    add: Callable[[Any, Any], Any]
+    step: Step | None = None
+
+
+Learner = Generator[Request, Any, Any]
+
+
+class Blocks:
     """A context manager around the cached blocks; leaving it frees them."""
 
-    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Block]):
+    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Any]):
         def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
         shared_folder(rows.sparkSession)
         packed = rows.mapInArrow(pack_all, "block binary").rdd
-        self._blocks: RDD = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = _cached(packed.map(lambda row: pickle.loads(row.block)))
+        # States are matched to blocks by position, so a lost block must come back with its rows in the same order.
+        self._blocks.checkpoint()
+        self._states: RDD | None = None
         self._replaced: list[RDD] = []
         self._updates = 0
         self._depth = 1
         while _FAN_IN**self._depth < packed.getNumPartitions():
             self._depth += 1
 
-    def __enter__(self) -> "Blocks[Block]":
+    def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._replaced.append(self._blocks)
+        self._replaced += filter(None, (self._blocks, self._states))
         self._free_replaced()
 
-    def summarize(self, measure: Callable[[Block], Summary], add: Callable[[Summary, Summary], Summary]) -> Summary:
-        """One pass: measure every block and add up the results, whose size must not depend on the rows."""
-        summary = self._blocks.map(measure).treeReduce(add, self._depth)
+    def serve(self, learners: Sequence[Learner]) -> list:
+        """Run the learners to their end, with one pass for the next request of each, and give what they return."""
+        results, answers = [None] * len(learners), dict.fromkeys(range(len(learners)))
+        steps: dict[int, list[Step]] = {index: [] for index in answers}
+        while True:
+            requests = {}
+            for index, answer in answers.items():
+                try:
+                    requests[index] = learners[index].send(answer)
+                except StopIteration as end:
+                    results[index] = end.value
+            if not requests:
+                return results
+            steps = {index: [*steps[index], *filter(None, [request.step])] for index, request in requests.items()}
+            if max(map(len, steps.values())) >= _STEPS_PER_UPDATE:
+                self._update(partial(_stepped, steps=steps))
+                steps = {index: [] for index in steps}
+            answers = self.summarize(partial(_measure, requests=requests, steps=steps), partial(_add, requests=requests))
+
+    def summarize(self, measure: Callable[[tuple], Any], add: Callable[[Any, Any], Any]) -> Any:
+        """One pass: measure every pair of a block and its states, and add up the results."""
+        summary = self._pairs().map(measure).treeReduce(add, self._depth)
         self._free_replaced()
         return summary
 
-    def update(self, step: Callable[[Block], Block]) -> None:
-        """Replace every block with ``step(block)``, as part of the next pass."""
-        self._replaced.append(self._blocks)
-        self._blocks = self._blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+    def _pairs(self) -> RDD:
+        return self._blocks.zip(self._states) if self._states else self._blocks.map(lambda block: (block, {}))
+
+    def _update(self, advance: Callable[[tuple], dict]) -> None:
+        """Replace the states as part of the next pass."""
+        states = _cached(self._pairs().map(advance))
+        self._replaced += filter(None, [self._states])
+        self._states = states
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
+            states.checkpoint()
 
     def _free_replaced(self) -> None:
         while self._replaced:
             self._replaced.pop().unpersist()
+
+
+def _cached(items: RDD) -> RDD:
+    """Items are stored one by one, which lets Spark zip two caches without repacking them in Python."""
+    return items._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _stepped(pair: tuple, steps: dict[int, list[Step]]) -> dict:
+    block, states = pair
+    return {index: reduce(lambda state, step: step(block, state), own, states.get(index)) for index, own in steps.items()}
+
+
+def _measure(pair: tuple, requests: dict[int, Request], steps: dict[int, list[Step]]) -> dict:
+    return {index: requests[index].measure(pair[0], state) for index, state in _stepped(pair, steps).items()}
+
+
+def _add(first: dict, second: dict, requests: dict[int, Request]) -> dict:
+    return {index: request.add(first[index], second[index]) for index, request in requests.items()}

@@ -17,147 +17,238 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import row_slices, to_matrix
-from touchline.models.base import Model, SetLearner, TrainingSets
-from touchline.models.binning import fit_bin_edges, to_bins
-from touchline.models.blocks import Blocks
+from touchline.models import cuts
+from touchline.models.base import Model, TrainingSets
+from touchline.models.binning import Bins, Block, Booster, add_cells, count_in_spans, histogram_cells
+from touchline.models.blocks import Learner, Request, Step
 from touchline.models.trees import LEAF, Trees
 
-# Histograms have the axes (sum, node, feature, bin), with these three sums.
-_ROWS, _GRADIENT, _HESSIAN = range(3)
-# Adding trees to the cached margins costs a rewrite of the cache, and not adding them costs every later pass.
-_TREES_PER_UPDATE = 3
+# Histograms have the axes (sum, node, feature, bin). The last sum, of the positive gradients, serves exact cuts.
+_ROWS, _GRADIENT, _HESSIAN, _RISE = range(4)
 _MIN_GAIN = 1e-9
-
-# Per row: the index of its training set, its bins, its target and its margin so far.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-# Gives the histograms of some leaves of a tree, by one pass over the rows.
-Measure = Callable[[Trees, np.ndarray], np.ndarray]
+# A watched booster sets aside the rows whose byte of hash is below this, which is about a tenth.
+_WATCHED_LOTS = 26
 
 
 def _probability(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def _pack(batch: pa.RecordBatch, held_out: tuple[int, ...], edges: list, priors: np.ndarray) -> Block:
-    points, folds, target = to_matrix(batch["features"]), batch["fold"].to_numpy(), batch["target"].to_numpy()
-    members = folds != np.array(held_out)[:, None]
-    owner, row = np.nonzero(members)
-    bins = np.concatenate([to_bins(points[rows], own) for rows, own in zip(members, edges, strict=True)])
-    return owner.astype(np.int16), bins, target[row].astype(np.int8), priors[owner]
+@dataclass(frozen=True)
+class _Rows:
+    """What tasks do with a block for some training sets. The state is a matrix of margins by set and row.
+
+    ``owners`` are the indices of the sets that still grow; tree ``t`` of a stage belongs to ``owners[t]``.
+    """
+
+    held_out: np.ndarray
+    owners: np.ndarray
+    coarse: np.ndarray
+    watched_lots: int
+
+    def trained_on(self, block: Block) -> np.ndarray:
+        """By growing set and row: whether the trees learn from the row."""
+        folds, _, lots, *_ = block
+        return (folds != self.held_out[self.owners, None]) & (lots >= self.watched_lots)
+
+    def advance(self, block: Block, margins: np.ndarray, trees: Trees) -> np.ndarray:
+        """The margins after one more stage."""
+        points, margins = block[3], margins.copy()
+        tree, row = np.divmod(np.arange(len(self.owners) * len(points)), len(points))
+        margins[self.owners] += trees.value[trees.descend(points, tree, row)].reshape(-1, len(points))
+        return margins
+
+    def losses(self, block: Block, margins: np.ndarray) -> np.ndarray:
+        """The summed loss and the number of rows, for the rows trained on and for those watched, by growing set."""
+        folds, target, *_ = block
+        loss = np.logaddexp(0, np.where(target == 1, -1, 1) * margins[self.owners])
+        trained, outside = self.trained_on(block), folds == self.held_out[self.owners, None]
+        parts = np.array([trained, ~trained & ~outside if self.watched_lots else outside])
+        return np.array([(parts * loss).sum(axis=-1), parts.sum(axis=-1)])
+
+    def histograms(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray, shape: tuple) -> np.ndarray:
+        """The histograms of some leaves."""
+        owner, row, slot, gradient, hessian = self._in_leaves(block, margins, trees, leaves)
+        width, sums = shape[2], np.zeros(shape).reshape(shape[0], -1)
+        for part in row_slices(len(row), width):
+            cells = histogram_cells(self.coarse, owner[part], block[4][row[part]], slot[part], shape[3]).ravel()
+            sums[_ROWS] += np.bincount(cells, None, sums.shape[1])
+            for total, amount in zip(sums[1:], (gradient[part], hessian[part], gradient[part].clip(0))):
+                total += np.bincount(cells, np.repeat(amount, width), len(total))
+        return sums.reshape(shape)
+
+    def cells(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray, spans: cuts.Spans) -> tuple:
+        """The cells of some spans in some leaves."""
+        _, row, slot, gradient, hessian = self._in_leaves(block, margins, trees, leaves)
+        return tuple(count_in_spans(spans, block[3], row, slot, _as_amounts([np.ones(len(row)), gradient, hessian])))
+
+    def _in_leaves(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray) -> tuple:
+        slots = np.full(len(trees.left), -1)
+        slots[leaves] = np.arange(len(leaves))
+        tree, row = np.nonzero(self.trained_on(block))
+        slot = slots[trees.descend(block[3], tree, row)]
+        owner, row, slot = self.owners[tree[slot >= 0]], row[slot >= 0], slot[slot >= 0]
+        probability = _probability(margins[owner, row])
+        return owner, row, slot, probability - block[1][row], probability * (1 - probability)
 
 
-def _advance(block: Block, stages: list[Trees]) -> Block:
-    owner, bins, target, margin = block
-    return owner, bins, target, margin + sum(stage.value[stage.descend(bins, owner)] for stage in stages)
+def _as_amounts(sums: np.ndarray) -> np.ndarray:
+    """Least squares on the gradient is Gini impurity on the soft label (1 + gradient) / 2."""
+    return np.array([(sums[_ROWS] + sums[_GRADIENT]) / 2, sums[_ROWS], sums[_GRADIENT], sums[_HESSIAN], sums[_ROWS]])
 
 
-def _histograms(block: Block, stages: list[Trees], trees: Trees, leaves: np.ndarray, bin_count: int) -> np.ndarray:
-    slots = np.full(len(trees.left), -1)
-    slots[leaves] = np.arange(len(leaves))
-    slot = slots[trees.descend(block[1], block[0])]
-    wanted = np.flatnonzero(slot >= 0)
-    _, bins, target, margin = _advance(tuple(column[wanted] for column in block), stages)
-    probability = _probability(margin)
-    gradient, hessian = probability - target, probability * (1 - probability)
+def _measure_both(block: Block, margins: np.ndarray, first: Callable, second: Callable) -> tuple:
+    return first(block, margins), second(block, margins)
 
-    width = bins.shape[1]
-    sums = np.zeros((3, len(leaves) * width * bin_count))
-    first_cell = slot[wanted] * (width * bin_count)
-    for part in row_slices(len(bins), width):
-        cells = (first_cell[part, None] + np.arange(width) * bin_count + bins[part]).ravel()
-        sums[_ROWS] += np.bincount(cells, None, sums.shape[1])
-        sums[_GRADIENT] += np.bincount(cells, np.repeat(gradient[part], width), sums.shape[1])
-        sums[_HESSIAN] += np.bincount(cells, np.repeat(hessian[part], width), sums.shape[1])
-    return sums.reshape(3, len(leaves), width, bin_count)
+
+def _add_both(first: tuple, second: tuple) -> tuple:
+    return first[0] + second[0], first[1] + second[1]
+
+
+def _start_at(block: Block, nothing: None, priors: np.ndarray) -> np.ndarray:
+    return np.repeat(priors[:, None], len(block[0]), axis=1)
 
 
 class _Stage:
-    """The trees of one boosting stage while they grow, one per training set, with what is known of each node."""
+    """The trees of one boosting stage while they grow, one per growing set, with what is known of each node."""
 
-    def __init__(self, set_count: int, measure: Measure):
-        self.roots = np.arange(set_count)
+    def __init__(self, rows: _Rows, bins: Bins, sum_count: int):
+        self.roots = np.arange(len(rows.owners))
         self.trees = Trees.of_leaves(self.roots)
-        self._measure = measure
-        histograms = measure(self.trees, self.roots)
+        self.sums = np.zeros((3, 0))
+        self._rows, self._bins, self._sum_count = rows, bins, sum_count
+        self._histograms: dict[int, np.ndarray] = {}
+
+    def measure_roots(self, step: Step) -> Learner:
+        """Bring the margins up to date and measure the roots. Returns the mean losses so far, trained and watched."""
+        both = partial(_measure_both, first=self._measure(self.roots), second=self._rows.losses)
+        histograms, (loss, count) = yield Request(both, _add_both, step)
         self._histograms = {root: histograms[:, root] for root in self.roots}
-        self.sums = histograms[:, :, 0].sum(axis=-1)
+        self.sums = histograms[:_RISE, :, 0].sum(axis=-1)
+        return loss / np.maximum(count, 1)
+
+    def measure_children(self, parents: np.ndarray) -> Learner:
+        """Find the histograms of the children of split nodes by one pass. Returns the children."""
+        left = self.trees.left[parents]
+        right_is_smaller = self.sums[_ROWS, left + 1] < self.sums[_ROWS, left]
+        smaller, larger = left + right_is_smaller, left + ~right_is_smaller
+        measured = yield Request(self._measure(smaller), np.add)
+        for index, parent in enumerate(parents):
+            self._histograms[smaller[index]] = measured[:, index]
+            self._histograms[larger[index]] = self._histograms.pop(parent) - measured[:, index]
+        return np.concatenate([smaller, larger])
 
     def histograms(self, nodes: np.ndarray) -> np.ndarray:
         """The histograms of nodes that have been measured."""
         return np.stack([self._histograms[node] for node in nodes], axis=1)
 
     def split_best(self, nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
-        """Split each node at its largest gain, and return the nodes for which that was worth it."""
+        """Split each node between the bins of its largest gain, and return the nodes for which that was worth it."""
         flat = gains.reshape(len(nodes), -1)
-        gain = flat.max(axis=1)
+        feature, last_bin = np.divmod(flat.argmax(axis=1), gains.shape[-1])
+        chosen = zip(nodes, feature, last_bin, strict=True)
+        left = np.column_stack([self._histograms[node][:_RISE, own, : end + 1].sum(axis=1) for node, own, end in chosen])
+        cut = self._bins.edges[self._owner_of(nodes), feature, last_bin]
+        return self._split(nodes, feature, cut, flat.max(axis=1), left)
+
+    def split_exactly(self, nodes: np.ndarray) -> Learner:
+        """Split each node at the value that lowers the gradient's squared error most. Returns those worth it."""
+        sums, owner = self.histograms(nodes), self._owner_of(nodes)
+
+        def promise(before: np.ndarray, inside: np.ndarray, whole: np.ndarray) -> np.ndarray:
+            """Part of a bin has at most all its positive or all its negative gradients, and each is below 1."""
+            corners = (
+                cuts.decrease_of((before[cuts.POSITIVE] + (rows + gradient) / 2, before[cuts.WEIGHT] + rows), whole)
+                for gradient in (sums[_RISE], sums[_GRADIENT] - sums[_RISE])
+                for rows in (np.maximum(abs(gradient), 1), inside[cuts.COUNT] - np.maximum(abs(sums[_GRADIENT] - gradient), 1))
+            )
+            return np.maximum.reduce(list(corners))
+
+        edges = self._bins.edges[owner]
+        search = cuts.search_bins(_as_amounts(sums), self._bins.lowest[owner], edges, edges, promise)
+        while search.unfinished:
+            spans = search.next_spans()
+            cells = yield Request(partial(self._rows.cells, trees=self.trees, leaves=nodes, spans=spans), add_cells)
+            search.note(*cuts.examine(cuts.Cells(*cells), spans))
+        best = search.cuts
+        gain = 2 * best.whole[cuts.COUNT] * best.decrease
+        return self._split(nodes, best.candidate, best.threshold, gain, best.left[1:-1])
+
+    def _split(
+        self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, left: np.ndarray
+    ) -> np.ndarray:
         worth = gain > _MIN_GAIN
-        feature, cut = np.divmod(flat.argmax(axis=1)[worth], gains.shape[-1])
-        self.trees.split(nodes[worth], feature, cut, gain[worth])
-        sides = []
-        for node in nodes[worth]:
-            left = self._histograms[node][:, self.trees.feature[node], : self.trees.cut[node] + 1].sum(axis=1)
-            sides += [left, self.sums[:, node] - left]
-        self.sums = np.column_stack([self.sums, *sides])
+        self.trees.split(nodes[worth], feature[worth], cut[worth], gain[worth])
+        sides = np.stack([left, self.sums[:, nodes] - left], axis=-1)[:, worth]
+        self.sums = np.hstack([self.sums, sides.reshape(3, -1)])
         return nodes[worth]
 
-    def measure_children(self, parents: np.ndarray) -> np.ndarray:
-        """Find the histograms of the children of split nodes by one pass, and return the children."""
-        left = self.trees.left[parents]
-        right_is_smaller = self.sums[_ROWS, left + 1] < self.sums[_ROWS, left]
-        smaller, larger = left + right_is_smaller, left + ~right_is_smaller
-        measured = self._measure(self.trees, smaller)
-        for index, parent in enumerate(parents):
-            self._histograms[smaller[index]] = measured[:, index]
-            self._histograms[larger[index]] = self._histograms.pop(parent) - measured[:, index]
-        return np.concatenate([smaller, larger])
+    def _owner_of(self, nodes: np.ndarray) -> np.ndarray:
+        return self._rows.owners[self.trees.root[nodes]]
+
+    def _measure(self, leaves: np.ndarray) -> Callable:
+        shape = (self._sum_count, len(leaves), *self._bins.edges.shape[1:])
+        return partial(self._rows.histograms, trees=self.trees, leaves=leaves, shape=shape)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Model):
-    """Scores with the probability of target 1."""
+    """Scores with the probability of target 1, from the first ``used`` of the ``stages`` that were grown.
 
-    edges: list[np.ndarray]
+    ``losses`` has the mean log loss after each stage, on the rows trained on and on the watched ones (0 if none).
+    """
+
+    width: int
     prior: float
     stages: list[Trees]
+    losses: np.ndarray
+    used: int
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
         def probability(features: pa.Array) -> pa.Array:
-            bins = to_bins(to_matrix(features), self.edges)
-            steps = (tree.value[tree.descend(bins)] for tree in self.stages)
-            return pa.array(_probability(sum(steps, np.full(len(bins), self.prior))))
+            points = to_matrix(features)
+            steps = (tree.value[tree.descend(points)] for tree in self.stages[: self.used])
+            return pa.array(_probability(sum(steps, np.full(len(points), self.prior))))
 
         return rows.withColumn("score", probability("features"))
 
     def split_counts(self) -> np.ndarray:
         """How often each feature is split on."""
-        used = np.concatenate([tree.feature[tree.left != LEAF] for tree in self.stages])
-        return np.bincount(used, minlength=len(self.edges))
+        used = np.concatenate([tree.feature[tree.left != LEAF] for tree in self.stages[: self.used]])
+        return np.bincount(used, minlength=self.width)
 
     def gain_shares(self) -> np.ndarray:
         """Each feature's share of the gain of all splits; all 0 if there are none."""
-        gains = sum(np.bincount(tree.feature, tree.gain, len(self.edges)) for tree in self.stages)
+        gains = sum(np.bincount(tree.feature, tree.gain, self.width) for tree in self.stages[: self.used])
         return gains / (gains.sum() or 1)
 
 
 @dataclass(frozen=True)
-class _Boosting(SetLearner):
-    """Starts from the log odds of the classes. Each leaf takes a Newton step, damped by ``leaf_penalty``."""
+class _Boosting(Booster):
+    """Each leaf takes a Newton step, damped by ``leaf_penalty``. It starts from the classes' log odds, or from 0.
+
+    With ``patience``, it watches the loss of rows that it does not learn from: a tenth of each training set, or with
+    ``watch_held_out`` the set's held-out fold. It ends after that many stages without a new lowest loss, and the model
+    uses the stages up to the lowest.
+    """
 
     trees: int = 100
     learning_rate: float = 0.1
     leaf_penalty: float = 0.0
     min_leaf_rows: int = 1
     min_leaf_hessian: float = 0.0
-    max_bins: int = 32
+    from_log_odds: bool = True
+    patience: int | None = None
+    watch_held_out: bool = False
 
     @abstractmethod
-    def grow(self, stage: _Stage) -> None:
+    def grow(self, stage: _Stage) -> Learner:
         """Split the stage's trees until they are finished."""
 
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        """How much a leaf with these sums lowers the loss, up to a constant factor."""
-        return sums[_GRADIENT] ** 2 / self._curvature(sums)
+    def sum_count(self) -> int:
+        """How many of the sums the histograms need."""
+        return _HESSIAN + 1
 
     def gains(self, stage: _Stage, nodes: np.ndarray) -> np.ndarray:
         """The gain of splitting each node on each feature after each bin; 0 where a side would be too small."""
@@ -167,38 +258,48 @@ class _Boosting(SetLearner):
         allowed = np.minimum(left[_ROWS], right[_ROWS]) >= self.min_leaf_rows
         if self.min_leaf_hessian:
             allowed &= np.minimum(left[_HESSIAN], right[_HESSIAN]) >= self.min_leaf_hessian
-        return np.where(allowed, self.merit(left) + self.merit(right) - self.merit(whole), 0)
+        return np.where(allowed, self._merit(left) + self._merit(right) - self._merit(whole), 0)
 
-    def learn(self, sets: TrainingSets) -> list[Model]:
-        edges = fit_bin_edges(sets, self.max_bins)
-        bin_count = 1 + max(len(feature_edges) for own in edges for feature_edges in own)
+    def passes(self, sets: TrainingSets, bins: Bins) -> Learner:
         shares = np.array([sets.positives(fold) / sets.size(fold) for fold in sets.held_out])
-        priors = np.log(shares / (1 - shares))
-        finished: list[Trees] = []
-        pending: list[Trees] = []
-
-        rows = sets.rows.repartition(sets.tasks(visits=len(sets.held_out)))
-        with Blocks(rows, partial(_pack, held_out=sets.held_out, edges=edges, priors=priors)) as blocks:
-
-            def measure(trees: Trees, leaves: np.ndarray) -> np.ndarray:
-                work = partial(_histograms, stages=pending, trees=trees, leaves=leaves, bin_count=bin_count)
-                return blocks.summarize(work, np.add)
-
-            for _ in range(self.trees):
-                if len(pending) == _TREES_PER_UPDATE:
-                    blocks.update(partial(_advance, stages=pending))
-                    pending = []
-                stage = _Stage(len(priors), measure)
-                self.grow(stage)
-                stage.trees.value = -self.learning_rate * stage.sums[_GRADIENT] / self._curvature(stage.sums)
-                finished.append(stage.trees)
-                pending.append(stage.trees)
+        priors = np.log(shares / (1 - shares)) * self.from_log_odds
+        watches = self.patience is not None and self.patience < self.trees
+        set_aside = _WATCHED_LOTS if watches and not self.watch_held_out else 0
+        stages: list[list[Trees]] = [[] for _ in priors]
+        losses: list[list[np.ndarray]] = [[] for _ in priors]
+
+        def used(owner: int) -> int:
+            return int(np.argmin(np.array(losses[owner])[:, 1])) + 1 if watches else len(stages[owner])
+
+        def is_finished(owner: int) -> bool:
+            grown = len(stages[owner])
+            return grown == self.trees or (watches and grown > 0 and grown - used(owner) >= self.patience)
+
+        owners, step = np.arange(len(priors)), partial(_start_at, priors=priors)
+        while len(owners):
+            rows = _Rows(np.array(sets.held_out), owners, bins.coarse, set_aside)
+            stage = _Stage(rows, bins, self.sum_count())
+            so_far = yield from stage.measure_roots(step)
+            for owner, loss in zip(owners, so_far.T, strict=True):
+                losses[owner] += [loss] * (len(stages[owner]) - len(losses[owner]))
+            if any(map(is_finished, owners)):
+                owners, step = np.array([owner for owner in owners if not is_finished(owner)]), None
+                continue
+            yield from self.grow(stage)
+            stage.trees.value = -self.learning_rate * stage.sums[_GRADIENT] / self._curvature(stage.sums)
+            for root, owner in enumerate(owners):
+                stages[owner].append(stage.trees.only(root))
+            step = partial(rows.advance, trees=stage.trees)
 
         return [
-            BoostedTrees(edges[index], float(prior), [trees.only(index) for trees in finished])
-            for index, prior in enumerate(priors)
+            BoostedTrees(sets.width, float(prior), stages[owner], np.array(losses[owner]), used(owner))
+            for owner, prior in enumerate(priors)
         ]
 
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        """How much a leaf with these sums lowers the loss, up to a constant factor."""
+        return sums[_GRADIENT] ** 2 / self._curvature(sums)
+
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums[_HESSIAN] + self.leaf_penalty, 1e-12)
 
@@ -209,23 +310,34 @@ class _LevelwiseBoosting(_Boosting):
 
     max_depth: int = 6
 
-    def grow(self, stage: _Stage) -> None:
-        parents = stage.split_best(stage.roots, self.gains(stage, stage.roots))
+    def split(self, stage: _Stage, level: np.ndarray) -> Learner:
+        """Split the nodes of a level. Returns those that were split."""
+        yield from ()
+        return stage.split_best(level, self.gains(stage, level))
+
+    def grow(self, stage: _Stage) -> Learner:
+        parents = yield from self.split(stage, stage.roots)
         for _ in range(self.max_depth - 1):
             if not len(parents):
                 return
-            level = stage.measure_children(parents)
-            parents = stage.split_best(level, self.gains(stage, level))
+            level = yield from stage.measure_children(parents)
+            parents = yield from self.split(stage, level)
 
 
 @dataclass(frozen=True)
 class GradientBoosting(_LevelwiseBoosting):
-    """Shallow regression trees fitted to the gradient by least squares (Friedman, 2001)."""
+    """Shallow regression trees fitted to the gradient by least squares (Friedman, 2001).
+
+    Its cuts are exact: the bins only steer the search, and those that may hide a better cut are measured again.
+    """
 
     max_depth: int = 3
 
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[_GRADIENT] ** 2 / np.maximum(sums[_ROWS], 1)
+    def sum_count(self) -> int:
+        return _RISE + 1
+
+    def split(self, stage: _Stage, level: np.ndarray) -> Learner:
+        return stage.split_exactly(level)
 
 
 @dataclass(frozen=True)
@@ -241,10 +353,11 @@ class DepthwiseBoosting(_LevelwiseBoosting):
 class SymmetricBoosting(_LevelwiseBoosting):
     """Second-order boosting in which all nodes of a level share the split with the largest total gain.
 
-    Every level costs a pass over the rows, so the default is 100 trees at a rate of 0.1 and not many more
-    trees at a smaller rate.
+    It runs for 1,000 stages, or until 20 in a row have not lowered the loss of the watched rows.
     """
 
+    trees: int = 1_000
+    patience: int | None = 20
     leaf_penalty: float = 3.0
     min_leaf_rows: int = 0
 
@@ -269,7 +382,7 @@ class LeafwiseBoosting(_Boosting):
     min_leaf_rows: int = 20
     min_leaf_hessian: float = 1e-3
 
-    def grow(self, stage: _Stage) -> None:
+    def grow(self, stage: _Stage) -> Learner:
         measured, explored = stage.roots, set()
         while True:
             stage.split_best(measured, self.gains(stage, measured))
@@ -283,7 +396,7 @@ class LeafwiseBoosting(_Boosting):
             if not unexplored:
                 break
             explored.update(unexplored)
-            measured = stage.measure_children(np.array(unexplored))
+            measured = yield from stage.measure_children(np.array(unexplored))
 
         undone = np.ones(len(stage.trees.left), bool)
         undone[[node for splits in running for node in splits]] = False

@@ -1,5 +1,6 @@
 """Classifiers that Spark ML solves: logistic regression, a kernel SVM, and any estimator of the caller's."""
 
+import logging
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,6 +16,8 @@ from touchline.functions.arrays import squared_distances, to_matrix, to_vectors
 from touchline.models.base import Model, SetLearner, TrainingSets
 from touchline.runtime import DEFAULT_SEED, in_parallel
 
+log = logging.getLogger(__name__)
+
 # Every Spark ML fit caches its own copy of the training rows.
 _FITS_AT_ONCE = 3
 
@@ -88,12 +91,14 @@ class KernelSvm(SetLearner):
     """A soft-margin SVM with a Gaussian kernel, whose gamma is 1 / (features * variance of all cells).
 
     The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, "Using the Nystroem
-    Method to Speed Up Kernel Machines", 2001). That leaves a linear SVM, which is fitted on every row.
+    Method to Speed Up Kernel Machines", 2001). That leaves a linear SVM, which is fitted on every row until
+    its objective changes by less than ``tolerance``. If ``max_iterations`` come first, a warning says so.
     """
 
     c: float = 1.0
     landmarks: int = 256
-    max_iterations: int = 100
+    tolerance: float = 1e-4
+    max_iterations: int = 10_000
     seed: int = DEFAULT_SEED
     score_range: ClassVar[tuple[float, float]] = (-1.0, 1.0)
 
@@ -116,9 +121,14 @@ class KernelSvm(SetLearner):
             return to_vectors(_gaussian_kernel(to_matrix(features), landmarks, gamma) @ inverse_root)
 
         solver = LinearSVC(
-            regParam=1 / (self.c * sets.size(fold)), standardization=False, maxIter=self.max_iterations
+            regParam=1 / (self.c * sets.size(fold)),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
         fitted = _fit(solver, sets, fold, embed("features"))
+        if fitted.summary().totalIterations >= self.max_iterations:
+            log.warning("The SVM missed its tolerance of %g in %d iterations.", self.tolerance, self.max_iterations)
         return KernelSvmModel(gamma, landmarks, inverse_root @ fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -1,4 +1,4 @@
-"""Binary trees over binned features, as flat arrays that travel to tasks cheaply."""
+"""Binary trees as flat arrays that travel to tasks cheaply."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
@@ -12,7 +12,7 @@ LEAF = -1
 class Trees:
     """Several trees, with one entry per node in every array. The first nodes are the roots.
 
-    A row goes to node ``left`` if its bin of ``feature`` is at most ``cut``, and else to node ``left + 1``.
+    A row goes to node ``left`` if its value of ``feature`` is at most ``cut``, and else to node ``left + 1``.
     ``gain`` is what the node's split improved, and ``value`` is what the node predicts as a leaf.
     """
 
@@ -27,8 +27,8 @@ class Trees:
     def of_leaves(cls, root: np.ndarray) -> "Trees":
         """Nodes without splits, each belonging to the given root."""
         count = len(root)
-        feature, cut, left = np.zeros(count, np.int32), np.zeros(count, np.int16), np.full(count, LEAF, np.int32)
-        return cls(root.astype(np.int32), feature, cut, left, np.zeros(count), np.zeros(count))
+        feature, left = np.zeros(count, np.int32), np.full(count, LEAF, np.int32)
+        return cls(root.astype(np.int32), feature, np.zeros(count), left, np.zeros(count), np.zeros(count))
 
     @classmethod
     def concatenate(cls, parts: Sequence["Trees"]) -> "Trees":
@@ -50,12 +50,14 @@ class Trees:
         tree.root[:] = 0
         return tree
 
-    def descend(self, bins: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
-        """The leaf that each row reaches from its ``start`` node."""
-        node = np.full(len(bins), start, np.intp)
-        rows = np.flatnonzero(self.left[node] != LEAF)
-        while len(rows):
-            at = node[rows]
-            node[rows] = at = self.left[at] + (bins[rows, self.feature[at]] > self.cut[at])
-            rows = rows[self.left[at] != LEAF]
+    def descend(self, points: np.ndarray, start: np.ndarray | int = 0, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each point reaches from its ``start`` node. ``rows`` picks the points, and may repeat them."""
+        rows = np.arange(len(points)) if rows is None else rows
+        values, first_value = points.ravel(), rows * points.shape[1]
+        node = np.full(len(rows), start, np.intp)
+        moving = np.flatnonzero(self.left[node] != LEAF)
+        while len(moving):
+            at = node[moving]
+            node[moving] = at = self.left[at] + (values[first_value[moving] + self.feature[at]] > self.cut[at])
+            moving = moving[self.left[at] != LEAF]
         return node
