@@ -1,10 +1,12 @@
+import threading
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from touchline.runtime import local_frame
-from touchline.sources.store import Store
+from touchline.runtime import in_parallel, local_frame
+from touchline.sources.store import Store, VersionTakenError
 
 SCHEMA = "key bigint, value string"
 
@@ -16,7 +18,7 @@ def table(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path), compact_after=2)
+    return Store(spark, str(tmp_path / "a store"), compact_after=2)
 
 
 def test_an_unwritten_store_says_so(store):
@@ -52,3 +54,32 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(store, ta
         expected = [row for row in expected if row[0] != change[0]] + [change]
         assert_same_rows(store.upserted("rows", ["key"]), expected)
     assert not any("/00000000-" in path for path in store.upserted("rows", ["key"]).inputFiles())
+    assert [path.split("/")[-2][:8] for path in store.superseded("rows")] == ["00000000", "00000001", "00000002"]
+
+
+def test_only_one_of_two_writers_commits_a_version(spark, store, table, monkeypatch):
+    publish, both_have_written = Store._publish, threading.Barrier(2, timeout=120)
+    monkeypatch.setattr(Store, "_publish", lambda *arguments: (both_have_written.wait(), publish(*arguments)))
+
+    def commit(writer: str) -> str | None:
+        try:
+            store.commit({"rows": table((1, writer))}, version=0)
+        except VersionTakenError:
+            return None
+        return writer
+
+    (winner,) = filter(None, in_parallel(spark, commit, ["first", "second"]))
+    assert_same_rows(store.appended("rows"), [(1, winner)])
+
+
+def test_a_compaction_computes_its_changes_once(spark, store, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    for key in range(4):
+        store.upsert("rows", table((key, "a")).mapInArrow(counted, SCHEMA), ["key"])
+    assert computed.value == 4 and store.superseded("rows")

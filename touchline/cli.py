@@ -52,9 +52,9 @@ def _query(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None
     query = named_queries().get(options.name)
     if query is None:
         parser.error(f"there is no query named {options.name}; see 'touchline list'")
-    extras = {"folder": options.folder} if options.folder else {}
-    if extras and "folder" not in inspect.signature(query).parameters:
-        parser.error(f"{options.name} keeps no tables, so it takes no --folder")
+    extras = {name: getattr(options, name) for name in ("folder", "files") if getattr(options, name)}
+    for name in extras.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{options.name} takes no --{name}")
     result = query(_session(options), options.data, **extras)
     if options.output:
         result.write.parquet(options.output)
@@ -64,7 +64,8 @@ def _query(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None
 
 def _load(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     store = load_export(read_lines(_session(options), options.files), _EXPORTS[options.export], options.folder)
-    for table in ("files", "accepted", "quarantine"):
+    print(f"files: {store.appended('ledger').select('file_name').distinct().count()}")
+    for table in ("accepted", "quarantine"):
         print(f"{table}: {store.appended(table).count()}")
 
 
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--folder", help="where a query that keeps tables keeps them, so that a rerun finds them")
+    query.add_argument("--files", help=f"for a query that loads an export: {_LOCATION}")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     query.set_defaults(run=_query)
 

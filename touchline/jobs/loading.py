@@ -9,33 +9,21 @@ from pyspark.sql import functions as F
 from touchline.functions.values import is_missing
 from touchline.schema import HIGHEST_POINTS, LOWEST_POINTS, RATING_IDS
 from touchline.sources.exports import Export
+from touchline.sources.ledger import ledger_entries, unrecorded_lines
 from touchline.sources.store import Store
 
 
-def undelivered_lines(lines: DataFrame, store: Store, ledger: str) -> DataFrame:
-    """The lines of those files that the store's ``ledger`` table does not name yet."""
-    if not store.holds():
-        return lines
-    return lines.join(store.appended(ledger, "file_name string"), "file_name", "left_anti")
-
-
-def file_names(lines: DataFrame) -> DataFrame:
-    """The ledger entries for some lines."""
-    return lines.select("file_name").distinct()
-
-
 def load_export(lines: DataFrame, export: Export, folder: str) -> Store:
-    """Append the files that are not loaded yet to the tables ``accepted`` and ``quarantine``.
+    """Append the lines that are not loaded yet to the tables ``accepted`` and ``quarantine``.
 
-    A file is delivered whole and once. The names of loaded files are committed together with their rows, so a
-    rerun adds no second copy.
+    The ``ledger`` of loaded lines is committed together with their rows, so a rerun adds no second copy.
     """
     store = Store(lines.sparkSession, folder)
-    fresh = undelivered_lines(lines, store, "files")
+    fresh = unrecorded_lines(lines, store, "ledger")
     if store.holds() and fresh.isEmpty():
         return store
     return store.commit(
-        {"accepted": export.read(fresh), "quarantine": export.read_rejects(fresh), "files": file_names(fresh)}
+        {"accepted": export.read(fresh), "quarantine": export.read_rejects(fresh), "ledger": ledger_entries(fresh)}
     )
 
 

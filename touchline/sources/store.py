@@ -1,14 +1,16 @@
 """Parquet outputs that appear whole or not at all.
 
-A job writes its tables into a new folder and then creates one empty marker file. Readers follow the markers,
-so a stopped job leaves the previous state readable, and nothing is ever overwritten or removed::
+A job writes its tables into a new folder and then renames a marker into place. Readers follow the markers, so a
+stopped job leaves the previous state readable. A marker is named by its version alone, so of two writers only one can
+commit it. Nothing is ever overwritten or removed::
 
     ROOT/00000000-<id>-full/TABLE/part-*.parquet
     ROOT/00000001-<id>-changes/TABLE/part-*.parquet
-    ROOT/_commits/00000000-<id>-full
-    ROOT/_commits/00000001-<id>-changes
+    ROOT/_commits/00000000/00000000-<id>-full
+    ROOT/_commits/00000001/00000001-<id>-changes
 """
 
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,14 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.joins import join_null_safe
-from touchline.runtime import in_parallel
+from touchline.runtime import in_parallel, materialize
 
 _FULL, _CHANGES = "full", "changes"
+# Up to this many versions are looked up by name; for more, listing them all is cheaper.
+_NAMED_FOLDERS = 64
+
+
+class VersionTakenError(RuntimeError):
+    """Another writer has committed this version first. What this one wrote is not visible."""
 
 
 @dataclass(frozen=True)
 class Store:
-    """Numbered versions of a few tables that change together, for one writer at a time.
+    """Numbered versions of a few tables that change together.
 
     After ``compact_after`` upserts the whole table is written out again, which bounds the work of a reader.
     """
@@ -67,7 +75,8 @@ class Store:
         chain = self._since_full()
         kind = _CHANGES if 0 < len(chain) <= self.compact_after else _FULL
         if chain and kind == _FULL:
-            changes = _replace(self.upserted(name, keys), changes, keys)
+            # The changes are read twice, and a stateful micro-batch must be computed only once.
+            changes = _replace(self.upserted(name, keys), materialize(changes), keys)
         return self._write({name: changes, **(along_with or {})}, version, kind)
 
     def latest(self, name: str) -> DataFrame:
@@ -79,13 +88,22 @@ class Store:
         self, name: str, schema: StructType | str | None = None, versions: Collection[int] | None = None
     ) -> DataFrame:
         """A table that versions add rows to, or what some ``versions`` added. With a ``schema`` it may be empty."""
-        folders = [folder for folder in self._folders() if versions is None or _version_of(folder) in versions]
-        paths = [f"{self.root}/{folder}/{name}" for folder in folders]
+        paths = self.paths(name, versions)
         if schema is None:
             self._require_version()
             return self.spark.read.parquet(*paths)
-        files = self._file_system()
-        return self.spark.read.schema(schema).parquet(*(p for p in paths if files.exists(self._path(p))))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def paths(self, name: str, versions: Collection[int] | None = None) -> list[str]:
+        """The folders of a table in all finished versions that have it, or in some of them."""
+        folders = [folder for folder in self._folders() if versions is None or _version_of(folder) in versions]
+        pattern = "{" + ",".join(folders) + "}" if 0 < len(folders) <= _NAMED_FOLDERS else "*"
+        present = {path.split("/")[-2] for path in self._matching(f"{pattern}/{name}")}
+        return [f"{self.root}/{folder}/{name}" for folder in folders if folder in present]
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table that ``latest`` and ``upserted`` no longer read, for an expiry job to remove."""
+        return self.paths(name, self.versions() - set(map(_version_of, self._since_full())))
 
     def upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
         """A table with all its upserts applied."""
@@ -110,14 +128,22 @@ class Store:
         return self
 
     def _publish(self, folder: str) -> None:
-        self._file_system().create(self._path(f"{self.root}/_commits/{folder}"), False).close()
+        """A folder that is renamed onto an existing one is refused or lands inside it, where no reader looks."""
+        files, marker = self._file_system(), f"{self.root}/_commits/{_version_of(folder):08d}"
+        draft = f"{self.root}/_commits/_draft-{folder}"
+        files.create(self._path(f"{draft}/{folder}"), False).close()
+        files.rename(self._path(draft), self._path(marker))
+        if not files.exists(self._path(f"{marker}/{folder}")):
+            raise VersionTakenError(f"Version {_version_of(folder)} of {self.root} has another writer.")
 
     def _folders(self) -> list[str]:
-        markers = self._path(f"{self.root}/_commits")
-        files = self._file_system()
-        if not files.exists(markers):
-            return []
-        return sorted(marker.getPath().getName() for marker in files.listStatus(markers))
+        return sorted(path.split("/")[-1] for path in self._matching("_commits/[0-9]*/[0-9]*"))
+
+    def _matching(self, pattern: str) -> list[str]:
+        """The paths below the root that match a pattern, by one request to the file system."""
+        root = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.root)
+        found = self._file_system().globStatus(self._path(f"{root}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
 
     def _since_full(self) -> list[str]:
         folders = self._folders()
