@@ -1,10 +1,11 @@
 import math
+import random
 from collections import Counter
 
 import pytest
 
 from tests.support import assert_same_rows
-from touchline.operators.sampling import exact_split, holdout_rows, stable_split, stratified_folds
+from touchline.operators.sampling import exact_split, grouped_folds, holdout_rows, stable_split, stratified_folds
 from touchline.plans import splits
 from touchline.runtime import local_frame
 
@@ -58,3 +59,22 @@ def test_senseless_settings_are_refused(spark):
         stable_split(spark.range(3), ["id"], test_share=20)
     with pytest.raises(ValueError, match="folds"):
         folds_of(spark, "ab", folds=1)
+
+
+@pytest.mark.parametrize("groups", [0, 7, 10, 437])
+def test_groups_stay_together_in_balanced_folds(spark, groups):
+    dice = random.Random(groups)
+    rows = [(group, int(dice.random() < group % 4 / 4)) for group in range(groups) for _ in range(dice.randint(1, 6))]
+    folded = grouped_folds(local_frame(spark, rows, "player bigint, target int").repartition(3), "player").collect()
+    assert Counter(row[:2] for row in folded) == Counter(rows)
+    assert len({(row.player, row.fold) for row in folded}) == groups
+    assert len({row.fold for row in folded}) == min(groups, 10)
+    for target in (0, 1):
+        sizes = Counter(row.fold for row in folded if row.target == target)
+        assert all(abs(sizes[fold] - sizes.total() / 10) <= 2 * 6 for fold in range(10))
+
+
+def test_no_player_lies_in_two_folds(spark, odd_dir):
+    profiles = splits.player_grouped_folds(spark, odd_dir).toPandas()
+    assert list(profiles.columns) == ["player_id", "position_id", "potential_label", "fold"]
+    assert profiles.player_id.duplicated().any() and profiles.groupby("player_id").fold.nunique().max() == 1

@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.values import doubles
 from touchline.operators.encoding import as_features
-from touchline.operators.pivot import means_by_code
+from touchline.operators.pivot import gather, means_by_code
 from touchline.operators.sampling import exact_split, stratified_folds
 from touchline.operators.scaling import Scaler
-from touchline.profiles import attribute_columns, player_totals, wide_profiles, with_target
+from touchline.profiles import attribute_columns, attribute_means, player_totals, wide_profiles, with_target
 from touchline.runtime import DEFAULT_SEED, materialize
 from touchline.schema import PLAYER_KEY, PROFILE_KEY
 
@@ -35,11 +36,20 @@ def feature_vectors(wide: DataFrame, keep: Sequence[str], scaler: Scaler) -> Dat
 
 def labelled_examples(ratings: DataFrame, verdicts: DataFrame) -> Examples:
     """Build the profiles, fit the scaling on all of them, and apply it."""
-    wide = materialize(wide_profiles(ratings, verdicts))
+    wide = wide_profiles(ratings, verdicts)
     scaler = Scaler.fit(wide, attribute_columns(wide))
     return Examples(feature_vectors(with_target(wide), [*PROFILE_KEY, "target"], scaler), scaler)
 
 
+def examples_in_points(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Like ``labelled_examples``, but with means in place of scores. A missing one is the mean over the profiles."""
+    wide = wide_profiles(ratings, verdicts)
+    scaler = Scaler.fit(wide, attribute_columns(wide))
+    filled = with_target(wide.fillna({name: centre for name, (centre, _) in scaler.scaling.items()}))
+    names = ["position_id", *scaler.columns]
+    return filled.select(*PROFILE_KEY, "target", as_features(doubles(names), names))
+
+
 def new_player_features(ratings: DataFrame, scaler: Scaler) -> DataFrame:
     """Features per player and position from ratings that need no verdict, in a batch or a stream.
 
@@ -56,6 +66,12 @@ def with_folds(profiles: DataFrame) -> DataFrame:
     return stratified_folds(profiles, PROFILE_KEY, "potential_label")
 
 
+def means_with_folds(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each profile's ``mean_value`` per ``attribute_id`` in long form, with the profile's ``fold``."""
+    profiles = materialize(gather(attribute_means(ratings, verdicts), PROFILE_KEY, "attribute_id", "mean_value"))
+    return with_folds(profiles).select(*PROFILE_KEY, "fold", F.explode("cells").alias("attribute_id", "mean_value"))
+
+
 def with_split(profiles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each profile's side of a random ``split`` into exactly 80% training and 20% test rows."""
-    return exact_split(profiles, PROFILE_KEY, seed=seed)
+    return exact_split(materialize(profiles), PROFILE_KEY, seed=seed)

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.jobs.loading import file_names, undelivered_lines
+from touchline.functions.means import TOTALS, mean_of_totals
 from touchline.operators.joins import join_null_safe, rows_matching
-from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, mean_value, total_points
+from touchline.profiles import MEANS_KEY, attribute_totals, labelled_points, total_points
 from touchline.runtime import materialize, materialize_columns
 from touchline.schema import RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.exports import ACCEPTED, RATING_EXPORT, VERDICT_EXPORT
+from touchline.sources.ledger import ledger_entries, unrecorded_lines
 from touchline.sources.store import Store
 
 
@@ -39,9 +40,9 @@ class MeansTable:
         return self
 
     def merge(self, rating_lines: DataFrame, verdict_lines: DataFrame) -> "MeansTable":
-        """Add the files that have not been merged before."""
-        rating_lines = undelivered_lines(rating_lines, self.store, "rating_files")
-        verdict_lines = undelivered_lines(verdict_lines, self.store, "verdict_files")
+        """Add the lines that have not been merged before."""
+        rating_lines = unrecorded_lines(rating_lines, self.store, "rating_ledger")
+        verdict_lines = unrecorded_lines(verdict_lines, self.store, "verdict_ledger")
         if rating_lines.isEmpty() and verdict_lines.isEmpty():
             return self
         new_ratings = materialize_columns(RATING_EXPORT.read(rating_lines).select(*RATINGS.names))
@@ -49,19 +50,18 @@ class MeansTable:
         added = materialize(total_points(self._new_points(new_ratings, new_verdicts)))
 
         stored = rows_matching(self.store.upserted("means", MEANS_KEY), added, ["player_id"])
-        before = stored.select(*MEANS_KEY, F.struct("value_count", "value_sum").alias("before"))
+        before = stored.select(*MEANS_KEY, F.struct(*TOTALS).alias("before"))
         changed = added.join(before, list(MEANS_KEY), "left").select(
             *MEANS_KEY,
-            (F.col("value_count") + F.zeroifnull("before.value_count")).alias("value_count"),
-            (F.col("value_sum") + F.zeroifnull("before.value_sum")).alias("value_sum"),
+            *((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in TOTALS),
             F.when(F.col("before").isNull(), "inserted").otherwise("updated").alias("outcome"),
             F.lit(self.store.last_version() + 1).alias("version"),
         )
         delivered = {
-            "ratings": new_ratings,
-            "verdicts": new_verdicts,
-            "rating_files": file_names(rating_lines),
-            "verdict_files": file_names(verdict_lines),
+            "ratings": new_ratings.sortWithinPartitions(*VERDICT_KEY),
+            "verdicts": new_verdicts.sortWithinPartitions(*VERDICT_KEY),
+            "rating_ledger": ledger_entries(rating_lines),
+            "verdict_ledger": ledger_entries(verdict_lines),
         }
         self.store.upsert("means", changed, MEANS_KEY, along_with=delivered)
         return self
@@ -70,11 +70,11 @@ class MeansTable:
         """The means, with the ``outcome`` of the last merge for each: inserted, updated or unchanged."""
         outcome = F.when(F.col("version") == self.store.last_version(), F.col("outcome")).otherwise("unchanged")
         return self.store.upserted("means", MEANS_KEY).select(
-            *MEANS_KEY, "value_count", mean_value(), outcome.alias("outcome")
+            *MEANS_KEY, "value_count", mean_of_totals(), outcome.alias("outcome")
         )
 
     def _new_points(self, new_ratings: DataFrame, new_verdicts: DataFrame) -> DataFrame:
-        """The pairs in which the rating or the verdict is new. Old rows without a new partner are not shuffled."""
+        """The pairs in which the rating or the verdict is new. Old rows are read only near the new reports' ids."""
         old_ratings = self.ratings.unionByName(self.store.appended("ratings", RATINGS))
         old_verdicts = self.verdicts.unionByName(self.store.appended("verdicts", VERDICTS))
         their_verdicts = rows_matching(old_verdicts, new_ratings, VERDICT_KEY).unionByName(new_verdicts)

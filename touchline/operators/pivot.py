@@ -6,23 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import doubles, is_missing, quoted
+from touchline.runtime import collect_bounded, materialize
 
 # Codes become columns, and Spark's own pivot stops at the same number.
 MAX_COLUMNS = 10_000
 
 
-def few_codes(df: DataFrame, column: str, limit: int) -> list | None:
-    """The distinct non-missing values of a column in their natural order; None if there are more than ``limit``."""
-    rows = df.where(~is_missing(df, column)).select(column).distinct().take(limit + 1)
-    return sorted(row[0] for row in rows) if len(rows) <= limit else None
-
-
 def distinct_codes(df: DataFrame, column: str) -> list:
-    """The values that a column would be pivoted on, in their natural order."""
-    codes = few_codes(df, column, MAX_COLUMNS)
-    if codes is None:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS:,} distinct values, too many to become columns.")
-    return codes
+    """The non-missing values that a column would be pivoted on, in their natural order."""
+    codes = df.where(~is_missing(df, column)).select(column).distinct()
+    return sorted(row[0] for row in collect_bounded(codes, MAX_COLUMNS, f"values of {column} to become columns"))
 
 
 def pivot_mean(
@@ -37,6 +30,20 @@ def pivot_mean(
     return complete.groupBy(*keys).pivot(column, codes).agg(F.avg(value))
 
 
+def gather(cells: DataFrame, keys: Sequence[str], column: str, value: str) -> DataFrame:
+    """One row per key, with a map ``cells`` from its codes to their values. A key must have each code only once."""
+    return cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells"))
+
+
+def spread(cells: DataFrame, keys: Sequence[str], column: str, value: str, codes: Sequence[int] | None) -> DataFrame:
+    """Like ``gather``, with a column per integer code. Without ``codes`` they are found in the gathered rows."""
+    gathered = gather(cells, keys, column, value)
+    if codes is None:
+        gathered = materialize(gathered)
+        codes = distinct_codes(gathered.select(F.explode(F.map_keys("cells")).alias(column)), column)
+    return gathered.selectExpr(*map(quoted, keys), *(f"cells[{code}L] AS `{code}`" for code in codes))
+
+
 def totals_by_code(column: str, value: str, codes: Sequence[int]) -> list[Column]:
     """Aggregates ``sums`` and ``counts``: arrays with one slot per integer code, for non-null values.
 
@@ -47,10 +54,9 @@ def totals_by_code(column: str, value: str, codes: Sequence[int]) -> list[Column
     return _totals(sums, [f"count_if({column} = {code}L)" for code in codes])
 
 
-def added_totals(codes: Sequence[int], weight: str = "1") -> list[Column]:
-    """Aggregates that add up rows of ``totals_by_code`` slot by slot, each row ``weight`` times."""
-    sums = [f"sum(sums[{slot}] * {weight})" for slot in range(len(codes))]
-    return _totals(sums, [f"sum(counts[{slot}] * {weight})" for slot in range(len(codes))])
+def added_totals(codes: Sequence[int]) -> list[Column]:
+    """Aggregates that add up rows of ``totals_by_code`` slot by slot."""
+    return _totals(*([f"sum({name}[{slot}])" for slot in range(len(codes))] for name in ("sums", "counts")))
 
 
 def _totals(sums: Sequence[str], counts: Sequence[str]) -> list[Column]:
@@ -75,9 +81,3 @@ def stack(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str,
         .where(F.col(value).isNotNull())
         .select(*keys, F.get(names, F.col("_slot")).alias(name), value)
     )
-
-
-def filled_counts(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
-    """The number of rows, and the number of values in each of ``columns`` that has any, in the order given."""
-    rows, *counts = df.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
-    return rows, {name: count for name, count in zip(columns, counts, strict=True) if count}

@@ -10,14 +10,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordering import number_rows
-from touchline.runtime import DEFAULT_SEED, collect_bounded
+from touchline.operators.ordering import number_rows, number_within
+from touchline.runtime import DEFAULT_SEED, collect_bounded, local_frame, materialize
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 FOLDS = 10
 _MAX_CLASSES = 100
 _MAX_FOLDS = 1_000
+# Enough for groups of up to 1,400 rows in every mix of the classes.
+_MAX_KINDS = 1_000_000
 
 
 def _lot(keys: Sequence[str], seed: int) -> Column:
@@ -37,10 +39,17 @@ def _as_fraction(test_share: float) -> Fraction:
 def exact_split(
     df: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``split``: ``test`` for a random ``test_share`` of the rows, rounded up, and ``train`` for the rest."""
-    share = _as_fraction(test_share)
-    drawn = number_rows(df, [_lot(keys, seed), *keys], "_draw")
-    return _with_split(drawn, F.col("_draw") <= math.ceil(drawn.count() * share)).drop("_draw")
+    """Add ``split``: ``test`` for a random ``test_share`` of the rows, rounded up, and ``train`` for the rest.
+
+    Only the keys, which must be unique, are sorted to find the last test row. ``df`` is read again and not shuffled.
+    """
+    share, draw = _as_fraction(test_share), F.struct(_lot(keys, seed).alias("_lot"), *keys)
+    drawn = number_rows(df.select(draw.alias("draw")).select("draw.*"), ["_lot", *keys], "_place")
+    last = drawn.where(F.col("_place") == math.ceil(drawn.count() * share)).drop("_place").collect()
+    if not last:
+        return _with_split(df, F.lit(False))
+    cut = (F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(last[0], drawn.schema))
+    return _with_split(df, draw <= F.struct(*cut))
 
 
 def stable_split(
@@ -85,6 +94,33 @@ def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int
     return numbered.withColumn("fold", F.expr(f"CASE {branches} ELSE 0 END" if branches else "0")).drop("_number")
 
 
+def grouped_folds(df: DataFrame, group: str, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold`` so that rows with one non-null ``group`` share it, and the folds keep the shares of ``target``.
+
+    Groups with the same numbers of rows and of positives are of one kind, and are dealt out in turn. The few of each
+    kind that are left over go out in rounds of one per fold, largest first, and within a round the most positives to
+    the fold that has the fewest. So two folds differ in rows, and in positives, by no more than the largest group.
+    """
+    df, kind = materialize(df), ["rows", "positives"]
+    groups = materialize(df.groupBy(group).agg(F.count("*").alias("rows"), F.sum("target").alias("positives")))
+    kinds = sorted(collect_bounded(groups.groupBy(*kind).count(), _MAX_KINDS, "kinds of group"), reverse=True)
+    left_over = [(rows, positives, count - spare) for rows, positives, count in kinds for spare in range(count % folds)]
+    placed, positives_in = [], [0] * folds
+    for start in range(0, len(left_over), folds):
+        richest = sorted(left_over[start : start + folds], key=lambda entry: -entry[1])
+        for entry, fold in zip(richest, sorted(range(folds), key=positives_in.__getitem__), strict=False):
+            placed.append((*entry, fold))
+            positives_in[fold] += entry[1]
+
+    exceptions = local_frame(df.sparkSession, placed, "rows bigint, positives bigint, turn bigint, fold int")
+    dealt = (
+        number_within(groups, kind, [group], "turn")
+        .join(exceptions, [*kind, "turn"], "left")
+        .select(group, F.coalesce("fold", (F.col("turn") % folds).cast("int")).alias("fold"))
+    )
+    return df.join(dealt, group).select(*df.columns, "fold")
+
+
 def occupied_folds(df: DataFrame) -> list[int]:
     """The folds that hold a row, ascending."""
     return sorted(row.fold for row in collect_bounded(df.select("fold").distinct(), _MAX_FOLDS, "folds"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import doubles
 from touchline.operators.pivot import MAX_COLUMNS, stack
-from touchline.runtime import collect_bounded, local_frame
+from touchline.runtime import broadcast_if_small, collect_bounded, local_frame
 
 # Means of one repeated number can differ in their last bits. Scaling must not blow that up into a signal.
 _ROUNDING = 1e-13
@@ -119,11 +119,11 @@ class Scaler:
         scores = {name: F.expr(f"get(_scores, {index})") for index, name in enumerate(self.columns)}
         return df.withColumn("_scores", self.scores()).withColumns(scores).drop("_scores")
 
-    def transform_cells(self, cells: DataFrame, value: str) -> DataFrame:
-        """Add ``z_score`` to a long table that names each value's column in ``column_name``."""
-        scaling = F.broadcast(self.to_frame(cells.sparkSession))
-        z_score = _z_score(F.col(value), F.col("centre"), F.col("scale"))
-        return cells.join(scaling, "column_name").select(*cells.columns, z_score.alias("z_score"))
+
+def with_z_score(cells: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``z_score`` to a long table, by the scaling of each row's group. ``cells`` is read twice."""
+    scaled = cells.join(broadcast_if_small(scaling_by_group(cells, group, value)), group)
+    return scaled.select(*cells.columns, _z_score(F.col(value), F.col("centre"), F.col("scale")).alias("z_score"))
 
 
 def _z_score(value: Column, centre: Column, scale: Column) -> Column:

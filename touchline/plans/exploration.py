@@ -68,7 +68,8 @@ def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
-        return profiling.summarize(table, order=table.columns).select(F.lit(name).alias("source_table"), "*")
+        summary = profiling.summarize(table, order=table.columns)
+        return summary.select(F.lit(name).alias("source_table"), "*")
 
     return describe("ratings").unionByName(describe("verdicts"))
 

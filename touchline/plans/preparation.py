@@ -7,11 +7,11 @@ from touchline.features import labelled_examples, new_player_features
 from touchline.functions.values import differs_from, doubles
 from touchline.operators.encoding import encode_labels, fit_label_codes
 from touchline.operators.ordering import first_rows, number_rows
-from touchline.operators.pivot import filled_counts, stack
-from touchline.operators.scaling import Scaler, scaling_by_group
+from touchline.operators.pivot import gather
+from touchline.operators.scaling import Scaler, scaling_by_group, with_z_score
 from touchline.plans import shared_sql as sql
 from touchline.profiles import attribute_columns, attribute_means, overall_points, wide_profiles
-from touchline.runtime import local_frame, materialize, scratch_folder
+from touchline.runtime import materialize, scratch_folder
 from touchline.schema import BELOW_AVERAGE, PLAYER_KEY, PROFILE_KEY
 from touchline.sources.exports import RATING_EXPORT
 from touchline.sources.store import Store
@@ -47,14 +47,16 @@ FROM means WHERE attribute_id BETWEEN 81 AND 114 GROUP BY ALL
 
 def name_pivot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wide table's attribute columns from the data, name and order them, and report how full each is."""
-    wide = wide_profiles(*read_loaded(spark, data_dir))
-    profiles, filled = filled_counts(wide, attribute_columns(wide))
-    rows = [
-        (int(name), name, ordinal, count, profiles - count)
-        for ordinal, (name, count) in enumerate(filled.items(), start=len(PROFILE_KEY) + 1)
-    ]
-    schema = "attribute_id bigint, column_name string, ordinal int, filled bigint, missing bigint"
-    return local_frame(spark, rows, schema)
+    means = attribute_means(*read_loaded(spark, data_dir))
+    profiles = materialize(gather(means, PROFILE_KEY, "attribute_id", "value_count"))
+    filled = profiles.select(F.explode(F.map_keys("cells")).alias("attribute_id")).groupBy("attribute_id").count()
+    return number_rows(filled, ["attribute_id"], "ordinal", start=len(PROFILE_KEY) + 1).select(
+        "attribute_id",
+        F.col("attribute_id").cast("string").alias("column_name"),
+        F.col("ordinal").cast("int"),
+        F.col("count").alias("filled"),
+        (profiles.count() - F.col("count")).alias("missing"),
+    )
 
 
 PIVOT_COLUMNS_SQL = f"""
@@ -68,9 +70,8 @@ FROM cells GROUP BY attribute_id
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the first five rows of the wide table in key order."""
-    wide = materialize(wide_profiles(*read_loaded(spark, data_dir)))
-    _, filled = filled_counts(wide, attribute_columns(wide))
-    return first_rows(wide.select(*PROFILE_KEY, doubles(list(filled)).alias("means")), PROFILE_KEY, 5)
+    wide = wide_profiles(*read_loaded(spark, data_dir))
+    return first_rows(wide.select(*PROFILE_KEY, doubles(attribute_columns(wide)).alias("means")), PROFILE_KEY, 5)
 
 
 HEAD_ROWS_SQL = f"""
@@ -118,12 +119,8 @@ SCALING_SQL = f"WITH {sql.PROFILES} SELECT * FROM scaling"
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the standard score beside each attribute mean of each profile."""
-    wide = materialize(wide_profiles(*read_loaded(spark, data_dir)))
-    scaler = Scaler.fit(wide, attribute_columns(wide))
-    cells = stack(wide, PROFILE_KEY, scaler.columns, "column_name", "mean_value")
-    return scaler.transform_cells(cells, "mean_value").select(
-        *PROFILE_KEY, F.col("column_name").cast("bigint").alias("attribute_id"), "mean_value", "z_score"
-    )
+    means = materialize(attribute_means(*read_loaded(spark, data_dir)).drop("value_count"))
+    return with_z_score(means, "attribute_id", "mean_value")
 
 
 STANDARD_SCORES_SQL = f"WITH {sql.PROFILES} SELECT * EXCLUDE (target) FROM cells WHERE mean_value IS NOT NULL"

@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.features import with_folds
+from touchline.features import means_with_folds
 from touchline.operators import metrics
 from touchline.plans import shared_sql as sql
-from touchline.profiles import (
-    attribute_cells,
-    attribute_means,
-    labelled_points,
-    overall_points,
-    wide_profiles,
-    with_target,
-)
+from touchline.profiles import attribute_means, labelled_points, overall_points, with_target
 from touchline.sources.tables import read_loaded
 
 # The middle step of the points scale; a mean above it predicts highlighted.
@@ -27,8 +20,7 @@ def _attribute_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attribute_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attribute as a model of its own: a score and a prediction per profile, with the profile's fold."""
-    wide = with_target(with_folds(wide_profiles(*read_loaded(spark, data_dir))))
-    cells = attribute_cells(wide, ["fold", "target"], "score")
+    cells = with_target(means_with_folds(*read_loaded(spark, data_dir))).withColumnRenamed("mean_value", "score")
     return cells.withColumn("prediction", (F.col("score") > CUT_OFF).cast("int"))
 
 

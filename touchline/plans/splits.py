@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.features import with_folds, with_split
-from touchline.operators.sampling import occupied_folds, stable_split
+from touchline.features import means_with_folds, with_folds, with_split
+from touchline.operators.sampling import grouped_folds, occupied_folds, stable_split
 from touchline.operators.scaling import scaling_without_each_fold
 from touchline.plans import shared_sql as sql
-from touchline.profiles import attribute_cells, profile_keys, wide_profiles, with_target
+from touchline.profiles import profile_keys, with_target
 from touchline.schema import PROFILE_KEY
 from touchline.sources.tables import read_loaded
 
@@ -30,6 +30,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 FOLDS_SQL = f"WITH {sql.FOLDS} SELECT * EXCLUDE (target) FROM folds"
 
 
+def player_grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign the profiles to ten folds that keep the shares of the labels, with all of a player's in one fold."""
+    return grouped_folds(with_target(profile_keys(*read_loaded(spark, data_dir))), "player_id").drop("target")
+
+
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each fold's size, its class balance, and the players that it shares with its training folds."""
     players = (
@@ -56,9 +61,8 @@ FROM folds GROUP BY fold
 
 def fold_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each attribute's centre and scale for every fold from that fold's training rows alone."""
-    wide = with_folds(wide_profiles(*read_loaded(spark, data_dir)))
-    cells = attribute_cells(wide, ["fold"], "mean_value")
-    scaling = scaling_without_each_fold(cells, "attribute_id", "mean_value", occupied_folds(wide))
+    cells = means_with_folds(*read_loaded(spark, data_dir))
+    scaling = scaling_without_each_fold(cells, "attribute_id", "mean_value", occupied_folds(cells))
     return scaling.withColumnRenamed("count", "profiles")
 
 

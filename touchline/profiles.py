@@ -5,7 +5,7 @@ players who were called average or highlighted have profiles. A rating counts on
 matches it, and a null id matches a null id.
 
 Repeated verdicts are counted before the join and enter it as a weight, so that repeats on both sides never
-multiply into rows. Wherever the result allows, ratings are folded to one row per assessment before it, too.
+multiply into rows. Means come from exact totals, so equal means are equal whatever lies behind them.
 """
 
 from collections.abc import Sequence
@@ -13,23 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.means import mean_of_totals, totals_of, totals_of_totals
 from touchline.functions.values import is_finite
 from touchline.operators.joins import join_null_safe
-from touchline.operators.pivot import (
-    added_totals,
-    distinct_codes,
-    few_codes,
-    means_by_code,
-    pivot_mean,
-    stack,
-    totals_by_code,
-)
+from touchline.operators.pivot import added_totals, means_by_code, spread, stack, totals_by_code
 from touchline.schema import CLASS_LABELS, GOALKEEPER, HIGHLIGHTED, PLAYER_KEY, PROFILE_KEY, VERDICT_KEY
 
 MEANS_KEY = (*PROFILE_KEY, "attribute_id")
-# Folding costs two aggregates per attribute on every rating. Beyond this many they no longer fit Spark's
-# generated code, and joining the ratings row by row is cheaper.
-_MAX_FOLDED_ATTRIBUTES = 47
 
 
 def is_outfield_point() -> Column:
@@ -76,53 +66,27 @@ def labelled_points(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def total_points(points: DataFrame) -> DataFrame:
-    """``value_count`` and ``value_sum`` of ``labelled_points`` per profile and attribute."""
-    return points.groupBy(*MEANS_KEY).agg(
-        F.sum("copies").alias("value_count"),
-        F.sum(F.col("attribute_value") * F.col("copies")).alias("value_sum"),
-    )
-
-
-def _folded_assessments(ratings: DataFrame, attributes: Sequence[int]) -> DataFrame:
-    totals = totals_by_code("attribute_id", "attribute_value", attributes)
-    return ratings.where(is_outfield_point()).groupBy(*VERDICT_KEY, "position_id").agg(*totals)
-
-
-def _folded_profiles(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int]) -> DataFrame:
-    labelled = attach_counted_labels(_folded_assessments(ratings, attributes), verdicts.where(is_class_verdict()))
-    return labelled.groupBy(*PROFILE_KEY).agg(*added_totals(attributes, weight="copies"))
+    """The ``means.TOTALS`` of ``labelled_points`` per profile and attribute."""
+    return points.groupBy(*MEANS_KEY).agg(*totals_of("attribute_value", "copies"))
 
 
 def attribute_totals(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``value_count`` and ``value_sum`` for each attribute that a profile has."""
-    attributes = few_codes(ratings.where(is_outfield_point()), "attribute_id", _MAX_FOLDED_ATTRIBUTES)
-    if not attributes:
-        return total_points(labelled_points(ratings, verdicts))
-    slots = F.arrays_zip(F.lit(attributes).cast("array<bigint>"), "counts", "sums")
-    cells = F.inline(slots).alias("attribute_id", "value_count", "value_sum")
-    return _folded_profiles(ratings, verdicts, attributes).select(*PROFILE_KEY, cells).where(F.col("value_count") > 0)
-
-
-def mean_value() -> Column:
-    """The mean of a row of ``attribute_totals``."""
-    return (F.col("value_sum") / F.col("value_count")).alias("mean_value")
+    """The ``means.TOTALS`` for each attribute that a profile has, by one plan for any number of attributes."""
+    return total_points(labelled_points(ratings, verdicts))
 
 
 def attribute_means(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Profiles in long form: ``value_count`` and ``mean_value`` for each attribute that a profile has."""
-    return attribute_totals(ratings, verdicts).select(*MEANS_KEY, "value_count", mean_value())
+    return attribute_totals(ratings, verdicts).select(*MEANS_KEY, "value_count", mean_of_totals())
 
 
 def overall_points(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row per profile with ``overall``, the mean of all its points across attributes."""
-    assessments = (
-        ratings.where(is_outfield_point())
-        .groupBy(*VERDICT_KEY, "position_id")
-        .agg(F.sum("attribute_value").alias("points"), F.count("*").alias("rows"))
-    )
-    overall = F.sum(F.col("points") * F.col("copies")) / F.sum(F.col("rows") * F.col("copies"))
+    """One row per profile with ``overall``, the mean of all its points. Assessments are folded before the join."""
+    points = ratings.where(is_outfield_point())
+    assessments = points.groupBy(*VERDICT_KEY, "position_id").agg(*totals_of("attribute_value"))
     labelled = attach_counted_labels(assessments, verdicts.where(is_class_verdict()))
-    return labelled.groupBy(*PROFILE_KEY).agg(overall.alias("overall"))
+    totals = labelled.groupBy(*PROFILE_KEY).agg(*totals_of_totals("copies"))
+    return totals.select(*PROFILE_KEY, mean_of_totals("overall"))
 
 
 def profile_keys(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -133,15 +97,9 @@ def profile_keys(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
 def wide_profiles(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int] | None = None) -> DataFrame:
     """One row per profile and one column of means per attribute, named by its id; null where it has none.
 
-    By default there is a column for every attribute that an outfield player has points for, ids ascending.
-    Such a column is wholly null if none of those ratings has a verdict.
+    By default there is a column for every attribute that a profile has, ids ascending, and the table is computed once.
     """
-    if attributes is None:
-        attributes = distinct_codes(ratings.where(is_outfield_point()), "attribute_id")
-    if len(attributes) <= _MAX_FOLDED_ATTRIBUTES:
-        return means_by_code(_folded_profiles(ratings, verdicts, attributes), PROFILE_KEY, attributes)
-    means = total_points(labelled_points(ratings, verdicts)).select(*MEANS_KEY, mean_value())
-    return pivot_mean(means, PROFILE_KEY, "attribute_id", "mean_value", attributes)
+    return spread(attribute_means(ratings, verdicts), PROFILE_KEY, "attribute_id", "mean_value", attributes)
 
 
 def attribute_columns(wide: DataFrame) -> list[str]:
@@ -166,7 +124,8 @@ def player_totals(ratings: DataFrame, attributes: Sequence[int]) -> DataFrame:
 
 def unlabelled_players(ratings: DataFrame, verdicts: DataFrame, attributes: Sequence[int]) -> DataFrame:
     """A wide table per player and position, from the ratings that no scout has put a label to yet."""
-    assessments = _folded_assessments(ratings, attributes)
+    totals = totals_by_code("attribute_id", "attribute_value", attributes)
+    assessments = ratings.where(is_outfield_point()).groupBy(*VERDICT_KEY, "position_id").agg(*totals)
     decided = verdicts.where(F.col("potential_label").isNotNull()).select(*VERDICT_KEY).distinct()
     undecided = join_null_safe(assessments, decided, VERDICT_KEY, "left_anti")
     return means_by_code(undecided.groupBy(*PLAYER_KEY).agg(*added_totals(attributes)), PLAYER_KEY, attributes)

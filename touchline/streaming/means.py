@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.means import TOTALS, mean_of_totals, split_value, totals_of_totals
 from touchline.operators.joins import join_null_safe
-from touchline.profiles import MEANS_KEY, is_class_verdict, is_outfield_point, mean_value
+from touchline.profiles import MEANS_KEY, is_class_verdict, is_outfield_point
 from touchline.schema import VERDICT_KEY, VERDICTS
 from touchline.sources.store import Store
 from touchline.streaming.common import count_copies, fold_batches, start, upserting
 
 _ASSESSMENT = [*VERDICT_KEY, "position_id"]
-_TOTALS = {"attribute_id": "bigint", "value_count": "bigint", "value_sum": "double"}
+_TOTALS = dict(zip(("attribute_id", *TOTALS), ("bigint", "bigint", "double", "double"), strict=True))
 _FOLDED_RATINGS = ", ".join(
     [*(f"{name} bigint" for name in _ASSESSMENT), *(f"{name} array<{kind}>" for name, kind in _TOTALS.items())]
 )
+# The join's state for one key is spread over this many partitions, and each verdict is kept in all of them.
+_SALTS = 4
 
 
 def _fold_ratings(ratings: pa.Table) -> pa.Table:
-    """One row per assessment, with arrays of its attributes and of the count and sum of the points for each."""
+    """One row per assessment, with arrays of its attributes and of the totals of the points for each."""
     per_attribute = ratings.group_by([*_ASSESSMENT, "attribute_id"], use_threads=False)
-    totals = per_attribute.aggregate([("attribute_value", "count"), ("attribute_value", "sum")])
+    totals = per_attribute.aggregate([("units", "count"), ("units", "sum"), ("rest", "sum")])
     per_assessment = totals.rename_columns([*_ASSESSMENT, *_TOTALS]).group_by(_ASSESSMENT, use_threads=False)
     return per_assessment.aggregate([(name, "list") for name in _TOTALS])
 
@@ -42,13 +45,17 @@ class RunningMeans:
 
     def run(self, ratings: DataFrame, verdicts: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Pair the two streams and average the pairs. See ``common.start`` for ``every``."""
-        points = ratings.where(is_outfield_point()).select(*_ASSESSMENT, "attribute_id", "attribute_value")
+        units, rest = split_value("attribute_value")
+        points = ratings.where(is_outfield_point()).select(
+            *_ASSESSMENT, "attribute_id", units.alias("units"), rest.alias("rest")
+        )
         labels = verdicts.where(is_class_verdict()).select(*VERDICTS.names)
+        counted_labels = fold_batches(labels, count_copies, f"{VERDICTS.toDDL()}, copies bigint")
         pairs = join_null_safe(
-            fold_batches(points, _fold_ratings, _FOLDED_RATINGS),
-            fold_batches(labels, count_copies, f"{VERDICTS.toDDL()}, copies bigint"),
-            VERDICT_KEY,
-        )
+            fold_batches(points, _fold_ratings, _FOLDED_RATINGS).withColumn("salt", F.pmod(F.hash(*_TOTALS), _SALTS)),
+            counted_labels.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))),
+            [*VERDICT_KEY, "salt"],
+        ).drop("salt")
         pair_writer = pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
         pairing = start(pair_writer, f"{self.folder}/checkpoints/pairs", every)
 
@@ -57,8 +64,8 @@ class RunningMeans:
             .parquet(f"{self.folder}/pairs")
             .select(*_ASSESSMENT, "potential_label", "copies", F.inline(F.arrays_zip(*_TOTALS)))
             .groupBy(*MEANS_KEY)
-            .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("value_count", "value_sum")))
-            .select(*MEANS_KEY, "value_count", mean_value())
+            .agg(*totals_of_totals("copies"))
+            .select(*MEANS_KEY, "value_count", mean_of_totals())
         )
         mean_writer = upserting(means, self._store(), "means", MEANS_KEY)
         return [pairing, start(mean_writer, f"{self.folder}/checkpoints/means", every)]
