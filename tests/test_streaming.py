@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import add_file, assert_same_rows, odd_tables, run_sql, stop_before_commit, write_tables
 from touchline.plans import exploration, preparation, streams
+from touchline.sources.store import Store
 from touchline.sources.tables import stream_table
 from touchline.streaming.means import RunningMeans
 
@@ -81,3 +82,13 @@ def test_scores_rest_on_all_lines_so_far_and_on_the_model_of_the_first_run(spark
     at_once = streams.stream_score_players(spark, odd_dir).orderBy("player_id", "position_id").toPandas()
     assert in_steps.drop(columns="score").equals(at_once.drop(columns="score"))
     assert list(in_steps.score) == pytest.approx(list(at_once.score), abs=1e-4)
+
+
+def test_running_means_cross_a_compaction(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "means"), compact_after=0)
+    monkeypatch.setattr(RunningMeans, "_store", lambda means: store)
+    for half in range(2):
+        data = write_tables(tmp_path / "data", **{name: rows[half::2] for name, rows in odd_tables().items()})
+        means = streams.stream_group_mean(spark, data, str(tmp_path / "job"))
+    assert_same_rows(means, run_sql(data, preparation.ATTRIBUTE_MEANS_SQL))
+    assert store.superseded("means")

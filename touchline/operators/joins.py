@@ -1,6 +1,8 @@
 """Joins for keys that may be null or very frequent."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +23,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def rows_matching(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``large`` whose keys occur in ``other``. If those keys are few, ``large`` is not shuffled."""
-    return join_null_safe(large, broadcast_if_small(other.select(*keys).distinct()), keys, "left_semi")
+    """The rows of ``large`` whose keys occur in ``other``. If those keys are few, ``large`` is not shuffled.
+
+    If the first key is a bigint, its ranges reach the scan, which skips the parts of a sorted table outside them.
+    """
+    wanted, first = broadcast_if_small(other.select(*keys).distinct()), F.col(keys[0])
+    if wanted.dtypes[0][1] == "bigint":
+        ranges = (first.between(low, high) for low, high in _occupied_ranges(wanted, keys[0]))
+        large = large.where(reduce(or_, ranges, first.isNull()))
+    return join_null_safe(large, wanted, keys, "left_semi")
+
+
+def _occupied_ranges(df: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all the keys: narrow ones near the largest, and wider ones for stragglers."""
+    newest = df.agg(F.max(key)).first()[0]
+    age = F.floor(F.log(16.0, F.lit(newest).cast("double") - F.col(key) + 1))
+    ranges = df.where(F.col(key).isNotNull()).groupBy(age).agg(F.min(key), F.max(key))
+    return [(low, high) for _, low, high in ranges.collect()]
 
 
 def cogroup_in_chunks(

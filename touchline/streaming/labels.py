@@ -1,9 +1,8 @@
 """Pairing ratings with verdicts when both are streams and either may come first.
 
 No row is ever too late, so every rating has to be kept for verdicts still to come. A streaming join would keep
-them all in its state, with each hot key in one partition. Here they are kept as Parquet, and each batch is an
-ordinary join that Spark can broadcast or split. An index of keys tells which earlier batches hold ratings for a
-new verdict, so only those are read again; what every batch does scan is that index and the verdicts.
+them all in its state, with each hot key in one partition. Here both sides are kept as sorted Parquet, and each batch
+is an ordinary join that Spark can broadcast or split, with those parts of the history that its keys fall into.
 """
 
 from dataclasses import dataclass
@@ -17,8 +16,7 @@ from touchline.runtime import broadcast_if_small, materialize
 from touchline.schema import LABELLED_RATINGS, RATINGS, VERDICT_KEY, VERDICTS
 from touchline.sources.store import Store
 from touchline.streaming.common import start
-
-_INDEX = ", ".join(f"{name} bigint" for name in (*VERDICT_KEY, "batch_id"))
+from touchline.streaming.history import History
 
 
 @dataclass(frozen=True)
@@ -37,32 +35,31 @@ class LabelledRatings:
 
     def read(self) -> DataFrame:
         """All pairs so far, and once with a null label each rating that still waits for a verdict."""
+        versions = self._store().versions()
+        ratings, verdicts = (history.before(len(versions)) for history in self.histories())
+        waiting = join_null_safe(ratings, verdicts.select(*VERDICT_KEY).distinct(), VERDICT_KEY, "left_anti")
+        paired = self._store().appended("labelled", LABELLED_RATINGS, versions)
+        return paired.unionByName(waiting, allowMissingColumns=True)
+
+    def histories(self) -> tuple[History, History]:
+        """The ratings and the verdicts so far."""
         store = self._store()
-        versions = store.versions()
-        decided = store.appended("verdicts", VERDICTS, versions).select(*VERDICT_KEY).distinct()
-        waiting = join_null_safe(store.appended("ratings", RATINGS, versions), decided, VERDICT_KEY, "left_anti")
-        return store.appended("labelled", LABELLED_RATINGS, versions).unionByName(waiting, allowMissingColumns=True)
+        return History(store, "ratings", RATINGS, VERDICT_KEY), History(store, "verdicts", VERDICTS, VERDICT_KEY)
 
     def _pair(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store()
+        store, (old_ratings, old_verdicts) = self._store(), self.histories()
         if store.holds(batch_id):
             return
         ratings = batch.where(F.col("is_rating")).select(*RATINGS.names)
-        verdicts = materialize(batch.where(~F.col("is_rating")).select(*VERDICTS.names))
-        index = materialize(ratings.select(*VERDICT_KEY, F.lit(batch_id).cast("bigint").alias("batch_id")).distinct())
-
-        their_verdicts = rows_matching(store.appended("verdicts", VERDICTS).unionByName(verdicts), index, VERDICT_KEY)
+        verdicts = their_verdicts = materialize(batch.where(~F.col("is_rating")).select(*VERDICTS.names))
+        if batch_id:
+            their_verdicts = verdicts.unionByName(rows_matching(old_verdicts.before(batch_id), ratings, VERDICT_KEY))
         labelled = join_null_safe(ratings, broadcast_if_small(their_verdicts), VERDICT_KEY)
-        if store.holds():
-            labelled = labelled.unionByName(self._overdue_pairs(verdicts))
-        store.commit({"ratings": ratings, "verdicts": verdicts, "index": index, "labelled": labelled}, batch_id)
-
-    def _overdue_pairs(self, verdicts: DataFrame) -> DataFrame:
-        """New verdicts paired with the ratings of earlier batches."""
-        store, verdicts = self._store(), broadcast_if_small(verdicts)
-        entries = join_null_safe(store.appended("index", _INDEX), verdicts, VERDICT_KEY, "left_semi")
-        batches = {row.batch_id for row in entries.select("batch_id").distinct().collect()}
-        return join_null_safe(store.appended("ratings", RATINGS, batches), verdicts, VERDICT_KEY)
+        if batch_id:
+            overdue = rows_matching(old_ratings.before(batch_id), verdicts, VERDICT_KEY)
+            labelled = labelled.unionByName(join_null_safe(overdue, broadcast_if_small(verdicts), VERDICT_KEY))
+        runs = {"ratings": old_ratings.run_for(batch_id, ratings), "verdicts": old_verdicts.run_for(batch_id, verdicts)}
+        store.commit({**runs, "labelled": labelled}, batch_id)
 
     def _store(self) -> Store:
         return Store(self.spark, f"{self.folder}/tables")
