@@ -95,3 +95,10 @@ def test_the_kernel_separates_rings_that_a_line_cannot(spark):
     scored = held_out_scores(examples_frame(spark, rings, target, folds=2), contenders).toPandas()
     accuracy = (scored.prediction == scored.target).groupby(scored.model).mean()
     assert accuracy["kernel"] > 0.99 and accuracy["boxes"] > 0.9 and accuracy["line"] < 0.75
+
+
+def test_the_svm_stops_on_its_tolerance_and_reports_missing_it(spark, tilted, caplog):
+    models.KernelSvm(landmarks=24).fit(examples_frame(spark, *tilted))
+    assert "missed its tolerance" not in caplog.text
+    models.KernelSvm(landmarks=24, max_iterations=2).fit(examples_frame(spark, *tilted))
+    assert "missed its tolerance" in caplog.text

@@ -7,14 +7,35 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from tests.support import feature_matrix, logistic_scores, pairwise_auc, quick_classifiers, run_sql, solve_logistic
+from tests.support import (
+    assert_same_rows,
+    feature_matrix,
+    grow_plainly,
+    logistic_scores,
+    pairwise_auc,
+    quick_classifiers,
+    run_sql,
+    solve_logistic,
+)
+from touchline import models
 from touchline.features import labelled_examples, with_folds, with_split
+from touchline.jobs import study
 from touchline.jobs.comparison import compare_classifiers, select_classifier
 from touchline.jobs.scoring import Scorer
 from touchline.models import SparkEstimator
+from touchline.models.validation import cross_validate
 from touchline.operators.metrics import METRICS
 from touchline.operators.sampling import holdout_rows
-from touchline.plans import classification, explanation, exploration, preparation, similarity, splits, streams
+from touchline.plans import (
+    classification,
+    deliveries,
+    explanation,
+    exploration,
+    preparation,
+    similarity,
+    splits,
+    streams,
+)
 from touchline.runtime import in_parallel
 from touchline.schema import PLAYER_KEY, PROFILE_KEY
 from touchline.sources.store import Store
@@ -56,7 +77,7 @@ def wide_means(data_dir) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir):
     """The results of the long-running queries with their full settings, computed side by side."""
-    queries = [*ALLOWED_GAPS, explanation.importance_ranking]
+    queries = [classification.compare_models, explanation.importance_ranking, *ALLOWED_GAPS]
     results = in_parallel(spark, lambda query: query(spark, medium_dir).toPandas(), queries)
     return dict(zip(queries, results, strict=True))
 
@@ -178,3 +199,100 @@ def test_the_selected_model_is_the_best_in_cross_validation_and_is_saved(spark,
     assert best.cv_roc_auc > other.cv_roc_auc
     holdout = Scorer.load(store).model.transform(holdout_rows(with_split(examples.rows))).toPandas()
     assert best.holdout_roc_auc == pytest.approx(pairwise_auc(holdout.target, holdout.score))
+
+
+def test_a_full_tree_fits_its_training_rows(trained):
+    train = trained[classification.clf_decision_tree].query("split == 'train'")
+    assert (train.prediction == train.target).all()
+
+
+def test_the_full_comparison_is_near_the_exact_logistic_model(trained, medium_dir):
+    means = trained[classification.compare_models].pivot(index="model", columns="metric", values="mean_score")
+    examples = table(medium_dir, preparation.FEATURE_VECTORS_SQL).merge(table(medium_dir, splits.FOLDS_SQL))
+    exact = []
+    for fold, test in examples.groupby("fold"):
+        train = examples[examples.fold != fold]
+        scores = logistic_scores(solve_logistic(feature_matrix(train), train.target), feature_matrix(test))
+        exact.append((pairwise_auc(test.target, scores), np.mean((scores > 0.5) == test.target)))
+    assert means.shape == (10, 5)
+    np.testing.assert_allclose(means.loc["logistic", ["roc_auc", "accuracy"]], np.mean(exact, axis=0), atol=0.02)
+    behind = means.roc_auc["logistic"] - means.roc_auc
+    assert behind["decision_tree"] <= 0.3 and behind.drop(["decision_tree", "knn"]).max() <= 0.08
+
+
+@pytest.fixture
+def small_ensembles(monkeypatch):
+    """For queries that only arrange the learners which are tested at full size above."""
+    classifiers = quick_classifiers()
+    for module in (models, explanation, study):
+        monkeypatch.setattr(module, "standard_classifiers", lambda seed=None: classifiers)
+
+
+def test_single_rankings_are_parts_of_the_joint_one(spark, odd_dir, small_ensembles):
+    singles = {
+        "random_forest": explanation.importance_random_forest,
+        "decision_tree": explanation.importance_decision_tree,
+        "gradient_boosting": explanation.importance_gradient_boosting,
+        "boost_leafwise": explanation.importance_split_count,
+    }
+    queries = [explanation.importance_ranking, *singles.values()]
+    joint, *rankings = in_parallel(spark, lambda query: query(spark, odd_dir), queries)
+    for model, ranking in zip(singles, rankings, strict=True):
+        assert_same_rows(ranking, joint.where(joint.model == model).drop("model"))
+
+
+def test_selection_and_study_run_on_the_tables(spark, odd_dir, small_ensembles):
+    queries = classification.select_best_model, deliveries.run_study
+    ranking, counts = in_parallel(spark, lambda query: query(spark, odd_dir).toPandas(), queries)
+    assert list(ranking.sort_values("place").chosen) == [True] + [False] * 9
+    assert ranking.sort_values("place").cv_roc_auc.is_monotonic_decreasing
+    assert set(counts.output_name) == set(study.OUTPUTS) and counts.row_count.min() > 0
+
+
+def test_most_approximate_neighbours_are_the_true_ones(spark, medium_dir):
+    found = similarity.approx_nearest_profiles(spark, medium_dir).toPandas()
+    truth = table(medium_dir, similarity.NEAREST_PROFILES_SQL)
+    pair = list(truth.columns.difference(["place", "distance"]))
+    assert len(found) == len(truth) and len(found.merge(truth, on=pair)) >= 0.85 * len(truth)
+
+
+def test_the_rules_are_those_of_the_plain_tree(spark, odd_dir):
+    wide = wide_means(odd_dir)
+    names = dict(enumerate(["position_id", *map(str, wide.columns)]))
+    target = wide.index.get_level_values("potential_label") == "highlighted"
+    points = np.column_stack([wide.index.get_level_values("position_id"), wide.fillna(wide.mean())])
+    expected = [(*node[:3], names.get(node[3]), node[4]) for node in grow_plainly(points, target)]
+    assert_same_rows(explanation.decision_tree_rules(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("query", [explanation.decision_tree_rules, explanation.boost_symmetric_rounds])
+def test_nothing_is_explained_without_profiles(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
+def test_the_listed_symmetric_trees_give_the_listed_losses(spark, odd_dir):
+    examples = table(odd_dir, preparation.FEATURE_VECTORS_SQL).merge(table(odd_dir, splits.FOLDS_SQL))
+    features = pd.DataFrame(feature_matrix(examples), columns=["position_id", *map(str, wide_means(odd_dir).columns)])
+    train, target, margin = examples.fold.to_numpy() < 8, examples.target.to_numpy(), np.zeros(len(examples))
+    listed = explanation.boost_symmetric_rounds(spark, odd_dir).orderBy("round_no").collect()
+    for row in listed:
+        leaf = (features[row.features] > np.add(row.thresholds, 1e-9)).to_numpy() @ 2 ** np.arange(len(row.features))
+        p = 1 / (1 + np.exp(-margin))
+        pull, weight = (np.bincount(leaf, amount * train) for amount in (target - p, p * (1 - p)))
+        margin += (row.learning_rate * pull / (weight + 3))[leaf]
+        loss = np.logaddexp(0, margin) - target * margin
+        assert (row.train_loss, row.test_loss) == pytest.approx((loss[train].mean(), loss[~train].mean()))
+    assert len(listed) == min(np.argmin([row.test_loss for row in listed]) + 51, 1_000)
+
+
+def test_tuning_ranks_what_forests_with_those_settings_reach(spark, odd_dir, tmp_path):
+    ranking = classification.tune_random_forest(spark, odd_dir, str(tmp_path)).toPandas().sort_values("place")
+    assert list(ranking.chosen) == [True] + [False] * 5 and ranking.cv_roc_auc.is_monotonic_decreasing
+    by_settings = ranking.set_index(["max_depth", "min_leaf"])
+    assert by_settings.train_roc_auc[30, 1] > by_settings.train_roc_auc[3, 1] > by_settings.train_roc_auc[3, 20]
+
+    examples = with_folds(labelled_examples(*read_loaded(spark, odd_dir)).rows)
+    direct = cross_validate(examples, {"shallow": models.RandomForest(max_depth=3)}).where("metric = 'roc_auc'")
+    assert by_settings.cv_roc_auc[3, 1] == pytest.approx(direct.toPandas().value.mean(), abs=0.005)
+    saved = Scorer.load(Store(spark, str(tmp_path))).model.nodes.toPandas()
+    assert saved.depth.max() <= ranking.max_depth.iloc[0] and saved.rows.min() >= ranking.min_leaf.iloc[0]

@@ -253,7 +253,8 @@ def test_boosters_together_need_only_the_passes_of_the_slowest(spark, graded, mo
     monkeypatch.setattr(Blocks, "summarize", lambda *arguments: (next(passes), summarize(*arguments))[1])
     boosters = [models.DepthwiseBoosting(trees=6, max_depth=2), models.SymmetricBoosting(trees=3, max_depth=3)]
     for booster, (model,) in zip(boosters, learn_together(boosters, TrainingSets.whole(examples)), strict=True):
-        np.testing.assert_allclose(scores_by_id(model.transform(examples)), boost_plainly(booster, *graded)[0], atol=1e-9)
+        scores = scores_by_id(model.transform(examples))
+        np.testing.assert_allclose(scores, boost_plainly(booster, *graded)[0], atol=1e-9)
     assert next(passes) == 6 * 2 + 1
 
 

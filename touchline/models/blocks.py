@@ -10,7 +10,7 @@ generator that yields a ``Request`` for each pass and is sent the result, so sev
 
 import pickle
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -88,7 +88,8 @@ class Blocks:
             if max(map(len, steps.values())) >= _STEPS_PER_UPDATE:
                 self._update(partial(_stepped, steps=steps))
                 steps = {index: [] for index in steps}
-            answers = self.summarize(partial(_measure, requests=requests, steps=steps), partial(_add, requests=requests))
+            measure = partial(_measure, requests=requests, steps=steps)
+            answers = self.summarize(measure, partial(_add, requests=requests))
 
     def summarize(self, measure: Callable[[tuple], Any], add: Callable[[Any, Any], Any]) -> Any:
         """One pass: measure every pair of a block and its states, and add up the results."""
@@ -119,8 +120,12 @@ def _cached(items: RDD) -> RDD:
 
 
 def _stepped(pair: tuple, steps: dict[int, list[Step]]) -> dict:
-    block, states = pair
-    return {index: reduce(lambda state, step: step(block, state), own, states.get(index)) for index, own in steps.items()}
+    block, stored = pair
+    states = {index: stored.get(index) for index in steps}
+    for index, own in steps.items():
+        for step in own:
+            states[index] = step(block, states[index])
+    return states
 
 
 def _measure(pair: tuple, requests: dict[int, Request], steps: dict[int, list[Step]]) -> dict:

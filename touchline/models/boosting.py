@@ -48,30 +48,30 @@ class _Rows:
 
     def trained_on(self, block: Block) -> np.ndarray:
         """By growing set and row: whether the trees learn from the row."""
-        folds, _, lots, *_ = block
-        return (folds != self.held_out[self.owners, None]) & (lots >= self.watched_lots)
+        return (block.fold != self.held_out[self.owners, None]) & (block.lot >= self.watched_lots)
 
     def advance(self, block: Block, margins: np.ndarray, trees: Trees) -> np.ndarray:
         """The margins after one more stage."""
-        points, margins = block[3], margins.copy()
+        points, margins = block.points, margins.copy()
         tree, row = np.divmod(np.arange(len(self.owners) * len(points)), len(points))
         margins[self.owners] += trees.value[trees.descend(points, tree, row)].reshape(-1, len(points))
         return margins
 
     def losses(self, block: Block, margins: np.ndarray) -> np.ndarray:
         """The summed loss and the number of rows, for the rows trained on and for those watched, by growing set."""
-        folds, target, *_ = block
-        loss = np.logaddexp(0, np.where(target == 1, -1, 1) * margins[self.owners])
-        trained, outside = self.trained_on(block), folds == self.held_out[self.owners, None]
+        loss = np.logaddexp(0, np.where(block.target == 1, -1, 1) * margins[self.owners])
+        trained, outside = self.trained_on(block), block.fold == self.held_out[self.owners, None]
         parts = np.array([trained, ~trained & ~outside if self.watched_lots else outside])
         return np.array([(parts * loss).sum(axis=-1), parts.sum(axis=-1)])
 
-    def histograms(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray, shape: tuple) -> np.ndarray:
+    def histograms(
+        self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray, shape: tuple[int, ...]
+    ) -> np.ndarray:
         """The histograms of some leaves."""
         owner, row, slot, gradient, hessian = self._in_leaves(block, margins, trees, leaves)
         width, sums = shape[2], np.zeros(shape).reshape(shape[0], -1)
         for part in row_slices(len(row), width):
-            cells = histogram_cells(self.coarse, owner[part], block[4][row[part]], slot[part], shape[3]).ravel()
+            cells = histogram_cells(self.coarse, owner[part], block.fine[row[part]], slot[part], shape[3]).ravel()
             sums[_ROWS] += np.bincount(cells, None, sums.shape[1])
             for total, amount in zip(sums[1:], (gradient[part], hessian[part], gradient[part].clip(0))):
                 total += np.bincount(cells, np.repeat(amount, width), len(total))
@@ -80,16 +80,17 @@ class _Rows:
     def cells(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray, spans: cuts.Spans) -> tuple:
         """The cells of some spans in some leaves."""
         _, row, slot, gradient, hessian = self._in_leaves(block, margins, trees, leaves)
-        return tuple(count_in_spans(spans, block[3], row, slot, _as_amounts([np.ones(len(row)), gradient, hessian])))
+        amounts = _as_amounts([np.ones(len(row)), gradient, hessian])
+        return tuple(count_in_spans(spans, block.points, row, slot, amounts))
 
     def _in_leaves(self, block: Block, margins: np.ndarray, trees: Trees, leaves: np.ndarray) -> tuple:
         slots = np.full(len(trees.left), -1)
         slots[leaves] = np.arange(len(leaves))
         tree, row = np.nonzero(self.trained_on(block))
-        slot = slots[trees.descend(block[3], tree, row)]
+        slot = slots[trees.descend(block.points, tree, row)]
         owner, row, slot = self.owners[tree[slot >= 0]], row[slot >= 0], slot[slot >= 0]
         probability = _probability(margins[owner, row])
-        return owner, row, slot, probability - block[1][row], probability * (1 - probability)
+        return owner, row, slot, probability - block.target[row], probability * (1 - probability)
 
 
 def _as_amounts(sums: np.ndarray) -> np.ndarray:
@@ -106,7 +107,7 @@ def _add_both(first: tuple, second: tuple) -> tuple:
 
 
 def _start_at(block: Block, nothing: None, priors: np.ndarray) -> np.ndarray:
-    return np.repeat(priors[:, None], len(block[0]), axis=1)
+    return np.repeat(priors[:, None], len(block.fold), axis=1)
 
 
 class _Stage:
@@ -147,9 +148,9 @@ class _Stage:
         flat = gains.reshape(len(nodes), -1)
         feature, last_bin = np.divmod(flat.argmax(axis=1), gains.shape[-1])
         chosen = zip(nodes, feature, last_bin, strict=True)
-        left = np.column_stack([self._histograms[node][:_RISE, own, : end + 1].sum(axis=1) for node, own, end in chosen])
+        left = [self._histograms[node][:_RISE, own, : end + 1].sum(axis=1) for node, own, end in chosen]
         cut = self._bins.edges[self._owner_of(nodes), feature, last_bin]
-        return self._split(nodes, feature, cut, flat.max(axis=1), left)
+        return self._split(nodes, feature, cut, flat.max(axis=1), np.column_stack(left))
 
     def split_exactly(self, nodes: np.ndarray) -> Learner:
         """Split each node at the value that lowers the gradient's squared error most. Returns those worth it."""
@@ -157,12 +158,12 @@ class _Stage:
 
         def promise(before: np.ndarray, inside: np.ndarray, whole: np.ndarray) -> np.ndarray:
             """Part of a bin has at most all its positive or all its negative gradients, and each is below 1."""
-            corners = (
-                cuts.decrease_of((before[cuts.POSITIVE] + (rows + gradient) / 2, before[cuts.WEIGHT] + rows), whole)
-                for gradient in (sums[_RISE], sums[_GRADIENT] - sums[_RISE])
-                for rows in (np.maximum(abs(gradient), 1), inside[cuts.COUNT] - np.maximum(abs(sums[_GRADIENT] - gradient), 1))
-            )
-            return np.maximum.reduce(list(corners))
+            rise, fall, reached = sums[_RISE], sums[_GRADIENT] - sums[_RISE], []
+            for taken, others in ((rise, fall), (fall, rise)):
+                for rows in (np.maximum(abs(taken), 1), inside[cuts.COUNT] - np.maximum(abs(others), 1)):
+                    left = before[cuts.POSITIVE] + (rows + taken) / 2, before[cuts.WEIGHT] + rows
+                    reached.append(cuts.decrease_of(left, whole))
+            return np.maximum.reduce(reached)
 
         edges = self._bins.edges[owner]
         search = cuts.search_bins(_as_amounts(sums), self._bins.lowest[owner], edges, edges, promise)

@@ -159,7 +159,7 @@ def promising(spans: Spans, cuts: Cuts) -> Spans:
 
 
 class Search:
-    """Narrows the best cuts down. While it is unfinished, ``next_spans`` are measured and the findings go to ``note``."""
+    """Narrows the best cuts down. While it is unfinished, measure ``next_spans`` and ``note`` the findings."""
 
     def __init__(self, cuts: Cuts, spans: Spans):
         self.cuts, self._waiting = cuts, promising(spans, cuts)
@@ -202,7 +202,8 @@ def search_bins(
 
     promise = bound(before, amounts, whole)
     at = np.nonzero((amounts[COUNT] > 1) & (low < high) & (promise >= cuts.decrease[:, None, None] - GINI_TOLERANCE))
-    return Search(cuts, Spans(*at[:2], low[at], high[at], amounts[COUNT][at], whole[:, *at], before[:, *at], promise[at]))
+    spans = Spans(*at[:2], low[at], high[at], amounts[COUNT][at], whole[:, *at], before[:, *at], promise[at])
+    return Search(cuts, spans)
 
 
 def decrease_of(left: Sequence[np.ndarray], whole: np.ndarray) -> np.ndarray:

@@ -50,6 +50,14 @@ class Trees:
         tree.root[:] = 0
         return tree
 
+    def leftmost_splits(self) -> list[int]:
+        """The split nodes down the left edge of the first tree, which in a symmetric tree stand for their levels."""
+        nodes, node = [], 0
+        while self.left[node] != LEAF:
+            nodes.append(node)
+            node = self.left[node]
+        return nodes
+
     def descend(self, points: np.ndarray, start: np.ndarray | int = 0, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each point reaches from its ``start`` node. ``rows`` picks the points, and may repeat them."""
         rows = np.arange(len(points)) if rows is None else rows
