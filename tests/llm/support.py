@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from touchline.runtime import local_frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\n ", "x", "12 34 !!", "😀 émoji ß İ 漢字かな", "same words here", "same words here", "a\x00b\x1fc"]
+ODD_TEXTS = [None, "", " \t\n ", "x", "12 34 !!", "😀 émoji ß İ 漢字かな", *["same words here"] * 2, "a\x00b\x1fc"]
 
 
 def documents(spark, texts, ids=None, langs=None, sources=None, partitions=2):

@@ -19,7 +19,8 @@ def groups_by_all_pairs(rows):
         for key, vector, label in rows
         if label is not None and vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector)
     }
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][1] == units[b][1] and units[a][0] @ units[b][0] >= 0.93]
+    comparable = ((a, b) for a, b in combinations(units, 2) if units[a][1] == units[b][1])
+    links = [(a, b) for a, b in comparable if units[a][0] @ units[b][0] >= 0.93]
     degree = Counter(key for link in links for key in link)
     component = components_by_search([row[0] for row in rows], links)
     return sorted((key, degree[key], smallest, key == smallest) for key, smallest in component.items())

@@ -16,7 +16,8 @@ LETTERS = {"north": "aeiklmn", "south": "aeiorstñ"}
 def labelled(spark, partitions=2):
     langs = [*LETTERS] * 10
     texts = [" ".join(random_words(seed, 80, LETTERS[lang])) for seed, lang in enumerate(langs)]
-    return documents(spark, [*texts, None, "123", "unlabelled"], langs=[*langs, "mute", "mute", None], partitions=partitions)
+    texts, langs = [*texts, None, "123", "unlabelled"], [*langs, "mute", "mute", None]
+    return documents(spark, texts, langs=langs, partitions=partitions)
 
 
 def vector_by_definition(encoder, text):
@@ -57,7 +58,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_without_examples_everything_is_undetermined(spark):
     profiles = fit_language_profiles(documents(spark, []))
-    assert [(row.lang_pred, row.score) for row in profiles.identify(documents(spark, ["word"])).collect()] == [("und", 0)]
+    (row,) = profiles.identify(documents(spark, ["word"])).collect()
+    assert (row.lang_pred, row.score) == ("und", 0)
     assert profiles.identify(documents(spark, [])).collect() == []
 
 

@@ -66,7 +66,8 @@ def test_mixed_rows_are_unchanged_copies(spark):
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [""] * 6, sources=[None, "😀", "\N{FULLWIDTH TILDE}", "b", "B", "b"])
-    assert dict(repeating_weights(docs, (3, 1, 2)).collect()) == {"B": 3, "b": 1, "\N{FULLWIDTH TILDE}": 2, "😀": 3, None: 1}
+    weights = dict(repeating_weights(docs, (3, 1, 2)).collect())
+    assert weights == {"B": 3, "b": 1, "\N{FULLWIDTH TILDE}": 2, "😀": 3, None: 1}
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -63,14 +63,14 @@ def test_trust_spreads_from_seeds_through_specific_patterns_only(spark):
 
 
 def test_redaction_masks_every_span_and_nothing_else(spark):
+    long_runs = "a" * 100_000 + " @ " + "1" * 100_000 + " x " + "1 " * 50_000
     cases = {
         "😀 a@b.cd, 10.0.0.1 é": "😀 [EMAIL], [IP] é",
         "x 10.0.0.1@b.cd +10.100.100.100 y": "x [IP] [PHONE] y",
         "é a@b.cd\n" * 5_000: "é [EMAIL]\n" * 5_000,
-        "a" * 100_000 + " @ " + "1" * 100_000 + " x " + "1 " * 50_000 + "a@" + "b." * 50_000 + "c": None,
+        long_runs + "a@" + "b." * 50_000 + "c": long_runs + "[EMAIL]",
         **{text: text for text in ODD_TEXTS},
     }
-    cases = {text: text[: text.index("a@")] + "[EMAIL]" if text and not masked else masked for text, masked in cases.items()}
     docs = documents(spark, [*cases] * 2, ids=[1, 1, None, *range(3, len(cases))] * 2)
     docs = docs.withColumns({"original": F.col("text"), "_row": F.lit(0), "_spans": F.lit(0)})
     redacted = redact_personal_data(docs)
@@ -88,5 +88,5 @@ def test_the_query_digests_the_seeds(spark, medium_dir):
     for doc in table_rows(medium_dir, "documents"):
         seeds, row = seeds_by_plain_rules(doc["text"]), found[doc["doc_id"]]
         spelled = ",".join(":".join(map(str, seed)) for seed in seeds)
-        assert [row[f"n_{kind}"] for kind in SEED_KINDS] == [sum(seed[0] == kind for seed in seeds) for kind in SEED_KINDS]
+        assert all(row[f"n_{kind}"] == sum(seed[0] == kind for seed in seeds) for kind in SEED_KINDS)
         assert row.base_sha256 == hashlib.sha256(spelled.encode()).hexdigest() and row.spans.startswith(spelled)

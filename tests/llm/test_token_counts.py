@@ -14,7 +14,7 @@ from touchline.llm.token_counts import TokenCounter, with_token_counts
 
 FILE = tokenizer_file(COUNTING_TOKENIZER)
 COUNTER, LIBRARY = TokenCounter.from_file(FILE), Tokenizer.from_file(str(FILE))
-PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "a", "aa", "the", "'s", "'", "é", "1", "00", ".", "漢", "<|endoftext|>"]
+PARTS = [*" \n\t\xa0\x85\x1c", "  ", "a", "aa", "the", "'s", "'", "é", "1", "00", ".", "漢", "<|endoftext|>"]
 
 
 def library_counts(texts):

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import mix_hash, row_slices, run_starts
+from touchline.functions.arrays import bounded_slices, mix_hash, row_slices, run_starts
 from touchline.llm.expressions import text_or_empty
-from touchline.llm.ragged import bounded_slices
 from touchline.runtime import DEFAULT_SEED, collect_bounded
 
 UNDETERMINED = "und"

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from touchline.functions.arrays import to_lists
-from touchline.llm.ragged import bounded_slices, bytes_of, run_sums
+from touchline.functions.arrays import bounded_slices, to_lists
+from touchline.llm.ragged import bytes_of, run_sums
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGED_AWAY = -1
@@ -38,7 +38,8 @@ class MergeTable:
     @staticmethod
     def supports(model: dict) -> bool:
         """Whether the ``model`` of a ``tokenizers`` file merges by rank alone."""
-        return model["type"] == "BPE" and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        variations = ("dropout", "continuing_subword_prefix", "ignore_merges")
+        return model["type"] == "BPE" and not any(map(model.get, variations))
 
     @classmethod
     def of(cls, model: dict) -> "MergeTable":

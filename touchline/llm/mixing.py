@@ -109,7 +109,7 @@ def mix_documents(
     source: str = "source",
 ) -> DataFrame:
     """Every row of ``docs``, unchanged, as many times as ``with_copies`` says."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"))
+    packed = docs.select(F.struct("*"), key, source, size).toDF("row", "id", "source", "size")
     counted = with_copies(packed, weights, F.col("size"), method, "id")
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 

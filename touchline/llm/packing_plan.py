@@ -57,7 +57,8 @@ def plan_layouts(histogram: Mapping[int, int], window: int) -> list[Layout]:
 
 def filling_combinations(classes: int) -> np.ndarray:
     """All ascending triples that add up to ``classes``, in which 0 stands for no piece."""
-    return np.array([(a, b, classes - a - b) for a in range(classes // 3 + 1) for b in range(a, (classes - a) // 2 + 1)])
+    first_two = ((a, b) for a in range(classes // 3 + 1) for b in range(a, (classes - a) // 2 + 1))
+    return np.array([(a, b, classes - a - b) for a, b in first_two])
 
 
 def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:

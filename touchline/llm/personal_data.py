@@ -115,7 +115,8 @@ def with_personal_spans(
     span = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), F.struct("kind", "start", "end").alias("span"))
     per_row = personal.groupBy("row").agg(F.sort_array(F.collect_set(span))["span"])
     row_name, spans_name = unused_name(docs, "_row"), unused_name(docs, "_found")
-    joined = docs.withColumn(row_name, row).join(broadcast_if_small(per_row.toDF(row_name, spans_name)), row_name, "left")
+    per_row = broadcast_if_small(per_row.toDF(row_name, spans_name))
+    joined = docs.withColumn(row_name, row).join(per_row, row_name, "left")
     return joined.withColumn(name, F.coalesce(spans_name, F.array().cast(_SPANS))).drop(row_name, spans_name)
 
 

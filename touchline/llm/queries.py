@@ -113,4 +113,5 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _spelled(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from touchline.functions.arrays import bounded_slices
+
 _SLICE_BYTES = 4 * 2**20
 
 
@@ -18,15 +20,6 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def bounded_slices(loads: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices whose loads add up to at most ``limit``; a heavier item is a slice by itself."""
-    totals, start = np.cumsum(loads, dtype=np.int64), 0
-    while start < len(loads):
-        end = max(start + 1, int(np.searchsorted(totals, totals[start] - loads[start] + limit, side="right")))
-        yield slice(start, end)
-        start = end
-
-
 def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole non-null texts, so that working memory does not depend on the size of Spark's batches."""
     return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)

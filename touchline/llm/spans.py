@@ -82,4 +82,5 @@ def _reach(ordered: Column) -> Column:
 def _between(chunks: Column, start: Column, end: Column) -> Column:
     """A substring of a text in chunks. Taking it from the text itself would count characters from the beginning."""
     touched = F.sequence((start / _CHUNK).cast("int"), (end / _CHUNK).cast("int"))
-    return F.substr(F.array_join(F.transform(touched, lambda at: F.get(chunks, at)), ""), start % _CHUNK + 1, end - start)
+    stretch = F.array_join(F.transform(touched, lambda at: F.get(chunks, at)), "")
+    return F.substr(stretch, start % _CHUNK + 1, end - start)
