@@ -11,6 +11,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -98,7 +99,7 @@ def _role(tag: str, attribute_text: str) -> int:
         if hidden or _INVISIBLE.search(attributes.get("style", "")):
             return UNREAD
         # The id of a heading usually repeats its words.
-        keys = ("class", "role") if tag[0] == "h" and tag[1:].isdigit() else ("class", "id", "role", "itemprop")
+        keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
         names = _DESCRIPTION.sub("", " ".join(attributes.get(key, "") for key in keys))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
     if tag in _UNREAD_TAGS:

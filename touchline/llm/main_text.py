@@ -5,7 +5,6 @@ links are not, and the rest are undecided. In the second pass the undecided inhe
 neighbours. Before both, what the markup itself names as a menu, advert, comment or the like is set aside.
 """
 
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import text_or_empty
-from touchline.llm.html_blocks import CONTENT, FURNITURE, HEADER, PLAIN, Block, Element, split_page
+from touchline.llm.html_blocks import HEADINGS, Block, split_page
+from touchline.llm.html_layout import read_layout
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -28,7 +28,6 @@ STOP_WORDS = frozenset(
     al como con del el ella esta ha las lo los más no para pero por su sus una y
     """.split()
 )
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 GOOD, BAD, NEAR_GOOD, AMBIGUOUS = "good", "bad", "near good", "ambiguous"
 
@@ -47,28 +46,28 @@ class BlockRules:
     def extract(self, page: str) -> str:
         """The kept blocks of one page, joined by line feeds."""
         blocks, elements = split_page(page)
-        article = _find_article(blocks, elements)
-        labels = {at: self.classify(blocks[at]) for at in _outside_furniture(blocks, elements, article)}
+        layout = read_layout(blocks, elements)
+        labels = {at: self.classify(blocks[at]) for at in layout.candidates}
         if GOOD not in labels.values():
             self._promote_longest(blocks, labels)
-
         before, after = _nearest_decided(labels, labels), _nearest_decided(labels, reversed(labels))
-        # Where the markup declares the article, its edges vouch for the blocks beside them.
-        edge = GOOD if article.role == CONTENT else BAD
 
         def inherits_good(at: int) -> bool:
-            good = [other for other in (before[at], after[at]) if labels.get(other, edge) == GOOD]
-            if len(good) != 1 or labels[at] == NEAR_GOOD or edge == GOOD:
+            block, neighbours = blocks[at], (before[at], after[at])
+            if at in layout.declared:
+                # Inside a declared article, only a short block between two bad ones is lost.
+                return len(block.text) >= self.short_length or any(labels.get(other) != BAD for other in neighbours)
+            good = [other for other in neighbours if labels.get(other) == GOOD]
+            if len(good) != 1 or labels[at] == NEAR_GOOD:
                 return bool(good)
-            introduces = blocks[at].element.tag in _HEADINGS and good[0] > at
-            return introduces or _share_container(blocks, good[0], at)
+            return (block.element.tag in HEADINGS and good[0] > at) or _share_container(blocks, good[0], at)
 
         kept = (at for at, label in labels.items() if label == GOOD or (label != BAD and inherits_good(at)))
         return "\n".join(blocks[at].text for at in kept)
 
     def classify(self, block: Block) -> str:
         """The first pass: a block's label from its link density, length and stop-word density."""
-        if block.link_density > self.max_link_density:
+        if block.link_density > self.max_link_density and block.element.tag != "h1":
             return BAD
         if len(block.text) < self.short_length:
             return AMBIGUOUS
@@ -108,53 +107,6 @@ def _share_container(blocks: list[Block], good: int, other: int) -> bool:
     return container.first <= other < container.end
 
 
-def _find_article(blocks: list[Block], elements: list[Element]) -> Element:
-    """The element that the article lies in, which is the whole page if the markup gives no hint."""
-    prose, titled = Counter(), {block.element for block in blocks if block.element.tag == "h1"}
-    for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_density)
-    all_prose, page = prose.total(), elements[0]
-    for element in reversed(elements[1:]):
-        # A form or a "sidebar-layout" around the headline and most of the text is only a wrapper.
-        wraps = element.tag in ("div", "form") and element in titled and prose[element] > all_prose / 2
-        if wraps and element.role == FURNITURE:
-            element.role = PLAIN
-        if element.role in (PLAIN, CONTENT):
-            prose[element.parent] += prose[element]
-        if element.role != FURNITURE and element in titled:
-            titled.add(element.parent)
-
-    roles = _effective_roles(elements)
-    usable = [element for element in elements if roles[element] < HEADER and prose[element]]
-    articles = [element for element in usable if element.tag == "article"]
-    if titled_articles := [element for element in articles if element in titled]:
-        return max(titled_articles, key=prose.get)
-    # These are nested, outermost first.
-    large = [element for element in usable if prose[element] > prose[page] / 2 and element.tag != "h1"]
-    declared = [element for element in large if element.role == CONTENT]
-    around_title = [element for element in large if element in titled and element.tag not in ("html", "body")]
-    return ([element for element in declared if element in titled] or around_title or declared[:1] or [page])[-1]
-
-
-def _effective_roles(elements: list[Element]) -> dict[Element, int]:
-    """For every element, the role furthest from the article among itself and those around it."""
-    roles = {}
-    for element in elements:
-        roles[element] = max(element.role, roles.get(element.parent, PLAIN))
-    return roles
-
-
-def _outside_furniture(blocks: list[Block], elements: list[Element], article: Element) -> list[int]:
-    """The article's blocks that the markup does not rule out. Of its own header only the headings count."""
-    roles = _effective_roles(elements)
-
-    def counts(element: Element) -> bool:
-        is_title = roles[element] == HEADER and article.role == CONTENT and element.tag in _HEADINGS
-        return roles[element] < HEADER or is_title
-
-    return [at for at in range(article.first, article.end) if counts(blocks[at].element)]
-
-
 def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html: str = "html") -> DataFrame:
     """Add or replace ``text`` on every row, without a shuffle: the page's article, one block to a line.
 
