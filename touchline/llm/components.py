@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.runtime import broadcast_if_small, materialize
+from touchline.runtime import broadcast_if_small, materialize, materialize_columns
 
 # Once contraction leaves no more links than this, one task finishes them.
 _TASK_LINKS = 500_000
@@ -45,7 +45,8 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
 def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     merged = broadcast_if_small(_merge_neighbours(links, depth))
     renamed = with_component(with_component(links, merged, "node", "node"), merged, "other", "other")
-    rest = materialize(
+    # A checkpoint would keep its size estimate, which every round's joins multiply until planning stalls.
+    rest = materialize_columns(
         renamed.where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
