@@ -5,13 +5,34 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.sql import functions as F
 
-from tests.support import examples_frame, logistic_scores, pairwise_auc, quick_classifiers, scores_by_id, solve_logistic
+from tests.support import (
+    examples_frame,
+    grow_plainly,
+    logistic_scores,
+    pairwise_auc,
+    quick_classifiers,
+    scores_by_id,
+    solve_logistic,
+)
 from touchline import models
 from touchline.models.saving import load_model, model_tables
 from touchline.models.validation import held_out_scores
 from touchline.sources.store import Store
 
-CLASSIFIERS = quick_classifiers() | {"knn": models.NearestNeighbours(order=["id"])}
+CLASSIFIERS = quick_classifiers() | {
+    "knn": models.NearestNeighbours(order=["id"]),
+    "decision_tree": models.DecisionTree(features_in_order=True),
+}
+
+
+def scores_of_the_plain_tree(points, target, unseen):
+    nodes = {path: rest for path, *rest in grow_plainly(points[~unseen], target[~unseen])}
+
+    def share(point, path="T"):
+        rows, positives, feature, threshold = nodes[path]
+        return positives / rows if feature is None else share(point, path + "LR"[int(point[feature] > threshold)])
+
+    return [share(point) for point in points[unseen]]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +57,12 @@ def test_a_fold_is_scored_as_by_a_saved_model_that_never_saw_it(spark, tmp_path,
 
     shared = held_out[(held_out.model == name) & (held_out.fold == 1)]
     assert list(shared.prediction) == list(shared.score > model.threshold)
-    assert pairwise_auc(shared.target, shared.score) > 0.78
+    if name == "decision_tree":
+        assert list(shared.score) == scores_of_the_plain_tree(*tilted, unseen=np.arange(450) % 3 == 1)
+    else:
+        assert pairwise_auc(shared.target, shared.score) > 0.78
     # Bin edges and iterative solvers vary a little with the partitioning, so only some models agree exactly.
-    if name in ("logistic", "knn", "adaboost"):
+    if name in ("logistic", "knn", "adaboost", "decision_tree", "random_forest"):
         np.testing.assert_allclose(shared.score, alone, atol=1e-4)
     else:
         assert np.corrcoef(shared.score, alone)[0, 1] > 0.85

@@ -216,7 +216,7 @@ def continuous():
 
 @pytest.mark.parametrize("min_leaf", [1, 20])
 def test_every_node_of_a_tree_has_the_exactly_best_threshold(spark, continuous, min_leaf):
-    model = models.DecisionTree(min_leaf=min_leaf).fit(examples_frame(spark, *continuous))
+    model = models.DecisionTree(min_leaf=min_leaf, features_in_order=True).fit(examples_frame(spark, *continuous))
     found = model.named_nodes().select("path", "rows", "positives", "feature", "cut")
     assert_same_rows(found, grow_plainly(*continuous, min_leaf=min_leaf))
 

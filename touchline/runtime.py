@@ -86,7 +86,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_columns(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: better for a long table whose readers each want a few columns."""
+    """Like ``materialize``, but as Parquet: better for readers that want a few columns, and for loops of joins.
+
+    A checkpoint inherits the planner's estimate of its size, whereas a table starts again from its real size.
+    """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
