@@ -14,7 +14,7 @@ from touchline.llm.packing import assemble_sequences, pack_documents, place_piec
 from touchline.llm.packing_plan import filling_combinations, plan_layouts, solve_repeats
 from touchline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from touchline.llm.tables import tokenizer_file
-from touchline.llm.token_ids import TokenEncoder
+from touchline.llm.token_ids import TokenEncoder, TokenizerSpec
 
 FILE = tokenizer_file(PACKING_TOKENIZER)
 LIBRARY = Tokenizer.from_file(str(FILE))
@@ -37,7 +37,7 @@ def sequence_lengths(pieces, window):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_the_encoder_gives_the_librarys_ids(name):
     definition = tokenizer_file(name).read_text()
-    encoder, library = TokenEncoder(definition), Tokenizer.from_str(definition)
+    encoder, library = TokenEncoder(TokenizerSpec.parse(definition)), Tokenizer.from_str(definition)
 
     @settings(max_examples=150, deadline=None)
     @given(st.lists(st.text(max_size=20) | st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1))
@@ -49,6 +49,12 @@ def test_the_encoder_gives_the_librarys_ids(name):
     check()
 
 
+def test_every_latin_character_is_encoded_as_by_the_library():
+    texts = [f"{char} A{char}b {char}'S 1{char}{char}." for char in map(chr, range(0x250))]
+    ids, counts = TokenEncoder(TokenizerSpec.parse(FILE.read_text())).encode(pa.array(texts))
+    assert [[*part, 1] for part in np.split(ids, np.cumsum(counts)[:-1])] == [*map(ids_of, texts)]
+
+
 def test_repeats_meet_the_conditions_of_an_optimum():
     classes = 48
     combinations = filling_combinations(classes)
@@ -99,7 +105,8 @@ def test_odd_rows_survive_a_round_trip_through_sequences(spark):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = documents(spark, ["a " * 7, "a " * 8])
     sequences = assemble_sequences(pack_documents(docs, FILE, end_id=1, window=12), pad_id=7, window=12).collect()
-    assert {row.n_tokens: np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() for row in sequences} == {8: [], 9: [7] * 3}
+    padding = {row.n_tokens: np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() for row in sequences}
+    assert padding == {8: [], 9: [7] * 3}
 
 
 def test_empty_tables_and_overlong_pieces(spark):

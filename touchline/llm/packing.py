@@ -17,11 +17,12 @@ from touchline.functions.arrays import to_byte_rows
 from touchline.llm.expressions import text_or_empty
 from touchline.llm.packing_plan import Slot, plan_layouts, slots_of
 from touchline.llm.ragged import run_indices, text_slices
-from touchline.llm.token_ids import TokenEncoder
+from touchline.llm.token_ids import TokenEncoder, TokenizerSpec
 from touchline.operators.ordering import row_in_partition
 from touchline.runtime import broadcast_if_small, collect_bounded, local_frame, materialize_columns
 
 WINDOW = 2048
+_SLICE_BYTES = 6 * 2**20
 _ID = np.dtype("<u4")
 
 
@@ -40,12 +41,12 @@ def cut_pieces(
     Every document ends with ``end_id``, so a null or empty text is one piece of that id. Each row is a document of
     its own, even if its key is null or repeated. Other columns are not read.
     """
-    definition = Path(tokenizer).read_text(encoding="utf-8")
+    spec = TokenizerSpec.parse(Path(tokenizer).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(definition)
+        encoder = TokenEncoder(spec)
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], _SLICE_BYTES):
                 ids, counts = encoder.encode(batch["text"][part])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(_ID, copy=False), counts + 1
                 pieces = -(-counts // window)
