@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bounded_slices, mix_hash, row_slices, run_starts
 from touchline.llm.expressions import text_or_empty
+from touchline.llm.ragged import use_small_batches
 from touchline.runtime import DEFAULT_SEED, collect_bounded
 
 UNDETERMINED = "und"
@@ -113,14 +114,15 @@ class LanguageProfiles:
         Only the text is looked at, and ties go to the first name. A text that is null or has no letter is ``und``
         with score 0, and so is every text if no language was learned.
         """
-        verdict = self._verdict(text)
+        verdict = self._verdict(docs, text)
         return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
 
     def keep_identified(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The unchanged rows whose text is nearer to a learned language than chance would bring it."""
-        return docs.where(self._verdict(text)["score"] > _CHANCE_DEVIATIONS / self.encoder.dimensions**0.5)
+        return docs.where(self._verdict(docs, text)["score"] > _CHANCE_DEVIATIONS / self.encoder.dimensions**0.5)
 
-    def _verdict(self, text: str) -> Column:
+    def _verdict(self, docs: DataFrame, text: str) -> Column:
+        use_small_batches(docs.sparkSession)
         names = np.array([*self.languages, UNDETERMINED], object)
 
         @F.arrow_udf("language string, score double")
@@ -158,6 +160,7 @@ def fit_language_profiles(
         for language, total in sums.items():
             yield pa.record_batch({"language": [language] * len(total), "axis": np.arange(len(total)), "sum": total})
 
+    use_small_batches(labelled.sparkSession)
     examples = labelled.select(F.col(label).cast("string").alias("language"), text_or_empty(text).alias("text"))
     prototypes = (
         examples.where(F.col("language").isNotNull())

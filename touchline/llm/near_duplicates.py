@@ -1,8 +1,8 @@
 """Near-duplicate texts by MinHash with tensored banding (Andoni and Indyk, 2006; Christiani, 2019).
 
 A text gets a small collection of half keys, each of a few minhashes, and every pair of them is the key of one
-table. So 120 tables of 6 minhashes cost 48 minhashes, not 720. Texts that share a key are candidates, and every
-link is confirmed on the full shingle sets. No bucket is ever expanded into pairs:
+table. So the 120 tables of 6 minhashes that a threshold of 0.85 needs cost 48 minhashes, not 720. Texts that share a
+key are candidates, and every link is confirmed on the full shingle sets. No bucket is ever expanded into pairs:
 
 1. Texts with equal sets become one node.
 2. Each node is compared with the most central node of its buckets. That settles a group of near copies with one
@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from touchline.functions.arrays import mix_hash, row_slices, to_lists, to_vectors
 from touchline.llm.components import connected_components, smallest_reachable, with_component
 from touchline.llm.expressions import text_or_empty
-from touchline.llm.ragged import text_slices
+from touchline.llm.ragged import text_slices, use_small_batches
 from touchline.llm.shingles import overlaps, shingle_sets
 from touchline.llm.tiles import TILE, deal_into_tiles
 from touchline.runtime import DEFAULT_SEED, broadcast_if_small, materialize, materialize_columns
@@ -113,6 +113,7 @@ def find_near_duplicates(
     has no words links to nothing. Rows that share a key are one document with the links of them all. A row without
     a key links to nothing, has a null component and is kept. Other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
     sketched = texts.mapInArrow(method.sketch, "id bigint, size bigint, digest binary, halves array<bigint>")
     sketches = materialize_columns(sketched)

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import to_byte_rows
 from touchline.llm.expressions import text_or_empty
 from touchline.llm.packing_plan import Slot, plan_layouts, slots_of
-from touchline.llm.ragged import run_indices, text_slices
+from touchline.llm.ragged import run_indices, text_slices, use_small_batches
 from touchline.llm.token_ids import TokenEncoder, TokenizerSpec
 from touchline.operators.ordering import row_in_partition
 from touchline.runtime import broadcast_if_small, collect_bounded, local_frame, materialize_columns
 
 WINDOW = 2048
-_SLICE_BYTES = 6 * 2**20
 _ID = np.dtype("<u4")
 
 
@@ -46,7 +45,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(spec)
         for batch in batches:
-            for part in text_slices(batch["text"], _SLICE_BYTES):
+            for part in text_slices(batch["text"]):
                 ids, counts = encoder.encode(batch["text"][part])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(_ID, copy=False), counts + 1
                 pieces = -(-counts // window)
@@ -57,6 +56,7 @@ def cut_pieces(
                 columns = [batch["key"][part].take(owner), start, length, counts[owner], packed]
                 yield pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, start bigint, length bigint, doc_tokens bigint, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)

@@ -1,4 +1,4 @@
-"""Batches of texts as flat arrays with a length per text, for use inside tasks."""
+"""Batches of texts as flat arrays with a length per text, and of a size that keeps tasks small."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -6,10 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from touchline.functions.arrays import bounded_slices
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -20,6 +22,15 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a slice at a time, unless the session has its own setting.
+
+    A batch is held several times outside the heap, in buffers that an executor keeps for its later stages.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole non-null texts, so that working memory does not depend on the size of Spark's batches."""
     return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
