@@ -8,13 +8,16 @@ learner changes, such as margins or weights, is its state, which lies in a secon
 generator that yields a ``Request`` for each pass and is sent the result, so several learners can share their passes.
 """
 
+import io
 import pickle
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import lru_cache, partial
+from types import FunctionType
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 
@@ -58,6 +61,7 @@ class Blocks:
         # States are matched to blocks by position, so a lost block must come back with its rows in the same order.
         self._blocks.checkpoint()
         self._states: RDD | None = None
+        self._pairs = self._blocks.map(lambda block: (block, {}))
         self._replaced: list[RDD] = []
         self._updates = 0
         self._depth = 1
@@ -93,18 +97,15 @@ class Blocks:
 
     def summarize(self, measure: Callable[[tuple], Any], add: Callable[[Any, Any], Any]) -> Any:
         """One pass: measure every pair of a block and its states, and add up the results."""
-        summary = self._pairs().map(measure).treeReduce(add, self._depth)
+        summary = self._pairs.map(_Shipped(measure)).treeReduce(_Shipped(add), self._depth)
         self._free_replaced()
         return summary
 
-    def _pairs(self) -> RDD:
-        return self._blocks.zip(self._states) if self._states else self._blocks.map(lambda block: (block, {}))
-
     def _update(self, advance: Callable[[tuple], dict]) -> None:
         """Replace the states as part of the next pass."""
-        states = _cached(self._pairs().map(advance))
+        states = _cached(self._pairs.map(_Shipped(advance)))
         self._replaced += filter(None, [self._states])
-        self._states = states
+        self._states, self._pairs = states, self._blocks.zip(states)
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             states.checkpoint()
@@ -114,6 +115,30 @@ class Blocks:
             self._replaced.pop().unpersist()
 
 
+@dataclass(frozen=True)
+class _Shipped:
+    """A task function whose library code is pickled once for all passes. Doing it anew takes a third of a short one."""
+
+    function: Callable
+
+    def __call__(self, *arguments: Any) -> Any:
+        return self.function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        buffer = io.BytesIO()
+        _CodeReusingPickler(buffer).dump(self.function)
+        return pickle.loads, (buffer.getvalue(),)
+
+
+class _CodeReusingPickler(pickle.Pickler):
+    _pickled = staticmethod(lru_cache(cloudpickle.dumps))
+
+    def reducer_override(self, item: Any) -> Any:
+        if isinstance(item, type | FunctionType) and item.__module__.startswith("touchline."):
+            return pickle.loads, (self._pickled(item),)
+        return NotImplemented
+
+
 def _cached(items: RDD) -> RDD:
     """Items are stored one by one, which lets Spark zip two caches without repacking them in Python."""
     return items._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
