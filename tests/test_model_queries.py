@@ -201,9 +201,10 @@ def test_the_selected_model_is_the_best_in_cross_validation_and_is_saved(spark,
     assert best.holdout_roc_auc == pytest.approx(pairwise_auc(holdout.target, holdout.score))
 
 
-def test_a_full_tree_fits_its_training_rows(trained):
-    train = trained[classification.clf_decision_tree].query("split == 'train'")
-    assert (train.prediction == train.target).all()
+def test_a_full_tree_leaves_only_identical_profiles_together(spark, medium_dir):
+    scored = classification.clf_decision_tree(spark, medium_dir).where("split = 'train'").toPandas()
+    train = scored.merge(table(medium_dir, preparation.FEATURE_VECTORS_SQL))
+    assert list(train.score) == list(train.groupby(train.features.map(tuple)).target.transform("mean"))
 
 
 def test_the_full_comparison_is_near_the_exact_logistic_model(trained, medium_dir):
