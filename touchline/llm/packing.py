@@ -69,9 +69,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     in the order of their partitions. They are ranked from counts per partition, so the most frequent length is no
     more work than any other.
     """
+    # Longest first, because Parquet sizes its pages by the rows so far and would make huge ones of growing rows.
     stored = materialize_columns(
         pieces.select("length", F.struct("*").alias("piece"))
-        .sortWithinPartitions("length")
+        .sortWithinPartitions(F.desc("length"))
         .withColumns({"part": F.spark_partition_id(), "row": row_in_partition()})
     )
     runs = stored.groupBy("length", "part").agg(F.count("*").alias("pieces"), F.min("row").alias("first_row"))
