@@ -21,18 +21,26 @@ def read_layout(blocks: list[Block], elements: list[Element]) -> Layout:
     roles = {}
     for element in elements:
         roles[element] = max(element.role, roles.get(element.parent, PLAIN))
-    article = _find_article([element for element in elements if roles[element] < HEADER], prose, titled)
+    usable = [element for element in elements if roles[element] < HEADER]
+    side_by_side = Counter()
+    for block in blocks:
+        side_by_side[block.element.parent] += _unlinked_length(block) * (roles[block.element] < HEADER)
+    article = _find_article(usable, prose, titled, longest_run=max(side_by_side.values(), default=0))
 
     layout = Layout([], set())
     for at in range(article.first, article.end):
         role, tag = roles[blocks[at].element], blocks[at].element.tag
-        if role < HEADER or (role == HEADER and article.role == CONTENT and tag in HEADINGS):
+        if role < HEADER or (role == HEADER and roles[article] == CONTENT and tag in HEADINGS):
             layout.candidates.append(at)
             if role != PLAIN:
                 layout.declared.add(at)
     return layout
 
 
+def _unlinked_length(block: Block) -> int:
+    return round(len(block.text) * (1 - block.link_density))
+
+
 def _weigh(blocks: list[Block], elements: list[Element]) -> tuple[Counter, set[Element]]:
     """Each element's characters outside links and furniture, and the elements that hold a headline.
 
@@ -40,7 +48,7 @@ def _weigh(blocks: list[Block], elements: list[Element]) -> tuple[Counter, set[E
     """
     prose, titled = Counter(), {block.element for block in blocks if block.element.tag == "h1"}
     for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_density)
+        prose[block.element] += _unlinked_length(block)
     all_prose, around_content = prose.total(), set()
     for element in reversed(elements[1:]):
         holds_article = element in titled or (element.tag == "form" and element in around_content)
@@ -57,16 +65,21 @@ def _weigh(blocks: list[Block], elements: list[Element]) -> tuple[Counter, set[E
     return prose, titled
 
 
-def _find_article(usable: list[Element], prose: Counter, titled: set[Element]) -> Element:
-    """The element that the article lies in, by the best evidence there is. Without any it is the whole page."""
+def _find_article(usable: list[Element], prose: Counter, titled: set[Element], longest_run: int) -> Element:
+    """The element that the article lies in, by the best evidence there is. Without any it is the whole page.
+
+    Comments may outweigh an article together, but each has its own box. So the article is taken to be the innermost
+    element around the headline with as much text as the page's longest run of sibling paragraphs.
+    """
     page = usable[0]
     articles = [element for element in usable if element.tag == "article" and prose[element]]
     # Those with most of the prose are nested, and stand here innermost first.
-    large = [element for element in reversed(usable) if prose[element] > prose[page] / 2 and element.tag != "h1"]
+    large = [element for element in reversed(usable) if prose[element] > prose[page] / 2]
+    enough = min(longest_run, prose[page] // 2 + 1)
+    headed = [element for element in reversed(usable) if element in titled and prose[element] >= enough]
     choices = (
         sorted((element for element in articles if element in titled), key=prose.get, reverse=True),
-        [element for element in large if element.role == CONTENT and element in titled],
-        [element for element in large if element in titled and element.tag not in ("html", "body")],
+        [element for element in headed if element.tag not in ("h1", "html", "body")],
         [element for element in large if element.tag == "article"],
         [element for element in reversed(large) if element.role == CONTENT],
         articles if len(articles) == 1 and page not in titled else [],
