@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -104,11 +104,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize one side of a join, measuring it on the way: broadcast it if it fits, else have it shuffled."""
-    measured = Observation()
+    """Materialize and measure one side of a join: broadcast it if it fits, else leave it to be shuffled."""
+    df = materialize(df)
     row_bytes = sum((_bytes_of(df[index], field.dataType) for index, field in enumerate(df.schema)), F.lit(_WORD))
-    df = materialize(df.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(df) if (measured.get.get("bytes") or 0) <= max_bytes else df.hint("merge")
+    size = df.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return F.broadcast(df) if size <= max_bytes else df.hint("merge")
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
