@@ -5,6 +5,9 @@ vectors that agree on all of them share a bucket. Equal vectors are first folded
 buckets that one node leads form a group, so near copies travel a few times and not once per table. Groups are
 compared in tiles of bounded size, which return counts and a spanning forest in place of pairs. A pair is counted
 only for the first table in which it shares a bucket.
+
+Vectors within half the linking angle of a crowded group's leader are all linked to each other. Such a core is counted
+without comparing its members, so a mass of near copies costs work in proportion to its size.
 """
 
 import math
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import mix_hash, row_slices, to_matrix, to_vectors
@@ -28,7 +31,7 @@ _CHANCE_MATES = 0.1
 # On this grid projections are exact in double precision, so a vector's keys are the same in every task.
 _GRID = 2.0**18
 _WINDOW_ROWS = 128
-_BLOCK_VECTORS = 1_000
+_BLOCK_VECTORS, _BUNDLE_ROWS = 500, 1_000
 
 
 def _collision_rate(width: float, distance: float) -> float:
@@ -117,14 +120,16 @@ class StableHashing:
 
     def _close_pairs(self, rows: pa.Table, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows that their tile compares and that reach the threshold, a bounded number at a time."""
-        group, low, high, block = (rows[name].to_numpy() for name in (*TILE, "block"))
+        group, low, high, block, core = (rows[name].fill_null(0).to_numpy() for name in (*TILE, "block", "core"))
+        in_core = rows["core"].is_valid().to_numpy()
         tile = np.cumsum(np.concatenate([[0], (group[1:] != group[:-1]) | (np.diff(low) != 0) | (np.diff(high) != 0)]))
         for start in range(0, len(rows), _WINDOW_ROWS):
             window = slice(start, start + _WINDOW_ROWS)
             end = np.searchsorted(tile, tile[window][-1], side="right")
             first, second = np.argwhere(units[window] @ units[start:end].T >= self.threshold).T + start
             facing = (block[first] != block[second]) | (low[first] == high[first])
-            wanted = (first < second) & (tile[first] == tile[second]) & facing
+            counted = in_core[first] & in_core[second] & (core[first] == core[second])
+            wanted = (first < second) & (tile[first] == tile[second]) & facing & ~counted
             first, second = first[wanted], second[wanted]
             for part in row_slices(len(first), self.tables):
                 yield first[part], second[part]
@@ -178,7 +183,8 @@ def find_duplicate_embeddings(
     )
 
 
-def _compare_candidates(nodes: DataFrame, hashing: StableHashing, block_vectors: int) -> DataFrame:
+def _groups(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each ``node`` with every ``group`` that it is in, and the ``tables`` in which it shares that leader's bucket."""
     keys = (
         nodes.select("node", "scope", "vector")
         .mapInArrow(hashing.key_batches, "node bigint, scope bigint, keys array<bigint>")
@@ -187,12 +193,47 @@ def _compare_candidates(nodes: DataFrame, hashing: StableHashing, block_vectors:
     )
     buckets = keys.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("members"))
     leaders = broadcast_if_small(buckets.where(F.col("members") > 1).drop("members"))
-    members = keys.join(leaders, "bucket").groupBy("group", "node").agg(F.collect_list("table").alias("tables"))
-    tiles = broadcast_if_small(deal_into_tiles(materialize(members), F.lit(1), block_vectors, settled=F.lit(False)))
+    return keys.join(leaders, "bucket").groupBy("group", "node").agg(F.collect_list("table").alias("tables"))
+
+
+def _cores(members: DataFrame, nodes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """The nodes within half the linking angle of the leader of their largest crowded group, which is their ``core``."""
+
+    def dot(first: str, second: str) -> Column:
+        products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    crowds = broadcast_if_small(members.groupBy("group").count().where(F.col("count") > block_vectors))
+    largest = F.max(F.struct("count", "group"))["group"].alias("core")
+    chosen = broadcast_if_small(members.join(crowds, "group").groupBy("node").agg(largest))
+    hubs = nodes.join(crowds, F.col("node") == F.col("group")).select("node", "vector").toDF("core", "hub")
+    own, hub = dot("vector", "vector"), dot("hub", "hub")
+    # Lengths that overflow or underflow fail this test, and their vectors are compared in tiles.
+    cosine = F.when(F.least(own, hub) > 1e-200, dot("vector", "hub") / F.sqrt(own) / F.sqrt(hub))
+    is_tight = cosine.between(math.sqrt((1 + threshold) / 2) + 1e-9, 1 + 1e-9)
+    tight = nodes.join(chosen, "node").join(broadcast_if_small(hubs), "core").where(is_tight)
+    return tight.groupBy("node", "core").agg(F.sum("copies").alias("copies"))
+
+
+def _compare_candidates(nodes: DataFrame, hashing: StableHashing, block_vectors: int) -> DataFrame:
+    """Rows of a ``node``, a number of ``links`` that it has, and an ``other`` node that it is connected with."""
+    members = materialize(_groups(nodes, hashing))
+    cores = broadcast_if_small(_cores(members, nodes, hashing.threshold, block_vectors))
+    core_sizes = broadcast_if_small(cores.groupBy("core").agg(F.sum("copies").alias("size")))
+    in_cores = cores.join(core_sizes, "core").select("node", F.col("size") - F.col("copies"), "core")
+
+    members = members.join(cores.drop("copies"), "node", "left")
+    per_core = members.where(F.col("core").isNotNull()).groupBy("group", "core").count()
+    main = per_core.groupBy("group").agg(F.max(F.struct("count", "core"))["core"].alias("main"))
+    settled = F.coalesce(F.col("core") == F.col("main"), F.lit(False))
+    members = members.join(broadcast_if_small(main), "group", "left")
+    tiles = broadcast_if_small(deal_into_tiles(members, F.lit(1), block_vectors, settled).drop("main"))
+
     # Most tiles hold two or three vectors, so a call works on a bundle of them.
-    bundles = tiles.count() // block_vectors + 1
+    bundles = tiles.count() // _BUNDLE_ROWS + 1
     bundled = nodes.select("node", "copies", "vector").join(tiles, "node")
     bundled = bundled.withColumns({"bundle": F.pmod(F.xxhash64(*TILE), F.lit(bundles)), "length": F.size("vector")})
-    return group_for_work(bundled, "bundle", "length").applyInArrow(
+    in_tiles = group_for_work(bundled, "bundle", "length").applyInArrow(
         lambda rows: hashing.compare_tiles(rows), "node bigint, links bigint, other bigint"
     )
+    return in_tiles.union(in_cores)
