@@ -8,7 +8,7 @@ Guestrin, 2016; Ke et al., 2017). Only the smaller child of a split is measured;
 import heapq
 from abc import abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -333,6 +333,8 @@ class GradientBoosting(_LevelwiseBoosting):
     """
 
     max_depth: int = 3
+    max_bins: int = field(default=64, kw_only=True)
+    exact_cuts = True
 
     def sum_count(self) -> int:
         return _RISE + 1

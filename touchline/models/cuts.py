@@ -75,7 +75,8 @@ def joined(tables: Sequence[Columns]) -> Columns:
 def merged(*tables: Cells) -> Cells:
     """Cells with equal keys added up."""
     cells = joined(tables)
-    cells = select(cells, cells.key.argsort())
+    order = cells.key.argsort()
+    cells = Cells(*(column.take(order, axis=-1) for column in cells))
     starts = run_starts(cells.key)
     extremes = np.minimum.reduceat(cells.low, starts), np.maximum.reduceat(cells.high, starts)
     return Cells(cells.key[starts], np.add.reduceat(cells.amounts, starts, axis=-1), *extremes)
