@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, random_words, table_rows
 from touchline.llm.packing import assemble_sequences, pack_documents, place_pieces
-from touchline.llm.packing_plan import filling_combinations, plan_layouts, solve_repeats
+from touchline.llm.packing_plan import filling_combinations, plan_layouts, slots_of, solve_repeats
 from touchline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from touchline.llm.tables import tokenizer_file
 from touchline.llm.token_ids import TokenEncoder, TokenizerSpec
@@ -87,6 +87,36 @@ def test_a_plan_for_trillions_of_tokens_is_small_and_tight():
     assert len(layouts) < 10_000 and padding < 0.01
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 40), min_size=1), st.sampled_from([0, 0.01, 0.2]))
+def test_slots_never_overlap_and_keep_to_the_padding_limit(histogram, max_padding):
+    taken = [
+        slot.first_position + place // slot.per_repeat * slot.stride + place % slot.per_repeat * slot.slot_length + at
+        for slot in slots_of(plan_layouts(histogram, 30), 30, max_padding)
+        for place in range(slot.end_rank - slot.first_rank)
+        for at in range(slot.slot_length)
+    ]
+    positions, tokens = set(taken), sum(length * count for length, count in histogram.items())
+    assert len(taken) == len(positions) == tokens
+    assert all(position % 30 == 0 or position - 1 in positions for position in positions)
+    assert (max(positions) // 30 + 1) * 30 - tokens < max_padding * tokens + 30
+
+
+def test_texts_just_over_half_a_window_are_cut_unless_padding_is_allowed(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    docs, ids = documents(spark, [text] * 100), ids_of(text)
+    pieces = pack_documents(docs, FILE, end_id=1, window=24).collect()
+    assert len(sequence_lengths(pieces, 24)) == -(-100 * len(ids) // 24)
+    joined = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(joined[piece.doc_id]) and len(piece.ids) == 4 * piece.length
+        joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert joined == dict.fromkeys(range(100), ids)
+
+    whole = pack_documents(docs, FILE, end_id=1, window=24, max_padding=24).collect()
+    assert sequence_lengths(whole, 24) == [len(ids)] * 100
+
+
 def test_odd_rows_survive_a_round_trip_through_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 47, "a " * 48, " ".join(random_words(1, 5_000)), *["one hot length"] * 200]
     docs = documents(spark, texts, ids=[None, *range(1, 12), *[99] * 200]).withColumn("offset", F.lit("old"))

@@ -1,7 +1,8 @@
 """Packs documents into training sequences of a fixed window, with little padding.
 
 ``cut_pieces`` tokenizes and cuts a document only where it exceeds the window. ``place_pieces`` gives each piece its
-sequence and offset, by a plan that is made from the histogram of lengths. ``assemble_sequences`` joins and pads them.
+sequence and offset, by a plan that is made from the histogram of lengths, and cuts pieces once more only where whole
+ones would leave too much padding. ``assemble_sequences`` joins and pads them.
 Ids travel as binary values of little-endian unsigned 32-bit integers, the form in which trainers map them.
 """
 
@@ -22,14 +23,21 @@ from touchline.operators.ordering import row_in_partition
 from touchline.runtime import broadcast_if_small, collect_bounded, local_frame, materialize_columns
 
 WINDOW = 2048
+MAX_PADDING = 0.002
 _ID = np.dtype("<u4")
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str | Path, end_id: int, window: int = WINDOW, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer: str | Path,
+    end_id: int,
+    window: int = WINDOW,
+    key: str = "doc_id",
+    text: str = "text",
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """The pieces of all documents, each with its ``ids``, ``sequence_id`` and ``offset``."""
-    return place_pieces(cut_pieces(docs, tokenizer, end_id, window, key, text), window)
+    return place_pieces(cut_pieces(docs, tokenizer, end_id, window, key, text), window, max_padding)
 
 
 def cut_pieces(
@@ -62,8 +70,11 @@ def cut_pieces(
     return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add or replace ``sequence_id`` and ``offset`` on rows with a ``length`` from 1 to ``window``.
+def place_pieces(pieces: DataFrame, window: int = WINDOW, max_padding: float = MAX_PADDING) -> DataFrame:
+    """Add or replace ``sequence_id`` and ``offset`` on rows with ``start``, ``ids`` and a ``length`` up to ``window``.
+
+    Whatever the lengths, the padding is less than ``max_padding`` of all tokens plus one window. To that end pieces
+    of the emptiest sequences may be cut in two; with a ``max_padding`` as large as the window, none is.
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length are interchangeable, and take their places
     in the order of their partitions. They are ranked from counts per partition, so the most frequent length is no
@@ -83,7 +94,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     if not all(length and 1 <= length <= window for length in histogram):
         raise ValueError(f"Every piece needs a length from 1 to {window}.")
     schema = ", ".join(f"{name} bigint" for name in Slot._fields)
-    slots = local_frame(pieces.sparkSession, slots_of(plan_layouts(histogram, window)), schema)
+    slots = local_frame(pieces.sparkSession, slots_of(plan_layouts(histogram, window), window, max_padding), schema)
 
     rank = F.col("row") + F.col("shift")
     in_slot = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
@@ -92,9 +103,24 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         .join(F.broadcast(slots), in_slot)
         .withColumn("place", rank - F.col("first_rank"))
     )
-    piece = F.col("piece").withField("sequence_id", F.expr("first_sequence + place div per_sequence"))
-    piece = piece.withField("offset", F.expr("first_offset + place % per_sequence * length"))
-    return placed.select(piece.alias("piece")).select("piece.*")
+    position = F.expr("first_position + place div per_repeat * stride + place % per_repeat * length")
+    return _cut_at_window_ends(placed.select("piece", position.alias("position")), window)
+
+
+def _cut_at_window_ends(placed: DataFrame, window: int) -> DataFrame:
+    """The part of each ``piece`` in every sequence that it touches from its ``position`` on, which are one or two."""
+    touched = F.expr(f"sequence(position div {window}, (position + piece.length - 1) div {window})")
+    piece, position, sequence = F.col("piece"), F.col("position"), F.col("sequence")
+    begin = F.greatest(position, sequence * window)
+    skipped, length = begin - position, F.least(position + piece["length"], (sequence + 1) * window) - begin
+    part = (
+        piece.withField("start", piece["start"] + skipped)
+        .withField("length", length)
+        .withField("ids", F.substr(piece["ids"], skipped * _ID.itemsize + 1, length * _ID.itemsize))
+        .withField("sequence_id", sequence)
+        .withField("offset", begin % window)
+    )
+    return placed.withColumn("sequence", F.explode(touched)).select(part.alias("part")).select("part.*")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Lengths are rounded up to a few hundred classes. All combinations of up to three classes that fill a window are
 listed, and least squares finds how often to repeat each so that together they match the histogram. The rounded
-repeats are stocked with real lengths, and what is left over is packed greedily. The work and the size of the plan
-depend on the window alone, not on the number of pieces.
+repeats are stocked with real lengths, and what is left over is packed greedily. Some histograms have no tight
+packing, as when most pieces are just over half a window long; then the emptiest sequences are closed up. The work and
+the size of the plan depend on the window alone, not on the number of pieces.
 """
 
 import math
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +29,17 @@ class Layout(NamedTuple):
 
 
 class Slot(NamedTuple):
-    """Where the pieces of one length go, by their rank among that length: ``per_sequence`` into each sequence."""
+    """Where the pieces of one length go, by their rank among that length: ``per_repeat`` every ``stride`` positions.
+
+    Positions count through all sequences, as if these were laid end to end.
+    """
 
     slot_length: int
     first_rank: int
     end_rank: int
-    first_sequence: int
-    per_sequence: int
-    first_offset: int
+    first_position: int
+    per_repeat: int
+    stride: int
 
 
 def plan_layouts(histogram: Mapping[int, int], window: int) -> list[Layout]:
@@ -121,14 +126,25 @@ def _pack_greedily(layouts: list[Layout], stock: Counter, window: int) -> list[L
     return layouts
 
 
-def slots_of(layouts: list[Layout]) -> Iterator[Slot]:
-    """Number the sequences from 0, and hand out the ranks of every length."""
-    handed_out, sequence = Counter(), 0
-    for layout in layouts:
-        offset = 0
+def slots_of(layouts: list[Layout], window: int, max_padding: float) -> Iterator[Slot]:
+    """Lay the sequences out from the fullest to the emptiest, and hand out the ranks of every length.
+
+    Sequences keep their spare room until it adds up to ``max_padding`` of all tokens. If that saves a sequence, the
+    rest follow each other without it, so that their pieces may run over the end of a window.
+    """
+    layouts = sorted(layouts)
+    tokens = sum((window - layout.room) * layout.repeats for layout in layouts)
+    padding = [0, *accumulate(layout.room * layout.repeats for layout in layouts)]
+    padded = bisect_right(padding, max_padding * tokens) - 1
+    if padding[-1] - padding[padded] < window:
+        padded = len(layouts)
+
+    handed_out, start = Counter(), 0
+    for index, layout in enumerate(layouts):
+        position, stride = start, window if index < padded else window - layout.room
         for length, times in layout.runs:
             first_rank = handed_out[length]
             handed_out[length] += times * layout.repeats
-            yield Slot(length, first_rank, handed_out[length], sequence, times, offset)
-            offset += times * length
-        sequence += layout.repeats
+            yield Slot(length, first_rank, handed_out[length], position, times, stride)
+            position += times * length
+        start += stride * layout.repeats

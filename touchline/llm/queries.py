@@ -10,7 +10,7 @@ from touchline.llm.licenses import with_licenses
 from touchline.llm.main_text import with_main_text
 from touchline.llm.mixing import repeating_weights, with_copies
 from touchline.llm.near_duplicates import TensoredMinHash, find_near_duplicates
-from touchline.llm.packing import cut_pieces, place_pieces
+from touchline.llm.packing import pack_documents
 from touchline.llm.personal_data import SEED_KINDS, with_personal_spans
 from touchline.llm.tables import read_corpus_table, tokenizer_file
 from touchline.llm.token_counts import with_token_counts
@@ -66,9 +66,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list every piece with a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
