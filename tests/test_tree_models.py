@@ -248,6 +248,27 @@ def test_gradient_boosting_finds_exact_cuts_inside_coarse_bins(spark, continuous
     np.testing.assert_allclose(scores, boost_plainly(booster, *continuous)[0], atol=1e-9)
 
 
+def test_graded_features_take_one_pass_a_level_and_are_cut_halfway(spark, monkeypatch):
+    dice = np.random.default_rng(5)
+    points = 2.0 * dice.geometric(0.08, size=(600, 2))
+    target = (points.sum(axis=1) + dice.normal(scale=20, size=600) > 60).astype(int)
+    examples, summarize, passes = examples_frame(spark, points, target), Blocks.summarize, itertools.count()
+    monkeypatch.setattr(Blocks, "summarize", lambda *arguments: (next(passes), summarize(*arguments))[1])
+    booster = models.GradientBoosting(trees=3, max_bins=20)
+    model = booster.fit(examples)
+    scores = scores_by_id(model.transform(examples))
+    np.testing.assert_allclose(scores, boost_plainly(booster, points, target)[0], atol=1e-9)
+    assert next(passes) == booster.trees * booster.max_depth + 2
+
+    for tree in model.stages:
+        rows = {0: points}
+        for node in np.flatnonzero(tree.left > 0):
+            values = rows[node][:, tree.feature[node]]
+            left = values <= tree.cut[node]
+            assert tree.cut[node] == (values[left].max() + values[~left].min()) / 2
+            rows[tree.left[node]], rows[tree.left[node] + 1] = rows[node][left], rows[node][~left]
+
+
 def test_boosters_together_need_only_the_passes_of_the_slowest(spark, graded, monkeypatch):
     examples, summarize, passes = examples_frame(spark, *graded), Blocks.summarize, itertools.count()
     monkeypatch.setattr(Blocks, "summarize", lambda *arguments: (next(passes), summarize(*arguments))[1])

@@ -111,13 +111,16 @@ def _start_at(block: Block, nothing: None, priors: np.ndarray) -> np.ndarray:
 
 
 class _Stage:
-    """The trees of one boosting stage while they grow, one per growing set, with what is known of each node."""
+    """The trees of one boosting stage while they grow, one per growing set, with what is known of each node.
 
-    def __init__(self, rows: _Rows, bins: Bins, sum_count: int):
+    Only exact splits need the ``ranges`` of the values in the bins.
+    """
+
+    def __init__(self, rows: _Rows, bins: Bins, ranges: np.ndarray | None, sum_count: int):
         self.roots = np.arange(len(rows.owners))
         self.trees = Trees.of_leaves(self.roots)
         self.sums = np.zeros((3, 0))
-        self._rows, self._bins, self._sum_count = rows, bins, sum_count
+        self._rows, self._bins, self._ranges, self._sum_count = rows, bins, ranges, sum_count
         self._histograms: dict[int, np.ndarray] = {}
 
     def measure_roots(self, step: Step) -> Learner:
@@ -165,8 +168,7 @@ class _Stage:
                     reached.append(cuts.decrease_of(left, whole))
             return np.maximum.reduce(reached)
 
-        edges = self._bins.edges[owner]
-        search = cuts.search_bins(_as_amounts(sums), self._bins.lowest[owner], edges, edges, promise)
+        search = cuts.search_bins(_as_amounts(sums), *self._ranges[:, owner], promise)
         while search.unfinished:
             spans = search.next_spans()
             cells = yield Request(partial(self._rows.cells, trees=self.trees, leaves=nodes, spans=spans), add_cells)
@@ -276,10 +278,11 @@ class _Boosting(Booster):
             grown = len(stages[owner])
             return grown == self.trees or (watches and grown > 0 and grown - used(owner) >= self.patience)
 
+        ranges = (yield from bins.measure_ranges(sets.held_out)) if self.exact_cuts else None
         owners, step = np.arange(len(priors)), partial(_start_at, priors=priors)
         while len(owners):
             rows = _Rows(np.array(sets.held_out), owners, bins.coarse, set_aside)
-            stage = _Stage(rows, bins, self.sum_count())
+            stage = _Stage(rows, bins, ranges, self.sum_count())
             so_far = yield from stage.measure_roots(step)
             for owner, loss in zip(owners, so_far.T, strict=True):
                 losses[owner] += [loss] * (len(stages[owner]) - len(losses[owner]))

@@ -185,24 +185,23 @@ class Search:
         self._waiting = promising(joined([self._waiting, spans]), self.cuts)
 
 
-def search_bins(
-    amounts: np.ndarray, low: np.ndarray, high: np.ndarray, thresholds: np.ndarray, bound: Callable[..., np.ndarray]
-) -> Search:
+def search_bins(amounts: np.ndarray, low: np.ndarray, high: np.ndarray, bound: Callable[..., np.ndarray]) -> Search:
     """Start a search from histograms with the axes (amount, node, feature, bin).
 
-    ``low`` and ``high`` enclose the values in each bin, and ``thresholds`` cut behind it. ``bound`` is like
-    ``promise_of``.
+    ``low`` and ``high`` enclose the values in each bin of each node. ``bound`` is like ``promise_of``.
     """
-    through = amounts.cumsum(axis=-1)
-    whole, before = np.broadcast_to(through[..., -1:], through.shape), through - amounts
-    low, high, thresholds = (np.broadcast_to(array, amounts.shape[1:]) for array in (low, high, thresholds))
-    between = np.where((amounts[COUNT] > 0) & (through[COUNT] < whole[COUNT]), decrease_of(through, whole), NO_CUT)
+    through, occupied = amounts.cumsum(axis=-1), amounts[COUNT] > 0
+    whole = np.broadcast_to(through[..., -1:], through.shape)
+    between = np.where(occupied & (through[COUNT] < whole[COUNT]), decrease_of(through, whole), NO_CUT)
     slots = np.repeat(np.arange(len(between)), between[0].size)
-    at = np.unravel_index(_first_best(slots, between.ravel()), between.shape)
-    cuts = Cuts(*at[:2], thresholds[at], whole[:, *at], through[:, *at], between[at])
-
-    promise = bound(before, amounts, whole)
-    at = np.nonzero((amounts[COUNT] > 1) & (low < high) & (promise >= cuts.decrease[:, None, None] - GINI_TOLERANCE))
+    node, feature, last_bin = at = np.unravel_index(_first_best(slots, between.ravel()), between.shape)
+    next_bin = (occupied[node, feature] & (np.arange(between.shape[-1]) > last_bin[:, None])).argmax(axis=1)
+    threshold = midpoint(*np.nan_to_num([high[at], low[node, feature, next_bin]]))
+    cuts = Cuts(node, feature, threshold, whole[:, *at], through[:, *at], between[at])
+
+    wide, before = (amounts[COUNT] > 1) & (low < high), through - amounts
+    promise = bound(before, amounts, whole) if wide.any() else between
+    at = np.nonzero(wide & (promise >= cuts.decrease[:, None, None] - GINI_TOLERANCE))
     spans = Spans(*at[:2], low[at], high[at], amounts[COUNT][at], whole[:, *at], before[:, *at], promise[at])
     return Search(cuts, spans)
 
