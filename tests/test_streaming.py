@@ -92,3 +92,10 @@ def test_running_means_cross_a_compaction(spark, tmp_path, monkeypatch):
         means = streams.stream_group_mean(spark, data, str(tmp_path / "job"))
     assert_same_rows(means, run_sql(data, preparation.ATTRIBUTE_MEANS_SQL))
     assert store.superseded("means")
+
+
+def test_running_means_keep_no_entry_per_mean_in_a_state_store(spark, odd_dir, tmp_path):
+    means = RunningMeans(spark, str(tmp_path))
+    queries = means.run(stream_table(spark, odd_dir, "ratings"), stream_table(spark, odd_dir, "verdicts"))
+    assert [state for query in queries for batch in query.recentProgress for state in batch.stateOperators] == []
+    assert_same_rows(means.read(), run_sql(odd_dir, preparation.ATTRIBUTE_MEANS_SQL))
