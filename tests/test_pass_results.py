@@ -1,5 +1,7 @@
 """What a booster collects in a pass does not grow with the number of tasks."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -26,3 +28,14 @@ def test_large_histograms_arrive_as_one_sum(spark, monkeypatch, booster):
     model = booster.fit(examples)
     assert set(map(len, arrived)) == {1}
     np.testing.assert_allclose(scores_by_id(model.transform(examples)), from_two_tasks, atol=1e-12)
+
+
+def test_empty_bins_take_no_room_in_what_is_collected(spark, monkeypatch):
+    dice = np.random.default_rng(10)
+    points = np.column_stack([dice.normal(size=300), dice.integers(0, 3, size=(300, 39))])
+    collect, arrived = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rdd: (arrived.append(collect(rdd)), arrived[-1])[1])
+    booster = models.LeafwiseBoosting(trees=1, max_leaves=2)
+    booster.fit(examples_frame(spark, points, (points[:, 0] > 0).astype(int)))
+    full_histogram = 3 * 8 * points.shape[1] * booster.max_bins
+    assert max(len(pickle.dumps(result)) for results in arrived for result in results) < full_histogram / 4
