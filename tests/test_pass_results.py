@@ -39,3 +39,20 @@ def test_empty_bins_take_no_room_in_what_is_collected(spark, monkeypatch):
     booster.fit(examples_frame(spark, points, (points[:, 0] > 0).astype(int)))
     full_histogram = 3 * 8 * points.shape[1] * booster.max_bins
     assert max(len(pickle.dumps(result)) for results in arrived for result in results) < full_histogram / 4
+
+
+@pytest.mark.parametrize(
+    "booster", [models.GradientBoosting(trees=1, max_depth=2), models.AdaBoost(stumps=2)], ids=["gradient", "adaptive"]
+)
+def test_the_cells_of_exact_cuts_stay_on_the_executors(spark, monkeypatch, booster):
+    dice = np.random.default_rng(12)
+    examples = examples_frame(spark, dice.normal(size=(12_000, 3)), dice.integers(0, 2, size=12_000))
+    from_two_tasks = scores_by_id(booster.fit(examples).transform(examples))
+
+    collect, arrived = RDD.collect, []
+    monkeypatch.setattr(TrainingSets, "tasks", lambda sets, visits=1: 4)
+    monkeypatch.setattr("touchline.models.blocks._FAN_IN", 3)
+    monkeypatch.setattr(RDD, "collect", lambda rdd: (arrived.append(collect(rdd)), arrived[-1])[1])
+    model = booster.fit(examples)
+    assert len(pickle.dumps(arrived)) < 50_000
+    np.testing.assert_allclose(scores_by_id(model.transform(examples)), from_two_tasks, atol=1e-12)
