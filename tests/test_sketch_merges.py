@@ -45,3 +45,9 @@ def test_gradient_boosting_cuts_exactly_from_a_few_sketches(spark, sketched):
     examples = scattered(spark, "array(double(id), double(id % 7)) AS features", "int(id > 333) AS target")
     assert models.GradientBoosting(trees=1, max_depth=1).fit(examples).stages[0].cut[0] == 333.5
     assert most_sketches(sketched, "feature") <= 8
+
+
+def test_stumps_are_exact_from_a_few_sketches(spark, sketched):
+    examples = scattered(spark, "array(double(id), double(id % 7)) AS features", "int(id > 333) AS target")
+    assert [stump.threshold for stump in models.AdaBoost().fit(examples).stumps] == [333.5]
+    assert most_sketches(sketched, "feature") <= 8
