@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from touchline import models
+from touchline import models, profiles
+from touchline.plans.exploration import approx_attribute_deciles
 
 PARTITIONS = 20
 
@@ -51,3 +52,11 @@ def test_stumps_are_exact_from_a_few_sketches(spark, sketched):
     examples = scattered(spark, "array(double(id), double(id % 7)) AS features", "int(id > 333) AS target")
     assert [stump.threshold for stump in models.AdaBoost().fit(examples).stumps] == [333.5]
     assert most_sketches(sketched, "feature") <= 8
+
+
+def test_deciles_come_from_a_few_sketches(spark, sketched, monkeypatch, empty_dir):
+    means = scattered(spark, "81L AS attribute_id", "double(id) AS mean_value")
+    monkeypatch.setattr(profiles, "attribute_means", lambda ratings, verdicts: means)
+    deciles = approx_attribute_deciles(spark, empty_dir).orderBy("decile").collect()
+    assert [(row.profiles, row.cut_value) for row in deciles] == [(1000, cut) for cut in range(100, 1000, 100)]
+    assert most_sketches(sketched, "attribute_id") <= 8

@@ -7,8 +7,9 @@ from touchline import profiles
 from touchline.functions.values import differs_from, is_finite
 from touchline.jobs.exploration import count_labels, count_positions, labelled_column_counts
 from touchline.operators import profiling
-from touchline.operators.quantiles import approximate_quantiles, mean_and_median
+from touchline.operators.quantiles import approximate_quantiles, group_for_sketches, mean_and_median
 from touchline.plans import shared_sql as sql
+from touchline.runtime import tasks_for
 from touchline.schema import AVERAGE, BELOW_AVERAGE, GOALKEEPER, HIGHLIGHTED, LABELLED_RATINGS
 from touchline.sources.tables import read_loaded, read_table
 
@@ -128,9 +129,9 @@ GROUP BY ALL
 def approx_attribute_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the deciles of every attribute over the profiles, from one mergeable sketch each."""
     deciles = approximate_quantiles("mean_value", [decile / 10 for decile in range(1, 10)])
+    means = profiles.attribute_means(*read_loaded(spark, data_dir))
     return (
-        profiles.attribute_means(*read_loaded(spark, data_dir))
-        .groupBy("attribute_id")
+        group_for_sketches(means, ["attribute_id"], tasks_for(means))
         .agg(F.count("*").alias("profiles"), deciles.alias("deciles"))
         .select("attribute_id", "profiles", F.posexplode("deciles").alias("index", "cut_value"))
         .select("attribute_id", (F.col("index") + 1).alias("decile"), "profiles", "cut_value")
