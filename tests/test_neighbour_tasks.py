@@ -1,5 +1,7 @@
 """A task's share of a neighbour search stays bounded, whatever the session's shuffle partitions."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -27,3 +29,18 @@ def test_more_pairs_are_ranked_in_more_tasks(spark, monkeypatch):
     sizes = rows_by_task(blocks.search(points.withColumn("radius", F.lit(np.inf)), F.lit([0]), 5))
     assert sum(sizes) == 5 * rows
     assert max(sizes) < 2 * 200
+
+
+def test_no_task_makes_more_than_a_few_chunks_of_copies(spark, monkeypatch):
+    group, largest = joins.group_for_work, []
+
+    def measure_and_group(side, *keys, min_tasks):
+        largest.append(max(rows_by_task(side)))
+        return group(side, *keys, min_tasks=min_tasks)
+
+    monkeypatch.setattr(joins, "group_for_work", measure_and_group)
+    cells = 6 + 2 * math.isqrt(spark.sparkContext.defaultParallelism)
+    points = spark.range(0, 50 * cells, numPartitions=2).selectExpr("id", "id AS family", "array(sin(id)) AS features")
+    blocks = neighbours._Blocks.of(points.withColumn("cell", F.col("id") % cells), np.full(cells, 50), 50, shared=False)
+    blocks.search(points.withColumn("radius", F.lit(np.inf)), F.lit([*range(cells)]), 5)
+    assert len(largest) == 2 and max(largest) < 4 * 50
