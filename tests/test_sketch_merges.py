@@ -6,6 +6,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from touchline import models, profiles
+from touchline.operators.metrics import approximate_roc_auc
 from touchline.plans.exploration import approx_attribute_deciles
 
 PARTITIONS = 20
@@ -60,3 +61,10 @@ def test_deciles_come_from_a_few_sketches(spark, sketched, monkeypatch, empty_di
     deciles = approx_attribute_deciles(spark, empty_dir).orderBy("decile").collect()
     assert [(row.profiles, row.cut_value) for row in deciles] == [(1000, cut) for cut in range(100, 1000, 100)]
     assert most_sketches(sketched, "attribute_id") <= 8
+
+
+def test_the_estimated_auc_comes_from_a_few_sketches(spark, sketched):
+    scores = scattered(spark, "81L AS attribute_id", "double(id) AS score", "int(id BETWEEN 601 AND 800) AS target")
+    (row,) = approximate_roc_auc(scores, ["attribute_id"]).collect()
+    assert row == (81, 200, 800, pytest.approx(0.75, abs=0.003))
+    assert most_sketches(sketched, "attribute_id", "target") <= 8
